@@ -79,12 +79,19 @@ def publish(enriched: DataFrame, home: str = "USA") -> DataFrame:
                            fs.route(F.col("country"), home).alias("route"), value.alias("value"))
 
 
-def pick_history_item(enriched: DataFrame, seed: int = 42) -> DataFrame:
+def picked_product_code(seed: int = 42):
+    """One browsed product code per session, chosen by a hash of the session id
+    and the seed, so a replayed or re-ordered record picks the same one; null
+    for an empty history."""
     h = F.col("browse_history")
     n = F.size(h)
     item = F.when(n > 0, F.get(h, fs.pick_index(F.col("session_id"), n, seed).cast("int")))
+    return item["product_code"]
+
+
+def pick_history_item(enriched: DataFrame, seed: int = 42) -> DataFrame:
     return enriched.select("shard_id", "sequence_number", "session_id",
-                           item["product_code"].alias("product_code"))
+                           picked_product_code(seed).alias("product_code"))
 
 
 def hourly_delivery(decoded: DataFrame, home: str = "USA") -> DataFrame:
