@@ -213,23 +213,21 @@ def _apply_one(state: dict | None, key: dict, action: str, attrs: dict | None, c
     return state, True
 
 
-def _fold_item(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one item's requests in (phase, seq) order.
+def _fold_item(recs: list[dict]) -> list[tuple]:
+    """Replay one item's requests, already sorted by (phase, seq).
 
     Emits one 'request' row per input request, with the item as it stands after
     the request (or its call), and one 'item' row with the final state (null
-    when the item does not exist).  Requests of one token call are
-    applied together or not at all: a call on this item only is decided here; a
-    call spanning items commits only when ``call_ok`` (its assumed outcome) holds
+    when the item does not exist).  Requests of one token call are applied
+    together or not at all: a call on this item only is decided here; a call
+    spanning items commits only when ``call_ok`` (its assumed outcome) holds
     and none of its requests fails on this item.
     """
-    rows = rows.sort_values(["phase", "seq"], kind="stable")
-    target, item_key = rows["target"].iat[0], rows["item_key"].iat[0]
+    target, item_key = recs[0]["target"], recs[0]["item_key"]
     key = fd.loads(item_key) or {}
     state, base = None, None
     base_taken = False
     out = []
-    recs = rows.to_dict("records")
     i = 0
     while i < len(recs):
         r = recs[i]
@@ -237,7 +235,7 @@ def _fold_item(rows: pd.DataFrame) -> pd.DataFrame:
             base, base_taken = state, True
         call = r["call"]
         j = i + 1
-        if call is not None and not pd.isna(call):
+        if call is not None:
             while j < len(recs) and recs[j]["call"] == call and recs[j]["phase"] == r["phase"]:
                 j += 1
         unit = recs[i:j]
@@ -253,7 +251,7 @@ def _fold_item(rows: pd.DataFrame) -> pd.DataFrame:
             fails.append(failed)
             if not failed:
                 trial = trial2
-        if call is None or pd.isna(call):
+        if call is None:
             commit = True
         else:
             ok = bool(unit[0]["call_ok"]) if unit[0]["call_items"] > 1 else True
@@ -262,8 +260,7 @@ def _fold_item(rows: pd.DataFrame) -> pd.DataFrame:
             state = trial
         after = None if state is None else fd.dumps(state)
         for u, f, b in zip(unit, fails, befores):
-            out.append(("request", target, item_key, after, int(u["seq"]),
-                        None if call is None or pd.isna(call) else int(call),
+            out.append(("request", target, item_key, after, u["seq"], call,
                         bool(commit and not f), bool(f), bool(b), None))
         i = j
     if not base_taken:
@@ -271,13 +268,44 @@ def _fold_item(rows: pd.DataFrame) -> pd.DataFrame:
     final = None if state is None else fd.dumps(state)
     changed = (state is None) != (base is None) or (state is not None and not fd.same(state, base))
     out.append(("item", target, item_key, final, None, None, None, None, base is not None, bool(changed)))
-    return pd.DataFrame(out, columns=["kind", "target", "item_key", "item", "seq", "call", "applied",
-                                      "failed", "existed", "changed"])
+    return out
+
+
+_FOLD_OUT = ["kind", "target", "item_key", "item", "seq", "call", "applied", "failed", "existed", "changed"]
+
+
+def _records(batch: pd.DataFrame) -> list[dict]:
+    cols = {c: batch[c].tolist() for c in FOLD_INPUT}
+    for c in ("call",):
+        cols[c] = [None if v is None or v != v else int(v) for v in cols[c]]
+    return [dict(zip(FOLD_INPUT, vals)) for vals in zip(*(cols[c] for c in FOLD_INPUT))]
+
+
+def _fold_partition(batches):
+    """Walk a partition sorted by (target, item_key, phase, seq) and fold each
+    item; an item cut by an Arrow batch boundary is carried to the next batch."""
+    pending: list[dict] = []
+    for b in batches:
+        out = []
+        for r in _records(b):
+            if pending and (r["target"] != pending[0]["target"] or r["item_key"] != pending[0]["item_key"]):
+                out.extend(_fold_item(pending))
+                pending = []
+            pending.append(r)
+        if out:
+            yield pd.DataFrame(out, columns=_FOLD_OUT)
+    if pending:
+        yield pd.DataFrame(_fold_item(pending), columns=_FOLD_OUT)
 
 
 def fold_items(rows: DataFrame) -> DataFrame:
-    """Shuffle by item and replay every item's requests (columns ``FOLD_INPUT``)."""
-    return rows.select(*FOLD_INPUT).groupBy("target", "item_key").applyInPandas(_fold_item, FOLD_SCHEMA)
+    """Shuffle by item and replay every item's requests (columns ``FOLD_INPUT``).
+
+    One hash shuffle on the item key; each task sorts its rows by item, phase
+    and seq and replays the items one after another."""
+    r = (rows.select(*FOLD_INPUT).repartition("target", "item_key")
+         .sortWithinPartitions("target", "item_key", "phase", "seq"))
+    return r.mapInPandas(_fold_partition, FOLD_SCHEMA)
 
 
 def fold_rows(reqs: DataFrame, phase: int, mode: str = "full") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import warehouse as wh
+from cartwheel.session import scratch_path
 from cartwheel.sources.tables import read_table
 
 
@@ -89,8 +90,9 @@ def star_schema_job(spark: SparkSession, base: str, database: str = "default",
     """Build the four star tables from one read of the inputs and write them.
 
     Each table is written as Snappy Parquet and registered as ``database.name``;
-    a rerun overwrites the earlier table.  With ``output_dir`` the tables are
-    external at ``output_dir/name``, otherwise managed in the warehouse folder.
+    a rerun overwrites the earlier table.  The tables are external at
+    ``output_dir/name``; without ``output_dir`` a new folder below the shared
+    checkpoint root is used, so no run depends on leftovers of another.
     Returns a manifest of (table_name, row_count) read back from the written data.
     """
     t = _inputs(spark, base)
@@ -101,11 +103,11 @@ def star_schema_job(spark: SparkSession, base: str, database: str = "default",
         "fact_orders": wh.fact_orders(t["orders"], t["lines"], t["products"], t["customers"]),
     }
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    out = output_dir or scratch_path(spark, "star_schema")
     rows = []
     for name, df in built.items():
-        w = df.write.mode("overwrite").format("parquet").option("compression", "snappy")
-        if output_dir:
-            w = w.option("path", f"{output_dir.rstrip('/')}/{name}")
+        w = (df.write.mode("overwrite").format("parquet").option("compression", "snappy")
+             .option("path", f"{out.rstrip('/')}/{name}"))
         w.saveAsTable(f"`{database}`.`{name}`")
         rows.append((name, spark.table(f"`{database}`.`{name}`").count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
