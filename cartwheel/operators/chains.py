@@ -28,6 +28,9 @@ def follow_links(starts: DataFrame, pages: DataFrame, chain_cols: list[str],
     spark = starts.sparkSession
     checkpoint_root(spark)
     cols = list(dict.fromkeys(chain_cols + scope_cols))
+    # One row per stored page; materialized once so the rounds do not re-parse
+    # the responses it comes from.
+    pages = pages.select(*scope_cols, "url", "next_url", "n_items").checkpoint()
     frontier = (starts.select(*cols, "url")
                 .withColumn("page", F.lit(0)).withColumn("base", F.lit(0).cast("bigint"))
                 .checkpoint())
