@@ -329,3 +329,14 @@ def doc_export_documents(spark: SparkSession, base: str, output_dir: str | None
 def read_exported(spark: SparkSession, output_dir: str) -> DataFrame:
     """Exported documents back as (target, item)."""
     return spark.read.text(output_dir).select("target", F.col("value").alias("item"))
+
+
+def doc_catalog_scan(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Sparse item scan: export the final items and read the catalog documents
+    back as one table whose columns are the union of all item attributes
+    (absent attributes are null; numbers are exact decimals)."""
+    from cartwheel.sources.documents import read_json_documents
+
+    out = output_dir or scratch_path(spark, "doc_catalog_export")
+    doc_export_documents(spark, base, out)
+    return read_json_documents(spark, f"{out}/target=catalog")

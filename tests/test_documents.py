@@ -322,3 +322,20 @@ def test_export_round_trip(spark, case, tmp_path):
         assert res[t] == (len(vals), len({a for v in vals for a in v}))
     back = sorted(_hashable(_plain(r["item"])) for r in plan.read_exported(spark, out).collect())
     assert back == sorted(_hashable(v) for v in items.values())
+
+
+def test_catalog_scan_sparse_union(spark, case, tmp_path):
+    base_dir, _ = case
+    items = [v for (t, _), v in _final(case).items() if t == "catalog"]
+    df = plan.doc_catalog_scan(spark, base_dir, str(tmp_path / "scan"))
+    assert set(df.columns) == {a for v in items for a in v}
+    rows = df.collect()
+    assert len(rows) == len(items)
+    by_id = {int(v["Id"]): v for v in items}
+    for r in rows:
+        v = by_id[int(r["Id"])]
+        for c in df.columns:
+            if c not in v:
+                assert r[c] is None
+            elif isinstance(v[c], (str, bool)):
+                assert r[c] == v[c]
