@@ -339,3 +339,59 @@ def test_catalog_scan_sparse_union(spark, case, tmp_path):
                 assert r[c] is None
             elif isinstance(v[c], (str, bool)):
                 assert r[c] == v[c]
+
+
+def _typed_json(d):
+    def tag(v):
+        if isinstance(v, bool):
+            return {"BOOL": v}
+        if isinstance(v, (int, Decimal)):
+            return {"N": str(v)}
+        if isinstance(v, list):
+            return {"L": [tag(x) for x in v]}
+        return {"S": v}
+    return None if d is None else json.dumps({k: tag(v) for k, v in d.items()})
+
+
+def test_calls_across_items_settle(spark, tmp_path):
+    # Made-up request log: outcomes of multi-item token calls depend on each other.
+    fa, tt, tu = {"Name": "A"}, {"ForumName": "A", "Subject": "T"}, {"ForumName": "A", "Subject": "U"}
+    log = [
+        (1, None, "forum", "put", fa, {"Name": "A", "Messages": 0}, None),
+        (2, None, "thread", "put", tt, {"ForumName": "A", "Subject": "T", "Replies": 0, "Tags": ["x"]}, None),
+        (3, "t1", "forum", "set", fa, {"Messages": 1}, {"Messages": 0}),
+        (4, "t1", "thread", "append", tt, {"Tags": ["y"]}, None),
+        (5, "t2", "forum", "set", fa, {"Messages": 5}, {"Messages": 0}),
+        (6, "t2", "thread", "add", tt, {"Replies": 1}, None),
+        (7, "t3", "forum", "set", fa, {"Messages": 2}, {"Messages": 1}),
+        (8, "t3", "thread", "append", tu, {"Tags": ["z"]}, None),
+        (9, "t4", "forum", "set", fa, {"Messages": 2}, {"Messages": 1}),
+        (10, "t4", "thread", "add", tt, {"Replies": 10}, None),
+        (11, "t1", "forum", "put", fa, {"Name": "A", "Messages": 99}, None),
+        (12, "t5", "thread", "delete", tt, None, None),
+        (13, "t5", "forum", "set", fa, {"Messages": 3}, {"Messages": 2}),
+        (13, "t5", "forum", "set", fa, {"Messages": 3}, {"Messages": 2}),
+    ]
+    rows = [(s, None, tok, tgt, act, _typed_json(k), _typed_json(a), _typed_json(c))
+            for s, tok, tgt, act, k, a, c in log]
+    base = tmp_path / "data"
+    spark.createDataFrame(rows, "seq bigint, batch_id bigint, token string, target string, action string, "
+                                "item_key string, attrs string, cond string").write.parquet(
+        str(base / "doc_requests.parquet"))
+    want_items, want_calls = replay_all(load(str(base)))
+    assert [c[4] for c in want_calls] == ["applied", "failed", "failed", "applied", "replayed", "applied"]
+    same_items(got_items(plan.doc_apply_changes(spark, str(base), str(tmp_path / "state"))), want_items)
+    got = sorted(tuple(r) for r in plan.doc_transaction_groups(spark, str(base)).collect())
+    assert got == sorted(want_calls)
+
+
+@pytest.mark.parametrize("block", [1, 3, 64])
+def test_previous_request_across_seq_ranges(spark, sf001, block):
+    from cartwheel.operators import documents as ops
+    reqs = ops.distinct_requests(spark.read.parquet(os.path.join(sf001, "doc_requests.parquet")))
+    got = {r["seq"]: r["prev_token"] for r in
+           ops._previous_in_seq_order(reqs.select("seq", "token"), ["token"], block).collect()}
+    seqs = sorted(got)
+    tokens = {r["seq"]: r["token"] for r in reqs.select("seq", "token").collect()}
+    want = {s: (tokens[seqs[i - 1]] if i else None) for i, s in enumerate(seqs)}
+    assert got == want
