@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import recommend as rec
 from cartwheel.operators import sessions as ops
 from cartwheel.session import use_utc
-from cartwheel.streaming.sessions import DELIVERED_SCHEMA, HOUR_FOLDERS, _hour_parts, read_records
+from cartwheel.streaming.sessions import DELIVERED_SCHEMA, HOUR_FOLDERS, _hour_parts, by_folder, read_records
 
 RECOMMENDED_SCHEMA = (DELIVERED_SCHEMA
                       + ", recommended_items array<struct<id:string,score:double>>"
@@ -42,7 +42,7 @@ def start_recommendation_job(spark: SparkSession, source: str, output_dir: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = rec.recommend_sessions(batch, model, items, similar_lists, k, seed)
-        out = _hour_parts(out).drop("arrival_ts")
+        out = by_folder(_hour_parts(out).drop("arrival_ts"), HOUR_FOLDERS)
         (out.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(*HOUR_FOLDERS)
          .json(f"{output_dir}/recommendations/batch_id={batch_id}"))
 

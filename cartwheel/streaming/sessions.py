@@ -54,9 +54,19 @@ def _hour_parts(df: DataFrame) -> DataFrame:
                      F.format_string("%02d", F.hour(ts)).alias("hour"))
 
 
+def by_folder(df: DataFrame, folders: list[str], files_per_folder: int = 2) -> DataFrame:
+    """Group rows by output folder before a partitioned write, so each folder
+    gets at most ``files_per_folder`` files per batch instead of one per task.
+    The salt (a hash of the record key) keeps one busy folder from landing in
+    a single task."""
+    salt = F.pmod(F.xxhash64("shard_id", "sequence_number"), F.lit(files_per_folder))
+    return df.repartition(*[F.col(c) for c in folders], salt)
+
+
 def start_session_job(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                       home: str = "USA", available_now: bool = True,
-                      processing_time: str = "60 seconds", max_files_per_trigger: int = 64):
+                      processing_time: str = "60 seconds", max_files_per_trigger: int = 64,
+                      files_per_folder: int = 2):
     """Start the delivery and reject queries; returns both StreamingQuery handles."""
     use_utc(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
@@ -68,7 +78,7 @@ def start_session_job(spark: SparkSession, source_dir: str, output_dir: str, che
                       .select("shard_id", "sequence_number", "reason", "data", "arrival_ts")).drop("arrival_ts")
 
     def sink(df: DataFrame, path: str, ckpt: str, parts: list[str]):
-        w = (df.writeStream.format("json").outputMode("append")
+        w = (by_folder(df, parts, files_per_folder).writeStream.format("json").outputMode("append")
              .option("path", path).option("checkpointLocation", ckpt)
              .option("ignoreNullFields", "false").partitionBy(*parts))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
