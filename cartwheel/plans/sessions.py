@@ -85,7 +85,7 @@ def record_transform(records: DataFrame, fn=normalize_payloads) -> DataFrame:
 
     ``fn`` takes and returns a pandas DataFrame with the same rows; every output
     record carries result 'Ok'.  A function that drops or adds rows fails the
-    task, since the delivery contract is one output per input.
+    task, since delivery expects exactly one output per input.
     """
     def run(batches):
         for b in batches:
