@@ -213,39 +213,37 @@ def _apply_one(state: dict | None, key: dict, action: str, attrs: dict | None, c
     return state, True
 
 
-def _fold_item(recs: list[dict]) -> list[tuple]:
-    """Replay one item's requests, already sorted by (phase, seq).
-
-    Emits one 'request' row per input request, with the item as it stands after
-    the request (or its call), and one 'item' row with the final state (null
-    when the item does not exist).  Requests of one token call are applied
-    together or not at all: a call on this item only is decided here; a call
-    spanning items commits only when ``call_ok`` (its assumed outcome) holds
-    and none of its requests fails on this item.
+class _ItemReplay:
+    """Replays one item's requests as they arrive, sorted by (phase, seq).
+
+    It holds only the item's state and the requests of the token call in
+    progress, so an item with very many requests streams through a task
+    instead of being gathered in memory.  Every request yields one 'request'
+    row with the item as it stands after the request (or its call); ``finish``
+    yields the 'item' row with the final state (null when the item does not
+    exist).  Requests of one token call are applied together or not at all: a
+    call on this item only is decided here; a call spanning items commits only
+    when ``call_ok`` (its assumed outcome) holds and none of its requests fails
+    on this item.
     """
-    target, item_key = recs[0]["target"], recs[0]["item_key"]
-    key = fd.loads(item_key) or {}
-    state, base = None, None
-    base_taken = False
-    out = []
-    i = 0
-    while i < len(recs):
-        r = recs[i]
-        if r["phase"] > 0 and not base_taken:
-            base, base_taken = state, True
-        call = r["call"]
-        j = i + 1
-        if call is not None:
-            while j < len(recs) and recs[j]["call"] == call and recs[j]["phase"] == r["phase"]:
-                j += 1
-        unit = recs[i:j]
-        trial, fails, befores = state, [], []
+
+    def __init__(self, first: dict):
+        self.target, self.item_key = first["target"], first["item_key"]
+        self.key = fd.loads(self.item_key) or {}
+        self.state = self.base = None
+        self.base_taken = False
+        self.unit: list[dict] = []
+
+    def _flush(self) -> list[tuple]:
+        unit, self.unit = self.unit, []
+        call = unit[0]["call"]
+        trial, fails, befores = self.state, [], []
         for u in unit:
             befores.append(trial is not None)
             try:
                 attrs = fd.untag_object(u["attrs"]) if u["attrs"] is not None else None
                 cond = fd.untag_object(u["cond"]) if u["cond"] is not None else None
-                trial2, failed = _apply_one(trial, key, u["action"], attrs, cond, u["mode"])
+                trial2, failed = _apply_one(trial, self.key, u["action"], attrs, cond, u["mode"])
             except (ValueError, TypeError):
                 trial2, failed = trial, True
             fails.append(failed)
@@ -257,18 +255,35 @@ def _fold_item(recs: list[dict]) -> list[tuple]:
             ok = bool(unit[0]["call_ok"]) if unit[0]["call_items"] > 1 else True
             commit = ok and not any(fails)
         if commit:
-            state = trial
-        after = None if state is None else fd.dumps(state)
-        for u, f, b in zip(unit, fails, befores):
-            out.append(("request", target, item_key, after, u["seq"], call,
-                        bool(commit and not f), bool(f), bool(b), None))
-        i = j
-    if not base_taken:
-        base = state
-    final = None if state is None else fd.dumps(state)
-    changed = (state is None) != (base is None) or (state is not None and not fd.same(state, base))
-    out.append(("item", target, item_key, final, None, None, None, None, base is not None, bool(changed)))
-    return out
+            self.state = trial
+        after = None if self.state is None else fd.dumps(self.state)
+        return [("request", self.target, self.item_key, after, u["seq"], call,
+                 bool(commit and not f), bool(f), bool(b), None)
+                for u, f, b in zip(unit, fails, befores)]
+
+    def feed(self, r: dict) -> list[tuple]:
+        out = []
+        if self.unit:
+            head = self.unit[0]
+            if r["call"] is None or r["call"] != head["call"] or r["phase"] != head["phase"]:
+                out = self._flush()
+        if not self.unit and r["phase"] > 0 and not self.base_taken:
+            self.base, self.base_taken = self.state, True
+        self.unit.append(r)
+        if r["call"] is None:
+            out.extend(self._flush())
+        return out
+
+    def finish(self) -> list[tuple]:
+        out = self._flush() if self.unit else []
+        if not self.base_taken:
+            self.base = self.state
+        state, base = self.state, self.base
+        final = None if state is None else fd.dumps(state)
+        changed = (state is None) != (base is None) or (state is not None and not fd.same(state, base))
+        out.append(("item", self.target, self.item_key, final, None, None, None, None,
+                    base is not None, bool(changed)))
+        return out
 
 
 _FOLD_OUT = ["kind", "target", "item_key", "item", "seq", "call", "applied", "failed", "existed", "changed"]
@@ -282,20 +297,22 @@ def _records(batch: pd.DataFrame) -> list[dict]:
 
 
 def _fold_partition(batches):
-    """Walk a partition sorted by (target, item_key, phase, seq) and fold each
-    item; an item cut by an Arrow batch boundary is carried to the next batch."""
-    pending: list[dict] = []
+    """Walk a partition sorted by (target, item_key, phase, seq) and replay each
+    item in turn; an item cut by an Arrow batch boundary simply continues."""
+    current = None
     for b in batches:
         out = []
         for r in _records(b):
-            if pending and (r["target"] != pending[0]["target"] or r["item_key"] != pending[0]["item_key"]):
-                out.extend(_fold_item(pending))
-                pending = []
-            pending.append(r)
+            if current is not None and (r["target"] != current.target or r["item_key"] != current.item_key):
+                out.extend(current.finish())
+                current = None
+            if current is None:
+                current = _ItemReplay(r)
+            out.extend(current.feed(r))
         if out:
             yield pd.DataFrame(out, columns=_FOLD_OUT)
-    if pending:
-        yield pd.DataFrame(_fold_item(pending), columns=_FOLD_OUT)
+    if current is not None:
+        yield pd.DataFrame(current.finish(), columns=_FOLD_OUT)
 
 
 def fold_items(rows: DataFrame) -> DataFrame:
