@@ -14,6 +14,7 @@ import pyarrow as pa
 
 # Texts are handled in slices of about so many bytes, which bounds the arrays below.
 SLICE_BYTES = 2_000_000
+SLICE_ROWS = 4096
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -56,12 +57,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts hold about ``size`` bytes, one text at least."""
+    """Parts of a batch whose texts hold about ``size`` bytes, or one longer text."""
     _, offsets = text_bytes(batch.column(column))
     start = 0
     while start < batch.num_rows:
         stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
-        stop = min(max(stop, start + 1), batch.num_rows)
+        stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
 
