@@ -21,7 +21,7 @@ _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def _byte_table(separators: bytes, lower: bool) -> np.ndarray:
+def word_table(separators: bytes, lower: bool) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[ord("A"):ord("Z") + 1] += 32
@@ -31,8 +31,8 @@ def _byte_table(separators: bytes, lower: bool) -> np.ndarray:
 
 # Words are runs of anything but blanks (space, tab, line ends), or of letters and
 # digits, where every character beyond ASCII counts as a letter.
-BLANK_SEPARATED = _byte_table(b"\x00 \t\n\v\f\r", lower=False)
-LETTERS_AND_DIGITS = _byte_table(
+BLANK_SEPARATED = word_table(b"\x00 \t\n\v\f\r", lower=False)
+LETTERS_AND_DIGITS = word_table(
     bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 
 
