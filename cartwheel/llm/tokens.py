@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 400_000
 
 
 def default_tokenizer() -> str:
