@@ -23,15 +23,24 @@ COUNT_FIELDS = ("overall_product_quantity", "overall_in_shopping_cart", "total_d
 def json_text(data: Column) -> Column:
     """The JSON object text of a record: ``data`` itself when it is a JSON object,
     else its base64 decoding when that is UTF-8 text of a JSON object, else null."""
-    unwrapped = F.decode(F.try_to_binary(data, F.lit("base64")), "UTF-8")
-    return (F.when(F.json_object_keys(data).isNotNull(), data)
-            .when(F.json_object_keys(unwrapped).isNotNull(), unwrapped))
+    unwrapped = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
+    return F.when(_is_object(data), data).when(_is_object(unwrapped), unwrapped)
+
+
+def _is_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; text after the object makes it invalid."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
 def parse_session(text: Column) -> Column:
     """Typed session struct; missing or mistyped fields are null, unknown ones dropped.
     A non-string quantity keeps its JSON text (3 becomes '3')."""
-    return F.from_json(text, SESSION_SCHEMA)
+    parsed, raw = F.from_json(text, SESSION_SCHEMA), F.try_parse_json(text)
+    kind = lambda name: F.schema_of_variant(F.try_variant_get(raw, f"$.{name}", "variant"))
+    for name in ("session_id", "city", "country"):
+        parsed = parsed.withField(name, F.when(kind(name) == "STRING", parsed[name]))
+    return F.when(text.isNotNull(), parsed.withField("credit_limit", F.when(kind("credit_limit") != "STRING", parsed["credit_limit"])))
 
 
 def missing_required(text: Column) -> Column:

@@ -17,7 +17,7 @@ from cartwheel.session import checkpoint_root
 
 
 def follow_links(starts: DataFrame, pages: DataFrame, chain_cols: list[str],
-                 scope_cols: list[str], max_rounds: int = 100_000) -> DataFrame:
+                 scope_cols: list[str]) -> DataFrame:
     """Walk every chain from its start url.
 
     ``starts``: chain_cols + scope_cols + ``url``.
@@ -36,7 +36,7 @@ def follow_links(starts: DataFrame, pages: DataFrame, chain_cols: list[str],
                 .checkpoint())
     reached = []
     visited = None
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(pages, scope_cols + ["url"]).checkpoint()
         if step.isEmpty():
             break

@@ -73,9 +73,11 @@ def with_calls(reqs: DataFrame, used_tokens: DataFrame | None = None) -> DataFra
     d = _previous_in_seq_order(reqs, ["token"])
     start = F.col("token").isNotNull() & (F.col("prev_token").isNull() | (F.col("prev_token") != F.col("token")))
     d = d.withColumn("_start", F.when(start, F.col("seq")))
-    wt = Window.partitionBy("token").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Requests without a token are most of the log; each gets a key of its own, so they don't meet in one task.
+    token = F.coalesce("token", F.concat(F.lit("\x00"), F.col("seq").cast("string")))
+    wt = Window.partitionBy(token).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("call", F.when(F.col("token").isNotNull(), F.max("_start").over(wt)))
-    first_call = F.min("call").over(Window.partitionBy("token"))
+    first_call = F.min("call").over(Window.partitionBy(token))
     d = d.withColumn("replay", F.col("token").isNotNull() & (F.col("call") > first_call))
     if used_tokens is not None:
         used = used_tokens.select(F.col("token").alias("_used")).distinct().withColumn("_u", F.lit(True))
@@ -134,9 +136,11 @@ def counter_totals(reqs: DataFrame, loaded: DataFrame) -> DataFrame:
                      fd.plain_value(F.col("typed")).try_cast("decimal(38,10)").alias("step")))
     sums = steps.groupBy("target", "item_key", "attribute").agg(
         F.sum("step").alias("total"), F.count(F.lit(1)).alias("steps"))
-    cur = loaded.select("target", "item_key", F.from_json("item", "map<string,string>").alias("_m"))
+    cur = loaded.select("target", "item_key", F.from_json("item", "map<string,string>").alias("_m"),
+                        F.from_json("item", "map<string,variant>").alias("_typed"))
     j = sums.join(cur, ["target", "item_key"], "left")
-    start = F.coalesce(F.col("_m")[F.col("attribute")].try_cast("decimal(38,10)"), F.lit(0).cast("decimal(38,10)"))
+    is_text = F.schema_of_variant(F.col("_typed")[F.col("attribute")]) == "STRING"
+    start = F.coalesce(F.when(~is_text, F.col("_m")[F.col("attribute")].try_cast("decimal(38,10)")), F.lit(0).cast("decimal(38,10)"))
     return j.select("target", "item_key", "attribute",
                     (start + F.coalesce("total", F.lit(0))).cast("decimal(38,10)").alias("value"), "steps")
 
@@ -188,7 +192,7 @@ def _apply_one(state: dict | None, key: dict, action: str, attrs: dict | None, c
             cur = new.get(k, Decimal(0))
             if not isinstance(cur, Decimal) or isinstance(cur, bool) or not isinstance(step, Decimal):
                 return state, True
-            new[k] = cur + step
+            new[k] = fd.EXACT.add(cur, step)
         return new, False
     if action == "append":
         if state is None:
@@ -353,10 +357,17 @@ def change_log_input(reqs: DataFrame, used_tokens: DataFrame | None = None) -> D
     c = with_calls(reqs, used_tokens)
     items_per_call = (c.filter(F.col("call").isNotNull())
                       .groupBy("call").agg(F.count_distinct("target", "item_key").alias("call_items")))
-    return c.join(items_per_call, "call", "left").withColumn("call_items", F.coalesce("call_items", F.lit(1)))
+    return _join_call(c, items_per_call).withColumn("call_items", F.coalesce("call_items", F.lit(1)))
 
 
-def settle_calls(spark, calls_in: DataFrame, base: DataFrame | None, checkpoint, max_passes: int = 1000):
+def _join_call(reqs: DataFrame, by_call: DataFrame) -> DataFrame:
+    """Left join on ``call``; requests outside a call match nothing and spread by their seq."""
+    key = F.coalesce("call", -F.col("seq") - 1)
+    return (reqs.withColumn("_call", key).join(by_call.withColumnRenamed("call", "_call"), "_call", "left")
+            .drop("_call"))
+
+
+def settle_calls(spark, calls_in: DataFrame, base: DataFrame | None, checkpoint):
     """Fold all items until the assumed outcomes of multi-item calls stop changing.
 
     ``calls_in``: change_log_input rows.  ``base``: items to start from, or None.
@@ -370,7 +381,7 @@ def settle_calls(spark, calls_in: DataFrame, base: DataFrame | None, checkpoint,
     passes = 0
     while True:
         passes += 1
-        inp = (rows.join(status, "call", "left")
+        inp = (_join_call(rows, status)
                .withColumn("call_ok", F.coalesce("call_ok", F.lit(True))).select(*FOLD_INPUT))
         if base is not None:
             inp = inp.unionByName(items_as_puts(base, 0))
@@ -380,7 +391,7 @@ def settle_calls(spark, calls_in: DataFrame, base: DataFrame | None, checkpoint,
         new = checkpoint(new)
         diff = (status.join(new.withColumnRenamed("call_ok", "_n"), "call")
                 .filter(F.col("call_ok") != F.col("_n")).limit(1).count())
-        if diff == 0 or passes >= max_passes:
+        if diff == 0:
             return folded, passes
         status = new
 

@@ -1,26 +1,10 @@
-"""Join helpers: size-checked broadcast and ranked top-k."""
+"""Ranked top-k, over all rows and within groups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is ever broadcast by hand.  Above it the join
-# stays a shuffle join, and adaptive execution may still pick a broadcast from
-# measured sizes.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that the side is small.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the table turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Global top-k with a dense 1..k rank.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwheel.operators.joins import broadcast_if_bounded, top_k
+from cartwheel.operators.joins import top_k
 from cartwheel.operators.warehouse import line_amount
 
 
@@ -32,7 +32,7 @@ def customers_per_line(lines: DataFrame, orders: DataFrame, products: DataFrame)
     """
     pairs = lines.groupBy("orderNumber", "productCode").agg(F.count(F.lit(1)).alias("n"))
     linked = (pairs.join(orders.select("orderNumber", "customerNumber"), "orderNumber")
-              .join(broadcast_if_bounded(products.select("productCode", "productLine")), "productCode"))
+              .join(products.select("productCode", "productLine"), "productCode"))
     per_cust = linked.groupBy("productLine", "customerNumber").agg(F.sum("n").alias("n"))
     return per_cust.groupBy("productLine").agg(F.count(F.lit(1)).alias("customers"),
                                                F.sum("n").cast("bigint").alias("lines"))
@@ -42,8 +42,8 @@ def revenue_by_customer_and_line(lines: DataFrame, orders: DataFrame, products:
                                  customers: DataFrame, k: int = 10) -> DataFrame:
     per_pair = (lines.groupBy("orderNumber", "productCode").agg(F.sum(line_amount()).alias("amount"))
                 .join(orders.select("orderNumber", "customerNumber"), "orderNumber")
-                .join(broadcast_if_bounded(products.select("productCode", "productLine")), "productCode")
-                .join(broadcast_if_bounded(customers.select("customerNumber")), "customerNumber")
+                .join(products.select("productCode", "productLine"), "productCode")
+                .join(customers.select("customerNumber"), "customerNumber")
                 .groupBy("customerNumber", "productLine")
                 .agg(F.sum("amount").cast("decimal(31,2)").alias("revenue")))
     best = top_k(per_pair, k, [F.col("revenue").desc(), F.col("customerNumber").asc(),
@@ -56,7 +56,7 @@ def revenue_by_customer_and_line(lines: DataFrame, orders: DataFrame, products:
 
 def buyers_of_top_products(lines: DataFrame, orders: DataFrame, products: DataFrame,
                            customers: DataFrame, n: int = 10) -> DataFrame:
-    revenue = (lines.join(broadcast_if_bounded(products.select("productCode")), "productCode")
+    revenue = (lines.join(products.select("productCode"), "productCode")
                .groupBy("productCode").agg(F.sum(line_amount()).alias("revenue")))
     top = top_k(revenue, n, [F.col("revenue").desc(), F.col("productCode").asc()]).select("productCode")
     # ``top`` holds at most n rows, so broadcasting it is bounded by construction.
@@ -123,7 +123,7 @@ def apply_statements(table: DataFrame, key: str, inserts=(), updates=(), deletes
             seen.add(k)
         existing = table.select(key).join(new.select(key), key, "left_semi").distinct()
         clash = new.join(existing, key, "left_semi").select("_stmt")
-        bad = clash.unionByName(spark.createDataFrame([(i,) for i in sorted(dup_stmts)], "_stmt int"))
+        bad = clash.unionByName(spark.createDataFrame([(i,) for i in sorted(dup_stmts)], "_stmt int")).distinct()
         good = new.join(bad, "_stmt", "left_anti").drop("_stmt")
         failures.append(bad.select(F.lit("insert").alias("statement"), F.col("_stmt").alias("index"),
                                    F.lit("key exists").alias("reason")))

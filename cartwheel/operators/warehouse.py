@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import broadcast_if_bounded, top_k
+from cartwheel.operators.joins import top_k
 
 CUSTOMER_DIM_COLUMNS = ["customerNumber", "customerName", "contactLastName", "contactFirstName",
                         "phone", "addressLine1", "addressLine2", "creditLimit"]
@@ -33,8 +33,7 @@ def dim_customers(customers: DataFrame) -> DataFrame:
 
 
 def dim_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
-    lines = broadcast_if_bounded(
-        product_lines.select("productLine", F.col("textDescription").alias("productLineDescription")))
+    lines = product_lines.select("productLine", F.col("textDescription").alias("productLineDescription"))
     return (products.join(lines, "productLine", "left")
             .select("productCode", "productName", "productLine", "productScale", "productVendor",
                     "productDescription", "productLineDescription"))
@@ -51,8 +50,8 @@ def fact_orders(orders: DataFrame, lines: DataFrame, products: DataFrame,
     o = orders.select("orderNumber", "customerNumber", "orderDate", "requiredDate", "shippedDate",
                       "status", "comments")
     l = lines.select("orderNumber", "orderLineNumber", "productCode", "quantityOrdered", "priceEach")
-    p = broadcast_if_bounded(products.select("productCode", "buyPrice", "MSRP"))
-    c = broadcast_if_bounded(customers.select("customerNumber", "postalCode"))
+    p = products.select("productCode", "buyPrice", "MSRP")
+    c = customers.select("customerNumber", "postalCode")
     return (o.join(l, "orderNumber", "left")
             .join(p, "productCode", "left")
             .join(c, "customerNumber", "left")
@@ -72,7 +71,7 @@ def sales_by_country(orders: DataFrame, lines: DataFrame, customers: DataFrame)
     that customer's country."""
     per_order = _order_totals(lines).join(orders.select("orderNumber", "customerNumber"), "orderNumber")
     per_customer = per_order.groupBy("customerNumber").agg(F.sum("amount").alias("amount"))
-    c = broadcast_if_bounded(customers.select("customerNumber", "country"))
+    c = customers.select("customerNumber", "country")
     return (per_customer.join(c, "customerNumber")
             .groupBy("country").agg(F.sum("amount").cast("decimal(31,2)").alias("total_sales")))
 
@@ -89,7 +88,7 @@ def sales_by_country_legacy(orders: DataFrame, lines: DataFrame, customers: Data
     per_order = _order_totals(lines).join(orders.select("orderNumber", "customerNumber"), "orderNumber")
     per_customer = per_order.groupBy("customerNumber").agg(F.sum("amount").alias("amount"))
     c = customers.select("customerNumber", "postalCode").filter(F.col("postalCode").isNotNull())
-    per_code = (per_customer.join(broadcast_if_bounded(c), "customerNumber")
+    per_code = (per_customer.join(c, "customerNumber")
                 .groupBy("postalCode").agg(F.sum("amount").alias("amount")))
     locs = dim_locations(customers).filter(F.col("postalCode").isNotNull())
     n_pc = locs.groupBy("postalCode", "country").agg(F.count(F.lit(1)).alias("n"))
@@ -111,8 +110,8 @@ def _known_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,
                  customer_cols: list[str]) -> DataFrame:
     """Lines whose order, customer and product all exist, with requested attributes."""
     o = orders.select("orderNumber", "customerNumber", *order_cols)
-    p = broadcast_if_bounded(products.select("productCode", *product_cols))
-    c = broadcast_if_bounded(customers.select("customerNumber", *customer_cols))
+    p = products.select("productCode", *product_cols)
+    c = customers.select("customerNumber", *customer_cols)
     l = lines.select("orderNumber", "productCode", line_amount().alias("amount"))
     return l.join(p, "productCode").join(o, "orderNumber").join(c, "customerNumber")
 
@@ -125,8 +124,8 @@ def sales_detail(orders: DataFrame, lines: DataFrame, products: DataFrame,
     l = (lines.groupBy("orderNumber", "productCode")
          .agg(F.sum(line_amount()).alias("amount")))
     o = orders.select("orderNumber", "customerNumber", "orderDate")
-    p = broadcast_if_bounded(products.select("productCode", "productLine", "productName"))
-    c = broadcast_if_bounded(customers.select("customerNumber", "country"))
+    p = products.select("productCode", "productLine", "productName")
+    c = customers.select("customerNumber", "country")
     return (l.join(o, "orderNumber").join(p, "productCode").join(c, "customerNumber")
             .groupBy("orderDate", "productLine", "productName", "country")
             .agg(F.sum("amount").cast("decimal(31,2)").alias("total_sales")))
@@ -142,8 +141,8 @@ def sales_by_line_and_country(orders: DataFrame, lines: DataFrame, products: Dat
     l = (lines.groupBy("orderNumber", "productCode")
          .agg(F.sum(line_amount()).alias("amount")))
     o = orders.select("orderNumber", "customerNumber")
-    p = broadcast_if_bounded(products.select("productCode", "productLine"))
-    c = broadcast_if_bounded(customers.select("customerNumber", "country"))
+    p = products.select("productCode", "productLine")
+    c = customers.select("customerNumber", "country")
     return (l.join(o, "orderNumber").join(p, "productCode").join(c, "customerNumber")
             .groupBy("productLine", "country")
             .agg(F.sum("amount").cast("decimal(31,2)").alias("total_sales")))
@@ -180,8 +179,8 @@ def top_products_in_range(orders: DataFrame, lines: DataFrame, products: DataFra
     if country != "ALL":
         c = c.filter(F.col("country") == F.lit(country))
     l = (lines.groupBy("orderNumber", "productCode").agg(F.sum(line_amount()).alias("amount")))
-    sales = (l.join(o, "orderNumber").join(broadcast_if_bounded(p), "productCode")
-             .join(broadcast_if_bounded(c.select("customerNumber")), "customerNumber")
+    sales = (l.join(o, "orderNumber").join(p, "productCode")
+             .join(c.select("customerNumber"), "customerNumber")
              .groupBy("productName").agg(F.sum("amount").cast("decimal(31,2)").alias("total_sales")))
     ranked = top_k(sales, int(top_n), [F.col("total_sales").desc(), F.col("productName").asc()])
     return ranked.select("rank", "productName", "total_sales")

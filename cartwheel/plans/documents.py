@@ -224,7 +224,7 @@ def doc_lookup_by_key(spark: SparkSession, base: str, ids: list[int] | None = No
     if ids is None:
         return c.filter(F.col("Id").isNotNull())
     keys = spark.createDataFrame([(int(i),) for i in ids], "Id bigint").distinct()
-    return c.join(F.broadcast(keys) if len(ids) <= 100_000 else keys, "Id", "left_semi")
+    return c.join(keys, "Id", "left_semi")
 
 
 def _busiest_thread(replies: DataFrame) -> str | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A number in plain or exponent notation, with optional blanks around it.
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-BRACKETED = r"^\s*\[(.*)\]\s*$"
+BRACKETED = r"^\[(.*)\]\z"
 
 
 def parse_vectors(raw: DataFrame, dim: int = 32, id_col: str = "id",

@@ -395,3 +395,11 @@ def test_previous_request_across_seq_ranges(spark, sf001, block):
     tokens = {r["seq"]: r["token"] for r in reqs.select("seq", "token").collect()}
     want = {s: (tokens[seqs[i - 1]] if i else None) for i, s in enumerate(seqs)}
     assert got == want
+
+
+def test_long_numbers_keep_every_digit():
+    from cartwheel.functions.documents import EXACT, number_text
+    a, b = "12345678901234567890123456789012345678", "12345678901234567890123456789012345679"
+    assert number_text(Decimal(a)) == a and number_text(Decimal(b)) == b
+    assert number_text(EXACT.add(Decimal(a), Decimal("1.50"))) == b + ".5"
+    assert number_text(Decimal("1200")) == "1200" and number_text(Decimal("-0.00")) == "0"

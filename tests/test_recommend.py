@@ -36,7 +36,7 @@ def brute_vectors(base, name):
     valid, rejected = {}, {}
     for r in df.itertuples():
         t = r.embedding
-        m = re.match(r"^\s*\[(.*)\]\s*$", t, re.S)
+        m = re.match(r"^\[(.*)\]\Z", t, re.S)
         if counts[r.id] > 1:
             rejected.setdefault(r.id, []).append("duplicate_id")
         elif m and len(m.group(1).split(",")) != 32:

@@ -172,3 +172,19 @@ def test_stream_job_restart_no_loss_no_duplicates(spark, sf001, tmp_path):
     assert set(keys) == set(good)
     rej = stream.read_rejected(spark, out).collect()
     assert {(r["shard_id"], r["sequence_number"]): r["reason"] for r in rej} == bad
+
+
+def test_any_text_in_a_record_is_survived(spark):
+    # Records made up for the test: bytes that are no UTF-8, plain text, text after an object, wrong types.
+    import base64
+    import json
+    from pyspark.sql import functions as F
+    from cartwheel.functions.sessions import json_text, parse_session
+    good = json.dumps({"session_id": "s", "city": 5, "country": "Peru", "credit_limit": "12", "browse_history": []})
+    data = [good, base64.b64encode(good.encode()).decode(), base64.b64encode(b"\xff\xfe\x00").decode(),
+            "abcd", "hello world", good + " tail", good + good, "[1]", "", None]
+    rows = (spark.createDataFrame([(i, d) for i, d in enumerate(data)], "i int, data string")
+            .select("i", json_text(F.col("data")).alias("text"), parse_session(json_text(F.col("data"))).alias("s")).orderBy("i").collect())
+    assert [r["text"] for r in rows] == [good, good] + [None] * 8
+    for r in rows[:2]:
+        assert (r["s"]["session_id"], r["s"]["city"], r["s"]["country"], r["s"]["credit_limit"]) == ("s", None, "Peru", None)
