@@ -26,6 +26,7 @@ from cartwheel.sources.tables import read_table
 LINE_WORDS = 25
 WINDOW = 25  # lines; LINE_WORDS + WINDOW - 1 words in a row always hold a fingerprint
 MIN_WORDS = 50
+SALTS = 32  # tasks that share the occurrences of one very common line
 
 
 def fingerprints(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,10 +139,15 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(spark)
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = texts.mapInArrow(_occurrences, "doc_id long, place int, line long")
-    first = (lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
-    matches = lines.join(first, "line").where("doc_id != first_doc or place != first_place")
+    lines = texts.mapInArrow(_occurrences, "doc_id long, place int, line long").withColumn(
+        "salt", F.pmod(F.xxhash64("doc_id", "place"), F.lit(SALTS)).cast("int"))
+    # A first occurrence goes to each salt that its line has, and to no other.
+    first = (lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"),
+                                       F.expr("bit_or(shiftleft(1L, salt))").alias("salts"))
+             .where("n > 1").select("line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"),
+                                    F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)),
+                                                       lambda s: F.getbit("salts", s) == 1)).alias("salt")))
+    matches = lines.join(first, ["line", "salt"]).where("doc_id != first_doc or place != first_place")
     runs = (matches.groupBy("doc_id").agg(F.collect_list(F.struct("place", "first_doc", "first_place")).alias("matches"))
             .mapInArrow(_runs, "doc_id long, start long, stop long, left_doc long, left_place long, "
                                "right_doc long, right_place long").checkpoint())
