@@ -1,11 +1,11 @@
 """Following ``next`` links between stored pages, for many chains at once.
 
 Pages are rows keyed by (scope..., url) with a ``next_url`` and an item count.
-Each round joins the current frontier (one row per live chain) with the pages,
-emits the reached pages and moves every chain to its next url.  All chains of
-all scopes advance together, so the number of rounds is the length of the
-longest chain, not the number of chains.  A chain stops at a url without a
-stored page, at a null ``next_url`` or at a url it already visited.
+All chains of all scopes advance together, and the distance doubles each round:
+every page knows the page ``distance`` links ahead, so the pages a chain has
+reached lead to as many new ones.  A chain of n pages takes about log2(n) rounds.
+A chain stops at a url without a stored page, at a null ``next_url`` or at a url
+it already visited.
 """
 
 from __future__ import annotations
@@ -25,34 +25,29 @@ def follow_links(starts: DataFrame, pages: DataFrame, chain_cols: list[str],
     Returns chain_cols + scope_cols + ``url``, ``page`` (0-based step) and
     ``base`` (number of items on earlier pages of the chain).
     """
-    spark = starts.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(starts.sparkSession)
     cols = list(dict.fromkeys(chain_cols + scope_cols))
-    # One row per stored page; materialized once so the rounds do not re-parse
-    # the responses it comes from.
+    # Materialized once, so the rounds do not parse the responses again.
     pages = pages.select(*scope_cols, "url", "next_url", "n_items").checkpoint()
-    frontier = (starts.select(*cols, "url")
-                .withColumn("page", F.lit(0)).withColumn("base", F.lit(0).cast("bigint"))
-                .checkpoint())
-    reached = []
-    visited = None
+    stored = pages.select(*scope_cols, "url")
+    jumps = (pages.join(stored.withColumnRenamed("url", "next_url"), scope_cols + ["next_url"])
+             .select(*scope_cols, "url", F.col("next_url").alias("ahead"), F.col("n_items").alias("items")))
+    reached = (starts.select(*cols, "url").join(stored, scope_cols + ["url"])
+               .select(*cols, "url", F.lit(0).alias("page"), F.lit(0).cast("bigint").alias("base")).checkpoint())
+    count, distance = reached.count(), 1
     while True:
-        step = frontier.join(pages, scope_cols + ["url"]).checkpoint()
-        if step.isEmpty():
-            break
-        reached.append(step.select(*cols, "url", "page", "base"))
-        seen = step.select(*cols, "url")
-        visited = seen if visited is None else visited.unionByName(seen)
-        nxt = (step.filter(F.col("next_url").isNotNull())
-               .select(*cols, F.col("next_url").alias("url"),
-                       (F.col("page") + 1).alias("page"),
-                       (F.col("base") + F.col("n_items")).alias("base")))
-        frontier = nxt.join(visited, cols + ["url"], "left_anti").checkpoint()
-        visited = visited.checkpoint()
-    if not reached:
-        return starts.select(*cols, "url").withColumn("page", F.lit(0)).withColumn(
-            "base", F.lit(0).cast("bigint")).limit(0)
-    out = reached[0]
-    for r in reached[1:]:
-        out = out.unionByName(r)
-    return out
+        further = (reached.join(jumps, scope_cols + ["url"])
+                   .select(*cols, F.col("ahead").alias("url"), (F.col("page") + distance).alias("page"),
+                           (F.col("base") + F.col("items")).alias("base")))
+        # A url met again, in a circle of links, keeps its first place.
+        reached = (reached.unionByName(further).groupBy(*cols, "url")
+                   .agg(F.min(F.struct("page", "base")).alias("at")).select(*cols, "url", "at.*").checkpoint())
+        before, count = count, reached.count()
+        if count == before:
+            return reached
+        second = jumps.select(*scope_cols, F.col("url").alias("ahead"), F.col("ahead").alias("beyond"),
+                              F.col("items").alias("more"))
+        jumps = (jumps.join(second, scope_cols + ["ahead"])
+                 .select(*scope_cols, "url", F.col("beyond").alias("ahead"),
+                         (F.col("items") + F.col("more")).alias("items")).checkpoint())
+        distance *= 2

@@ -1,21 +1,17 @@
 """Exact top-k vector scoring: for every query vector, the k best catalog vectors.
 
-Plan: the catalog side is shipped to every task as one NumPy matrix, sorted by
-id, after its row count is checked against ``max_catalog_rows``.  A larger
-catalog is cut into chunks under that bound; each chunk is one distributed pass
-(query partitions score against the chunk in Arrow batches inside
-``mapInPandas``) that emits at most k candidates per query, and a final
-per-query top-k merges the chunks.  No pair of vectors ever becomes a row, and
-the query side is never moved through the driver.
-
-Scores are computed in double from the stored float values.  Ties are broken
-by catalog id ascending (the catalog is sorted by id, and selection is stable).
+Both sides are cut into blocks of at most about ``block_rows`` vectors, and Spark
+brings each pair of blocks together in one group.  A task scores one pair of blocks
+with NumPy and keeps k candidates per query; a final top k merges the blocks.  Memory
+per task depends on the block size alone, no pair of vectors becomes a row, and no
+vector passes through the driver.
+
+Scores are computed in double from the stored float values.  Ties are broken by
+catalog id ascending (each block is sorted by id, and selection is stable).
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,8 +19,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import top_k_per_group
 
-MAX_CATALOG_ROWS = 1_000_000
-# Elements of the (batch x chunk x dim) difference block kept in memory at once.
+BLOCK_ROWS = 2048
+# Elements of the (queries x catalog x dim) difference block kept in memory at once.
 _BLOCK_ELEMENTS = 8_000_000
 
 
@@ -61,73 +57,56 @@ def _score_block(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
     return out
 
 
-def _chunk_pass(queries: DataFrame, chunk_ids: list, chunk_vecs: np.ndarray, k: int, metric: str,
-                exclude_same_id: bool, out_schema: str, q_id_type) -> DataFrame:
-    spark = queries.sparkSession
-    bc = spark.sparkContext.broadcast((chunk_ids, chunk_vecs))
-    higher = metric == "cosine"
-
-    def run(batches):
-        ids, mat = bc.value
-        index = pd.Index(ids)
-        for b in batches:
-            if len(b) == 0:
-                continue
-            q = np.vstack([np.asarray(v, dtype=np.float64) for v in b["vec"]])
-            if metric == "cosine":
-                q = q / np.linalg.norm(q, axis=1, keepdims=True)
-            s = _score_block(q, mat, metric)
-            if exclude_same_id:
-                pos = index.get_indexer(b["qid"])
-                hit = pos >= 0
-                s[np.nonzero(hit)[0], pos[hit]] = -np.inf if higher else np.inf
-            idx, _ = _select_top(s, k, higher)
-            vals = np.take_along_axis(s, idx, axis=1)
-            keep = np.isfinite(vals)
-            rows = np.repeat(np.arange(len(b)), idx.shape[1])[keep.ravel()]
-            ranks = np.tile(np.arange(1, idx.shape[1] + 1), len(b))[keep.ravel()]
-            yield pd.DataFrame({"qid": b["qid"].to_numpy()[rows],
-                                "rank": ranks.astype(np.int32),
-                                "cid": np.asarray(ids, dtype=object)[idx.ravel()[keep.ravel()]],
-                                "value": vals.ravel()[keep.ravel()]})
-
-    return queries.select("qid", "vec").mapInPandas(run, out_schema)
+def _matrix(vectors: pd.Series, metric: str) -> np.ndarray:
+    m = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
+    return m / np.linalg.norm(m, axis=1, keepdims=True) if metric == "cosine" else m
+
+
+def _best_of_block(k: int, metric: str, exclude_same_id: bool):
+    """The k best catalog vectors of one block for each query of another."""
+    worst = -np.inf if metric == "cosine" else np.inf
+
+    def best(queries: pd.DataFrame, catalog: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or catalog.empty:
+            return pd.DataFrame({"qid": queries["qid"][:0], "cid": catalog["cid"][:0], "value": np.zeros(0)})
+        catalog = catalog.sort_values("cid", kind="stable")
+        scores = _score_block(_matrix(queries["vec"], metric), _matrix(catalog["vec"], metric), metric)
+        if exclude_same_id:
+            scores[queries["qid"].to_numpy()[:, None] == catalog["cid"].to_numpy()[None, :]] = worst
+        at, _ = _select_top(scores, k, metric == "cosine")
+        values = np.take_along_axis(scores, at, axis=1)
+        row, rank = np.nonzero(np.isfinite(values))
+        return pd.DataFrame({"qid": queries["qid"].to_numpy()[row], "cid": catalog["cid"].to_numpy()[at[row, rank]],
+                             "value": values[row, rank]})
+    return best
 
 
 def top_k_vectors(queries: DataFrame, catalog: DataFrame, k: int = 5, metric: str = "cosine",
-                  exclude_same_id: bool = False, max_catalog_rows: int = MAX_CATALOG_ROWS) -> DataFrame:
+                  exclude_same_id: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """queries(qid, vec), catalog(cid, vec) -> (qid, rank, cid, value).
 
     metric 'cosine' ranks by highest similarity; 'euclidean' by smallest distance.
     With ``exclude_same_id`` a catalog entry whose id equals the query id is skipped.
+    Query ids must be distinct.
     """
-    n = catalog.count()
-    if n == 0:
-        return queries.sparkSession.createDataFrame(
-            [], f"qid {queries.schema['qid'].dataType.simpleString()}, rank int, "
-                f"cid {catalog.schema['cid'].dataType.simpleString()}, value double")
-    chunks = max(1, math.ceil(n / max_catalog_rows))
-    qtype = queries.schema["qid"].dataType.simpleString()
-    ctype = catalog.schema["cid"].dataType.simpleString()
-    schema = f"qid {qtype}, rank int, cid {ctype}, value double"
-    cat = catalog.withColumn("_chunk", F.pmod(F.xxhash64("cid"), F.lit(chunks)))
-    parts = []
-    for ch in range(chunks):
-        # Bounded by the count check above: at most about max_catalog_rows rows.
-        rows = cat.filter(F.col("_chunk") == ch).select("cid", "vec").orderBy("cid").collect()
-        ids = [r["cid"] for r in rows]
-        mat = np.array([np.asarray(r["vec"], dtype=np.float64) for r in rows]).reshape(len(rows), -1)
-        if metric == "cosine" and len(rows):
-            mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-        parts.append(_chunk_pass(queries, ids, mat, k, metric, exclude_same_id, schema, qtype))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
+    spark = queries.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_queries, n_catalog = queries.count(), catalog.count()
+    catalog_blocks = 1 + n_catalog // block_rows
+    # Small query sides are still dealt over all tasks.
+    query_blocks = max(1 + n_queries // block_rows, min(tasks, 1 + n_queries // 64))
+
+    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return (df.select(key, "vec", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias(own),
+                          F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
+                .repartition(tasks, "q_block", "c_block").groupBy("q_block", "c_block"))
+
+    ids = [f"{name} {df.schema[name].dataType.simpleString()}" for df, name in ((queries, "qid"), (catalog, "cid"))]
+    found = (dealt(queries, "qid", "q_block", query_blocks, "c_block", catalog_blocks)
+             .cogroup(dealt(catalog, "cid", "c_block", catalog_blocks, "q_block", query_blocks))
+             .applyInPandas(_best_of_block(k, metric, exclude_same_id), f"{ids[0]}, {ids[1]}, value double"))
     order = [F.col("value").desc() if metric == "cosine" else F.col("value").asc(), F.col("cid").asc()]
-    if chunks == 1:
-        # One chunk: every task already holds each query's final ranked list.
-        return cand
-    return top_k_per_group(cand.drop("rank"), ["qid"], k, order).select("qid", "rank", "cid", "value")
+    return top_k_per_group(found, ["qid"], k, order).select("qid", "rank", "cid", "value")
 
 
 def is_zero(vec_col: str = "embedding"):

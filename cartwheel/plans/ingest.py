@@ -26,9 +26,9 @@ def album_tracks_fanout(spark: SparkSession, base: str) -> DataFrame:
 def album_tracks_snapshot(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
     """Whole ingestion job: release list, track fan-out, nested snapshot per crawl.
 
-    The snapshot of a crawl is written as JSON lines ``{album_id, tracks}``
-    under ``output_dir/snapshot=<UTC start of the crawl>/``; a crawl without
-    albums produces no folder.  Returns the snapshot rows.
+    A crawl's snapshot is one JSON document that maps each album id to its tracks,
+    written under ``output_dir/snapshot=<UTC start of the crawl>/run_id=<crawl>/``; a
+    crawl without albums produces no folder.  Returns the snapshot rows.
     """
     use_utc(spark)
     responses = read_table(spark, base, "api_responses")
@@ -37,9 +37,12 @@ def album_tracks_snapshot(spark: SparkSession, base: str, output_dir: str | None
     snap = rest.album_tracks_snapshot(albums, tracks).checkpoint()
     started = (responses.groupBy("run_id")
                .agg(F.date_format(F.min("requested_at"), "yyyyMMdd'T'HHmmss'Z'").alias("snapshot")))
-    out = output_dir or scratch_path(spark, "album_tracks")
-    (snap.join(started, "run_id").repartition("snapshot")
-     .write.mode("overwrite").partitionBy("snapshot").json(out))
+    # One document needs one row, so only here does a crawl come together in one task.
+    by_album = F.map_from_entries(F.array_sort(F.collect_list(F.struct("album_id", "tracks"))))
+    documents = (snap.where("album_id is not null").groupBy("run_id")
+                 .agg(F.to_json(by_album, {"ignoreNullFields": "false"}).alias("value")))
+    (documents.join(started, "run_id").write.mode("overwrite").partitionBy("snapshot", "run_id")
+     .text(output_dir or scratch_path(spark, "album_tracks")))
     return snap
 
 

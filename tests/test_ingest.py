@@ -101,10 +101,30 @@ def test_snapshot_job(spark, sf001, tmp_path):
     snap = ingest.album_tracks_snapshot(spark, sf001, out)
     listed = ingest.release_offset_scan(spark, sf001).select("run_id", "album_id").distinct().count()
     assert snap.count() == listed
-    assert snap.filter("tracks IS NULL").count() == 0
-    back = spark.read.json(out)
-    assert back.count() == listed
-    assert all(p.name.startswith("snapshot=") for p in (tmp_path / "snap").iterdir() if p.is_dir())
+    want = {}
+    for run, album, position, track, _ in brute_tracks(spark, sf001):
+        want.setdefault((run, album), []).append(track)
+    written = {}
+    for path in (tmp_path / "snap").glob("snapshot=*/run_id=*/*.txt"):
+        run = int(path.parent.name.removeprefix("run_id="))
+        assert run not in written
+        (line,) = path.read_text().splitlines()
+        written[run] = json.loads(line)
+    got = {(run, album): [t["track_id"] for t in tracks] for run, albums in written.items() for album, tracks in albums.items()}
+    assert len(got) == listed
+    assert {k: v for k, v in got.items() if v} == want
+    assert got == {(r["run_id"], r["album_id"]): [t["track_id"] for t in r["tracks"]] for r in snap.collect()}
+
+
+def test_links_in_circles_and_long_chains(spark):
+    from cartwheel.operators.chains import follow_links
+    pages = [(1, f"p{i}", f"p{i + 1}", i) for i in range(21)]  # p21 is not stored
+    pages += [(2, "p0", "p1", 5), (2, "p1", "p2", 6), (2, "p2", "p1", 7), (3, "p0", None, 1)]
+    pages = spark.createDataFrame(pages, "run int, url string, next_url string, n_items long")
+    starts = spark.createDataFrame([(1, "p0"), (2, "p0"), (3, "p0"), (4, "p0")], "run int, url string")
+    got = sorted((r["run"], r["page"], r["url"], r["base"]) for r in follow_links(starts, pages, [], ["run"]).collect())
+    assert got == [*((1, i, f"p{i}", i * (i - 1) // 2) for i in range(21)),
+                   (2, 0, "p0", 0), (2, 1, "p1", 5), (2, 2, "p2", 11), (3, 0, "p0", 0)]
 
 
 def test_partitions(spark, sf001):

@@ -117,7 +117,7 @@ def test_similar_items(spark, request, which):
         assert all(math.isclose(a[2], b[1], abs_tol=1e-9) for a, b in zip(lst, want[i]))
 
 
-def test_topk_chunked_equals_single(spark, sf001):
+def test_topk_in_blocks_equals_single(spark, sf001):
     from pyspark.sql import functions as F
     from cartwheel.operators.similarity import top_k_vectors
     from cartwheel.sources.vectors import parse_vectors
@@ -125,7 +125,7 @@ def test_topk_chunked_equals_single(spark, sf001):
     q = items.select(F.col("id").alias("qid"), F.col("embedding").alias("vec"))
     c = items.select(F.col("id").alias("cid"), F.col("embedding").alias("vec"))
     one = sorted(tuple(r) for r in top_k_vectors(q, c, 5, "euclidean", True).collect())
-    many = sorted(tuple(r) for r in top_k_vectors(q, c, 5, "euclidean", True, max_catalog_rows=7).collect())
+    many = sorted(tuple(r) for r in top_k_vectors(q, c, 5, "euclidean", True, block_rows=50).collect())
     assert one == many
 
 
