@@ -27,6 +27,7 @@ LINE_WORDS = 25
 WINDOW = 25  # lines; LINE_WORDS + WINDOW - 1 words in a row always hold a fingerprint
 MIN_WORDS = 50
 SALTS = 32  # tasks that share the occurrences of one very common line
+FILTER_WORDS = 1 << 20  # of 64 bits; bounds the broadcast of a document filter
 
 
 def fingerprints(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,13 +130,29 @@ def _cut(text: str, words: np.ndarray, runs: list[dict]) -> tuple[str, int]:
     return b"".join([*kept, data[at:]]).decode(), sum(b - a for a, b in spans)
 
 
+def _split(docs: DataFrame, some: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` that may have their ``doc_id`` in ``some``, and those that surely don't.
+
+    The filter is a bitmap of hashed ids with a fixed greatest size.  The more ids it
+    holds, the more documents it takes for possible ones; none is ever missed.
+    """
+    bit = F.xxhash64("doc_id")
+    word, place = F.pmod(F.shiftrightunsigned(bit, 6), F.lit(FILTER_WORDS)), F.pmod(bit, F.lit(64)).cast("int")
+    bits = (some.select(word.alias("_word"), place.alias("_place")).groupBy("_word")
+            .agg(F.expr("bit_or(shiftleft(1L, _place))").alias("_bits")))
+    marked = docs.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+    hit = F.coalesce(F.getbit("_bits", place) == 1, F.lit(False))
+    return marked.where(hit).select(*docs.columns), marked.where(~hit).select(*docs.columns)
+
+
 def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with repeated runs cut from ``text``, and ``removed_words`` in each row.
 
     The document with the smallest id keeps a passage; a passage that repeats within
     one document stays once.  A copy of an earlier document loses all its words.  Null
     and short texts and rows without an id stay as they are.  Rows that share an id
-    count as one document for where a passage stood first.
+    count as one document for where a passage stood first.  Columns of ``docs`` named
+    ``removed_words``, ``_runs``, ``_word`` or ``_bits`` are left out.
     """
     checkpoint_root(spark)
     texts = docs.where("doc_id is not null").select("doc_id", "text")
@@ -154,7 +171,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     asked = (runs.select(F.col("left_doc").alias("doc_id"), F.col("left_place").alias("place"))
              .union(runs.select("right_doc", "right_place")).groupBy("doc_id").agg(F.collect_set("place").alias("places")))
-    around = (texts.join(asked, "doc_id").select("doc_id", "text", "places")
+    around = (_split(texts, asked)[0].join(asked, "doc_id").select("doc_id", "text", "places")
               .mapInArrow(_contexts, "doc long, place long, before array<long>, after array<long>")
               .dropDuplicates(["doc", "place"]).checkpoint())
     left = around.select(F.col("doc").alias("left_doc"), F.col("place").alias("left_place"), "before")
@@ -162,7 +179,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
     known = (runs.join(left, ["left_doc", "left_place"], "left").join(right, ["right_doc", "right_place"], "left")
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("_runs")))
 
-    names = [c for c in docs.columns if c not in ("removed_words", "_runs")]
+    names = [c for c in docs.columns if c not in ("removed_words", "_runs", "_word", "_bits")]
     schema = docs.select(*names, F.lit(0).cast("long").alias("removed_words")).schema
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +199,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(texts if c == "text" else part.column(c) for c in names), pa.array(removed)], [*names, "removed_words"])
 
-    return docs.select(*names).join(known, "doc_id", "left").select(*names, "_runs").mapInArrow(rewrite, schema)
+    # Only documents that may have repeated runs take their texts through a shuffle.
+    touched, clean = _split(docs.select(*names), runs)
+    return (touched.join(known, "doc_id", "left").select(*names, "_runs").mapInArrow(rewrite, schema)
+            .union(clean.withColumn("removed_words", F.lit(0).cast("long"))))
 
 
 def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
