@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.documents import typed_row
 from cartwheel.operators import documents as ops
 from cartwheel.session import checkpoint_root, scratch_path
+from cartwheel.sources.documents import append_documents, floats_to_decimal
 from cartwheel.sources.tables import read_table
 
 
@@ -340,3 +342,28 @@ def doc_catalog_scan(spark: SparkSession, base: str, output_dir: str | None = No
     out = output_dir or scratch_path(spark, "doc_catalog_export")
     doc_export_documents(spark, base, out)
     return read_json_documents(spark, f"{out}/target=catalog")
+
+
+def product_typed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The products table as typed JSON documents, ready to be put into a keyed table."""
+    products = read_table(spark, base, "products")
+    return products.select("productCode", typed_row(products.schema).alias("attrs"))
+
+
+def catalog_collection(spark: SparkSession, base: str) -> DataFrame:
+    """Product lines and products as one collection; a field that a document lacks is null."""
+    return append_documents(read_table(spark, base, "product_lines").drop("image"), read_table(spark, base, "products"))
+
+
+def part_exact_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Parts with their floating-point price as the exact decimal that its text shows."""
+    return floats_to_decimal(read_table(spark, base, "part").select("p_partkey", "p_name", "p_retailprice"))
+
+
+CATALOG_COLLECTION_SQL = """
+SELECT * EXCLUDE (image) FROM product_lines UNION ALL BY NAME SELECT * FROM products
+"""
+
+PART_EXACT_PRICES_SQL = """
+SELECT p_partkey, p_name, CAST(CAST(p_retailprice AS VARCHAR) AS DECIMAL(38, 10)) AS p_retailprice FROM part
+"""

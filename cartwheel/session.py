@@ -41,12 +41,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.  Only
-    where it is unset (local runs and tests) a fresh folder under the system
+    On a cluster this setting must point at storage every executor can reach.  Only
+    in local runs and tests, where it may be unset, a fresh folder under the system
     temporary directory is chosen and recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="cartwheel-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -13,7 +13,7 @@ from cartwheel.session import build_session, checkpoint_root
 
 TABLES = ["shop_customers", "product_lines", "products", "order_headers", "order_lines",
           "product_ratings", "session_records", "item_vectors", "user_vectors", "doc_requests",
-          "api_responses", "object_versions"]
+          "api_responses", "object_versions", "part"]
 
 
 def data_root() -> str:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from cartwheel.plans import documents as plan
+from tests.conftest import assert_same_rows
 
 
 def _untag(v):
@@ -403,3 +404,18 @@ def test_long_numbers_keep_every_digit():
     assert number_text(Decimal(a)) == a and number_text(Decimal(b)) == b
     assert number_text(EXACT.add(Decimal(a), Decimal("1.50"))) == b + ".5"
     assert number_text(Decimal("1200")) == "1200" and number_text(Decimal("-0.00")) == "0"
+
+
+@pytest.mark.parametrize("fn,sql", [(plan.catalog_collection, plan.CATALOG_COLLECTION_SQL),
+                                    (plan.part_exact_prices, plan.PART_EXACT_PRICES_SQL)])
+def test_tables_as_documents_match_sql(spark, sf001, fn, sql):
+    assert_same_rows(fn(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_typed_documents_hold_the_table(spark, request, which):
+    base = request.getfixturevalue(which)
+    key = lambda row: sorted((k, str(v)) for k, v in row.items())
+    got = sorted(key(_obj(r["attrs"])) for r in plan.product_typed_documents(spark, base).collect())
+    rows = spark.read.parquet(os.path.join(base, "products.parquet")).collect()
+    assert got == sorted(key(r.asDict()) for r in rows)
