@@ -1,7 +1,7 @@
 """License statements in documents, found by ordered signature rules.
 
 A rule is a regular expression over a text's lower-case words with a label, a
-priority and a keyword.  A fast search for the keywords decides which texts the
+priority and a keyword that is part of whatever the expression matches.  A fast search for the keywords decides which texts the
 rules see at all, and a text's own keywords decide which rules run on it.  Where
 detections overlap, one that lies inside another of the same or a higher
 priority is dropped: "gnu lesser general public license" is not also the GPL.
@@ -9,6 +9,7 @@ priority is dropped: "gnu lesser general public license" is not also the GPL.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,60 +25,68 @@ from cartwheel.sources.tables import read_table
 # Phrases reported at every place they stand, whatever else covers them.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# label: (keyword, pattern of the license's name)
+_GNU = r"( as published by the free software foundation)?( either)?( version| v) ?"
+_LATER = "( only| or later)?"
+# label: {keyword: patterns of the license's name that never match without the keyword}
 NAMES = {
-    "agpl": ("affero", r"(gnu )?affero general public license|agpl( ?v?\d)?"),
-    "lgpl": ("lesser", r"(gnu )?(lesser|library) general public license"),
-    "gpl-3.0": ("general public license", r"(gnu )?general public license( as published by the free software foundation)?( either)?( version| v) ?3( 0)?"),
-    "gpl-2.0": ("general public license", r"(gnu )?general public license( as published by the free software foundation)?( either)?( version| v) ?2( 0)?"),
-    "gfdl": ("free documentation", r"(gnu )?free documentation license( version \d \d)?"),
-    "apache-2.0": ("apache", r"apache (software )?(license )?(version |v)?2( 0)?|apache license"),
-    "apache-1.1": ("apache", r"apache (software )?license (version |v)?1 1"),
-    "mit": ("mit", r"mit( license| licence| x11)"),
-    "mit-0": ("mit", r"mit no attribution( license)?"),
-    "bsd-2-clause": ("bsd", r"(simplified|freebsd|2 clause|two clause) bsd( license)?|bsd 2 clause( license)?"),
-    "bsd-3-clause": ("bsd", r"(new|modified|revised|3 clause|three clause) bsd( license)?|bsd 3 clause( license)?"),
-    "bsd-4-clause": ("bsd", r"(original|4 clause|four clause) bsd( license)?|bsd 4 clause( license)?"),
-    "bsd": ("bsd", r"bsd (style )?licen[sc]e"),
-    "isc": ("isc", r"isc licen[sc]e"),
-    "mpl-2.0": ("mozilla", r"mozilla public license( version| v)? ?2( 0)?"),
-    "mpl-1.1": ("mozilla", r"mozilla public license( version| v)? ?1 1"),
-    "epl-2.0": ("eclipse", r"eclipse public license( version| v)? ?2( 0)?"),
-    "epl-1.0": ("eclipse", r"eclipse public license( version| v)? ?1( 0)?"),
-    "eupl": ("european union public", r"european union public licen[sc]e( v? ?\d \d)?"),
-    "cddl": ("common development", r"common development and distribution license"),
-    "cpl": ("common public", r"common public license"),
-    "artistic": ("artistic", r"artistic license( \d \d)?"),
-    "boost": ("boost", r"boost software license( version)?( 1 0)?"),
-    "zlib": ("zlib", r"zlib( libpng)? license"),
-    "unlicense": ("unlicense", r"the unlicense|unlicense"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "python": ("python", r"(python software foundation|psf|python) license"),
-    "openssl": ("openssl", r"openssl license"),
-    "postgresql": ("postgresql", r"postgresql license"),
-    "ofl": ("open font", r"(sil )?open font license( version)?( 1 1)?"),
-    "odbl": ("open database", r"open database license"),
-    "odc-by": ("open data commons", r"open data commons attribution license"),
-    "cc0": ("cc0", r"cc0( 1 0)?( universal)?"),
-    "cc-by-nc-nd": ("nc nd", r"cc by nc nd( \d \d)?|creative commons attribution non ?commercial no ?deriv\w*( \d \d)?"),
-    "cc-by-nc-sa": ("nc sa", r"cc by nc sa( \d \d)?|creative commons attribution non ?commercial share ?alike( \d \d)?"),
-    "cc-by-nc": ("cc by nc", r"cc by nc( \d \d)?"),
-    "cc-by-nd": ("cc by nd", r"cc by nd( \d \d)?"),
-    "cc-by-sa": ("cc by sa", r"cc by sa( \d \d)?"),
-    "cc-by-nc-text": ("non", r"creative commons attribution non ?commercial( \d \d)?"),
-    "cc-by-sa-text": ("share", r"creative commons attribution share ?alike( \d \d)?"),
-    "creative-commons": ("creative commons", r"creative commons( attribution)?( license)?( \d \d)?"),
-    "public-domain": ("public domain", r"(dedicated to|placed in(to)?|in) the public domain"),
-    "proprietary": ("proprietary", r"proprietary (and confidential|license)"),
+    "agpl": {"affero": rf"(gnu )?affero general public license({_GNU}\d( \d)?)?", "agpl": rf"(gnu )?agpl( ?v?\d( \d)?)?{_LATER}"},
+    "lgpl": {"lesser general": rf"(gnu )?lesser general public license({_GNU}\d( \d)?)?", "lgpl": rf"(gnu )?lgpl( ?v?\d( \d)?)?{_LATER}",
+             "library general": rf"(gnu )?library general public license({_GNU}\d( \d)?)?"},
+    "gpl-3.0": {"general public license": rf"(gnu )?general public license{_GNU}3( 0)?", "gpl": rf"(gnu )?gpl ?v?3( 0)?{_LATER}"},
+    "gpl-2.0": {"general public license": rf"(gnu )?general public license{_GNU}2( 0)?", "gpl": rf"(gnu )?gpl ?v?2( 0)?{_LATER}"},
+    "gfdl": {"free documentation": r"(gnu )?free documentation license( version \d \d)?", "gfdl": rf"(gnu )?gfdl( \d \d)?{_LATER}"},
+    "apache-2.0": {"apache": r"apache (software )?(license )?(version |v)?2( 0)?|apache license"},
+    "apache-1.1": {"apache": r"apache (software )?license (version |v)?1 1"},
+    "mit": {"mit licen": r"mit licen[sc]e", "mit x11": r"mit x11"},
+    "mit-0": {"mit no": r"mit no attribution( license)?"},
+    "bsd-2-clause": {"bsd": r"(simplified|freebsd|2 clause|two clause) bsd( license)?|bsd 2 clause( license)?"},
+    "bsd-3-clause": {"bsd": r"(new|modified|revised|3 clause|three clause) bsd( license)?|bsd 3 clause( license)?"},
+    "bsd-4-clause": {"bsd": r"(original|4 clause|four clause) bsd( license)?|bsd 4 clause( license)?"},
+    "bsd": {"bsd": r"bsd (style )?licen[sc]e"},
+    "isc": {"isc licen": r"isc licen[sc]e"},
+    "mpl-2.0": {"mozilla": r"mozilla public license( version| v)? ?2( 0)?", "mpl 2 0": r"mpl 2 0"},
+    "mpl-1.1": {"mozilla": r"mozilla public license( version| v)? ?1 1", "mpl 1 1": r"mpl 1 1"},
+    "epl-2.0": {"eclipse": r"eclipse public license( version| v)? ?2( 0)?", "epl 2 0": r"epl 2 0"},
+    "epl-1.0": {"eclipse": r"eclipse public license( version| v)? ?1( 0)?", "epl 1 0": r"epl 1 0"},
+    "eupl": {"european union public": r"european union public licen[sc]e( v? ?\d \d)?", "eupl": r"eupl( v?\d \d)?"},
+    "cddl": {"common development": r"common development and distribution license", "cddl": r"cddl( \d \d)?"},
+    "cpl": {"common public": r"common public license", "cpl 1 0": r"cpl 1 0"},
+    "artistic": {"artistic license": r"artistic license( \d \d)?"},
+    "boost": {"boost software": r"boost software license( version)?( 1 0)?", "bsl 1 0": r"bsl 1 0"},
+    "zlib": {"zlib license": r"zlib license", "zlib libpng": r"zlib libpng license"},
+    "unlicense": {"unlicense": r"the unlicense|unlicense"},
+    "wtfpl": {"wtfpl": r"wtfpl"},
+    "python": {"python license": r"python license", "software foundation license": r"python software foundation license",
+               "psf license": r"psf license"},
+    "openssl": {"openssl license": r"openssl license"},
+    "postgresql": {"postgresql license": r"postgresql license"},
+    "ofl": {"open font": r"(sil )?open font license( version)?( 1 1)?", "ofl 1": r"ofl 1 \d"},
+    "odbl": {"open database": r"open database license", "odbl": r"odbl( 1 0)?"},
+    "odc-by": {"open data commons": r"open data commons attribution license", "odc by": r"odc by( 1 0)?"},
+    "cc0": {"cc0": r"cc0( 1 0)?( universal)?"},
+    "cc-by-nc-nd": {"cc by nc nd": r"cc by nc nd( \d \d)?",
+                    "attribution non": r"creative commons attribution non ?commercial no ?deriv\w*( \d \d)?"},
+    "cc-by-nc-sa": {"cc by nc sa": r"cc by nc sa( \d \d)?",
+                    "attribution non": r"creative commons attribution non ?commercial share ?alike( \d \d)?"},
+    "cc-by-nc": {"cc by nc": r"cc by nc( \d \d)?", "attribution non": r"creative commons attribution non ?commercial( \d \d)?"},
+    "cc-by-nd": {"cc by nd": r"cc by nd( \d \d)?", "attribution no": r"creative commons attribution no ?deriv\w*( \d \d)?"},
+    "cc-by-sa": {"cc by sa": r"cc by sa( \d \d)?", "attribution share": r"creative commons attribution share ?alike( \d \d)?"},
+    "creative-commons": {"creative commons": r"creative commons( attribution)?( license)?( \d \d)?"},
+    "public-domain": {"public domain": r"(dedicated to|placed in(to)?|in) the public domain"},
+    "proprietary": {"proprietary": r"proprietary (and confidential|license)"},
 }
+# SPDX short names that mean something else outside an SPDX tag.
+TAGGED = {"mit": "mit", "mit-0": "mit 0", "isc": "isc", "zlib": "zlib", "openssl": "openssl", "postgresql": "postgresql",
+          "apache-1.1": "apache 1 1", "python": "(psf|python) 2 0", "artistic": r"artistic \d 0", "cc-by": r"cc by \d \d"}
+_TAG = "spdx license identifier"
 # How a text can state a license, strongest first, with the certainty of the statement.
 STATEMENTS = [
-    (r"spdx license identifier ({name})", 1.0),
-    (r"(licensed|released|distributed|published|available) under (the |a )?(terms of )?(the )?({name})", 0.95),
-    (r"(subject to|governed by|covered by|terms of) (the )?({name})", 0.85),
-    (r"permission is granted .{{0,80}} ({name})", 0.8),
-    (r"(see|under|with|use) (the )?({name})", 0.7),
-    (r"({name})", 0.5),
+    (_TAG + r" (?P<name>{name})", 1.0),
+    (r"(licensed|released|distributed|published|available) under (the |a )?(terms of )?(the )?(?P<name>{name})", 0.95),
+    (r"(subject to|governed by|covered by|terms of) (the )?(?P<name>{name})", 0.85),
+    (r"permission is granted .{{0,80}} (?P<name>{name})", 0.8),
+    (r"(see|under|with|use) (the )?(?P<name>{name})", 0.7),
+    (r"(?P<name>{name})", 0.5),
 ]
 
 
@@ -89,16 +98,20 @@ class Rule(NamedTuple):
     certainty: float
 
 
+@functools.cache
 def rules() -> list[Rule]:
     """Every license in every form of statement; a lower number is a higher priority."""
-    return [Rule(label.removesuffix("-text"), keyword, re.compile(r"(?<= )" + form.format(name=name) + r"(?= )"), rank, certainty)
-            for rank, (form, certainty) in enumerate(STATEMENTS) for label, (keyword, name) in NAMES.items()]
+    found = [Rule(label, keyword, re.compile(r"(?<= )" + form.format(name=name) + r"(?= )"), rank, certainty)
+             for rank, (form, certainty) in enumerate(STATEMENTS) for label, names in NAMES.items() for keyword, name in names.items()]
+    # A tag can join several names: "(Apache-2.0 OR MIT)".
+    names = "|".join([*TAGGED.values(), *(name for names in NAMES.values() for name in names.values())])
+    joined = rf"(?<= ){_TAG} (({names})( with (\w+ ){{1,3}}exception( \d \d)?)? (or|and) )*"
+    return found + [Rule(label, _TAG, re.compile(rf"{joined}(?P<name>{name})(?= )"), 0, 1.0) for label, name in TAGGED.items()]
 
 
 # What a text must hold, in any case, for a phrase or a rule to match in it.
-KEYWORDS = "(?i)" + "|".join(sorted({
-    "licen", "reserved", "public", *(p.split()[0] + r"[^0-9a-z]+" + p.split()[1] for p in ["cc by"]),
-    "cc0", "agpl", "apache", "wtfpl", "bsd", "mit[^0-9a-z]+(no|x11)", "creative", "proprietary", "mozilla"}))
+KEYWORDS = "(?i)" + "|".join(sorted({keyword.replace(" ", "[^0-9a-z]+") for keyword in
+                                     [_TAG, *PHRASES, *(k for names in NAMES.values() for k in names)]}))
 
 
 def detections(words: str, every_rule: list[Rule]) -> list[tuple[int, int, Rule]]:
@@ -106,7 +119,7 @@ def detections(words: str, every_rule: list[Rule]) -> list[tuple[int, int, Rule]
 
     ``words`` has one space between words and one at each end.
     """
-    found = [(m.start(), m.end(), rule) for rule in every_rule if rule.keyword in words for m in rule.pattern.finditer(words)]
+    found = [(m.start("name"), m.end("name"), rule) for rule in every_rule if rule.keyword in words for m in rule.pattern.finditer(words)]
     found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
     kept: list[tuple[int, int, Rule]] = []
     for start, end, rule in found:
