@@ -3,15 +3,14 @@
 Web text is wrapped anew wherever it is copied, so a line here is every run of
 ``LINE_WORDS`` neighbouring words.  Winnowing keeps the smallest line hash of each
 window as a fingerprint; two texts that share ``MIN_WORDS`` words in a row are
-certain to share one.  Each fingerprint is joined with its first occurrence only,
-by document id and position.  Neighbouring matches merge, each end is extended
-word by word as far as the first occurrence agrees, and repeated runs of at least
-``MIN_WORDS`` words are cut out.
+certain to share one.  Where all places of a fingerprint have the same words around
+it, all but the first are repeated.  Where the words differ, as around a common
+sentence, each run of ``MIN_WORDS`` words there is looked up on its own, so a passage
+is found whichever earlier document holds it.  All repeated runs are cut out.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +26,13 @@ LINE_WORDS = 25
 WINDOW = 25  # lines; LINE_WORDS + WINDOW - 1 words in a row always hold a fingerprint
 MIN_WORDS = 50
 SALTS = 32  # tasks that share the occurrences of one very common line
-FILTER_WORDS = 1 << 20  # of 64 bits; bounds the broadcast of a document filter
+FILTER_WORDS = 1 << 20  # of 64 bits; bounds the broadcast of a document or line filter
 
 
-def fingerprints(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places (in ``words``) and hashes of the window minima of all texts."""
+def fingerprints(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each line, each window within one text, and the place of its least line."""
     if len(words) < MIN_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     base = np.uint64(0x9E3779B97F4A7C15)
     lines = np.zeros(len(words) - LINE_WORDS + 1, np.uint64)
     for k in range(LINE_WORDS):
@@ -48,77 +47,71 @@ def fingerprints(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
         least[smaller] = other[smaller]
         at[smaller] = np.flatnonzero(smaller) + k
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    chosen = np.unique(at[text[:windows] == text[LINE_WORDS + WINDOW - 2:]])
-    return chosen, lines[chosen]
+    inside = np.flatnonzero(text[:windows] == text[LINE_WORDS + WINDOW - 2:])
+    return lines, inside, at[inside]
+
+
+def _stretches(lines: np.ndarray, bounds: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop and hash of all runs of ``MIN_WORDS`` words that have ``place`` as least line, taken together."""
+    doc = np.searchsorted(bounds, place, side="right") - 1
+    start = np.maximum(place - WINDOW + 1, bounds[doc])
+    stop = np.minimum(place + MIN_WORDS, bounds[doc + 1])
+    shape = ((place - start) * 64 + stop - place).astype(np.uint64)
+    return start, stop, mix(mix(mix(lines[start] + shape) + lines[place]) + lines[stop - LINE_WORDS])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints and the hashes of the words around them."""
     for batch in batches:
         for part in slices(batch, "text"):
             words, bounds = hash_words(part.column("text"), BLANK_SEPARATED)
-            place, line = fingerprints(words, bounds)
-            doc = np.searchsorted(bounds, place, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()).take(pa.array(doc)), pa.array(place - bounds[doc], pa.int32()),
-                 pa.array(line.view(np.int64))], ["doc_id", "place", "line"])
-
-
-def _merge(matches: list) -> list[tuple]:
-    """Repeated runs (start, stop) with where their first and last line stood before."""
-    runs: list[list] = []
-    for place, first_doc, first_place in sorted(matches):
-        if runs and place <= runs[-1][1]:
-            runs[-1][1:] = [place + LINE_WORDS, *runs[-1][2:4], first_doc, first_place + LINE_WORDS]
-        else:
-            runs.append([place, place + LINE_WORDS, first_doc, first_place, first_doc, first_place + LINE_WORDS])
-    return runs
+            lines, _, at = fingerprints(words, bounds)
+            place = np.unique(at)
+            around = _stretches(lines, bounds, place)[2]
+            yield pa.RecordBatch.from_arrays([pa.array(lines[place].view(np.int64)), pa.array(around.view(np.int64))], ["line", "around"])
+
+
+def _repeated(runs: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``length`` of all places of each run but the first."""
+    # Dealt once, for the search of first places and for the join with them.
+    runs = runs.repartition("run", "salt")
+    # A first place goes to each salt that its run has, and to no other.
+    first = (runs.groupBy("run", "salt").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.count("*").alias("n"))
+             .groupBy("run").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.expr("bit_or(shiftleft(1L, salt))").alias("salts"))
+             .where("n > 1").select("run", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"),
+                                    F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)),
+                                                       lambda s: F.getbit("salts", s) == 1)).alias("salt")))
+    return runs.join(first, ["run", "salt"]).where("doc_id != first_doc or start != first_start").select("doc_id", "start", "length")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start", "stop", "left_doc", "left_place", "right_doc", "right_place"]
-    for batch in batches:
-        rows = [(doc, *run) for doc, matches in zip(batch.column("doc_id").to_pylist(), batch.column("matches").to_pylist())
-                for run in _merge([(m["place"], m["first_doc"], m["first_place"]) for m in matches])]
-        columns = list(zip(*rows)) or [()] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+def _bitmap(lines: DataFrame) -> np.ndarray:
+    """Bits of the hashes in ``lines``, of a fixed size; others may share a bit."""
+    word = F.shiftrightunsigned("line", 6).bitwiseAND(FILTER_WORDS - 1)
+    rows = lines.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(line & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_WORDS, np.uint64)
+    bits[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+    return bits
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around the asked places of first occurrences."""
-    for batch in batches:
-        for part in slices(batch, "text"):
-            words, bounds = hash_words(part.column("text"), BLANK_SEPARATED)
-            out = defaultdict(list)
-            for doc, places, a, b in zip(part.column("doc_id").to_pylist(), part.column("places").to_pylist(), bounds, bounds[1:]):
-                for place in places:
-                    middle = min(a + place, b)
-                    out["doc"].append(doc)
-                    out["place"].append(place)
-                    out["before"].append(words[max(a, middle - WINDOW):middle].view(np.int64).tolist())
-                    out["after"].append(words[middle:min(b, middle + WINDOW)].view(np.int64).tolist())
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out[c], kind) for c, kind in zip(("doc", "place", "before", "after"), kinds)],
-                ["doc", "place", "before", "after"])
-
-
-def _agree(mine: np.ndarray, theirs: list[int]) -> int:
-    n = min(len(mine), len(theirs))
-    differ = np.flatnonzero(mine[:n].view(np.int64) != np.array(theirs[:n], np.int64))
-    return int(differ[0]) if len(differ) else n
-
-
-def _cut(text: str, words: np.ndarray, runs: list[dict]) -> tuple[str, int]:
-    """The text without its repeated runs, and how many words went."""
+def _has(bits: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    word = (lines >> np.uint64(6) & np.uint64(FILTER_WORDS - 1)).astype(np.int64)
+    return (bits[word] >> (lines & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _cut(text: str, n_words: int, runs: list[int]) -> tuple[str, int]:
+    """The text without its repeated runs, and how many words went.
+
+    A run is one number, 128 times its start plus its length, which is at most 74.
+    """
     spans: list[list[int]] = []
-    for run in sorted(runs, key=lambda r: r["start"]):
-        start = run["start"] - _agree(words[:run["start"]][::-1], (run["before"] or [])[::-1])
-        stop = run["stop"] + _agree(words[run["stop"]:], run["after"] or [])
+    for run in sorted(runs):
+        start, stop = run >> 7, (run >> 7) + (run & 127)
+        if stop - start < MIN_WORDS or stop > n_words:
+            continue
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], stop)
         else:
             spans.append([start, stop])
-    spans = [s for s in spans if s[1] - s[0] >= MIN_WORDS]
     if not spans:
         return text, 0
     data = text.encode()
@@ -156,28 +149,37 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(spark)
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = texts.mapInArrow(_occurrences, "doc_id long, place int, line long").withColumn(
-        "salt", F.pmod(F.xxhash64("doc_id", "place"), F.lit(SALTS)).cast("int"))
-    # A first occurrence goes to each salt that its line has, and to no other.
-    first = (lines.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"),
-                                       F.expr("bit_or(shiftleft(1L, salt))").alias("salts"))
-             .where("n > 1").select("line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"),
-                                    F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)),
-                                                       lambda s: F.getbit("salts", s) == 1)).alias("salt")))
-    matches = lines.join(first, ["line", "salt"]).where("doc_id != first_doc or place != first_place")
-    runs = (matches.groupBy("doc_id").agg(F.collect_list(F.struct("place", "first_doc", "first_place")).alias("matches"))
-            .mapInArrow(_runs, "doc_id long, start long, stop long, left_doc long, left_place long, "
-                               "right_doc long, right_place long").checkpoint())
-
-    asked = (runs.select(F.col("left_doc").alias("doc_id"), F.col("left_place").alias("place"))
-             .union(runs.select("right_doc", "right_place")).groupBy("doc_id").agg(F.collect_set("place").alias("places")))
-    around = (_split(texts, asked)[0].join(asked, "doc_id").select("doc_id", "text", "places")
-              .mapInArrow(_contexts, "doc long, place long, before array<long>, after array<long>")
-              .dropDuplicates(["doc", "place"]).checkpoint())
-    left = around.select(F.col("doc").alias("left_doc"), F.col("place").alias("left_place"), "before")
-    right = around.select(F.col("doc").alias("right_doc"), F.col("place").alias("right_place"), "after")
-    known = (runs.join(left, ["left_doc", "left_place"], "left").join(right, ["right_doc", "right_place"], "left")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("_runs")))
+    lines = (texts.mapInArrow(_occurrences, "line long, around long").groupBy("line")
+             .agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
+             .where("n > 1").select("line", (F.col("least") == F.col("most")).alias("same")).checkpoint())
+    bits = spark.sparkContext.broadcast((_bitmap(lines.where("same")), _bitmap(lines.where("not same"))))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What may be repeated: whole stretches where the words around are the same, else each run of ``MIN_WORDS`` words."""
+        same, differ = bits.value
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words, bounds = hash_words(part.column("text"), BLANK_SEPARATED)
+                lines, single, at = fingerprints(words, bounds)
+                apart = _has(differ, lines[at])
+                place = np.unique(at[~apart])
+                start, stop, run = _stretches(lines, bounds, place[_has(same, lines[place])])
+                single = single[apart]
+                single = single[single + MIN_WORDS <= bounds[np.searchsorted(bounds, single, side="right")]]
+                run = np.concatenate([run, mix(mix(lines[single]) + lines[single + MIN_WORDS - LINE_WORDS])])
+                length = np.concatenate([stop - start, np.full(len(single), MIN_WORDS)])
+                start = np.concatenate([start, single])
+                doc = np.searchsorted(bounds, start, side="right") - 1
+                start, ids = start - bounds[doc], part.column("doc_id").cast(pa.int64()).to_numpy()[doc]
+                salt = mix(ids.view(np.uint64) + start.astype(np.uint64)) % np.uint64(SALTS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(start, pa.int32()), pa.array(length, pa.int32()),
+                     pa.array(run.view(np.int64)), pa.array(salt.astype(np.int32))],
+                    ["doc_id", "start", "length", "run", "salt"])
+
+    known = (_repeated(texts.mapInArrow(runs, "doc_id long not null, start int not null, length int not null, "
+                                              "run long not null, salt int not null"))
+             .groupBy("doc_id").agg(F.collect_list(F.expr("start * 128L + length")).alias("_runs")).checkpoint())
 
     names = [c for c in docs.columns if c not in ("removed_words", "_runs", "_word", "_bits")]
     schema = docs.select(*names, F.lit(0).cast("long").alias("removed_words")).schema
@@ -188,19 +190,17 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 texts, removed = part.column("text"), np.zeros(part.num_rows, np.int64)
                 hit = np.flatnonzero(part.column("_runs").is_valid().to_numpy(zero_copy_only=False))
                 if len(hit):
-                    words, bounds = hash_words(texts, BLANK_SEPARATED)
+                    _, bounds = hash_words(texts, BLANK_SEPARATED)
                     new = texts.to_pylist()
                     for i in hit:
                         if new[i]:
-                            own = words[bounds[i]:bounds[i + 1]]
-                            inside = [r for r in part.column("_runs")[int(i)].as_py() if r["stop"] <= len(own)]
-                            new[i], removed[i] = _cut(new[i], own, inside)
+                            new[i], removed[i] = _cut(new[i], int(bounds[i + 1] - bounds[i]), part.column("_runs")[int(i)].as_py())
                     texts = pa.array(new, texts.type)
                 yield pa.RecordBatch.from_arrays(
                     [*(texts if c == "text" else part.column(c) for c in names), pa.array(removed)], [*names, "removed_words"])
 
     # Only documents that may have repeated runs take their texts through a shuffle.
-    touched, clean = _split(docs.select(*names), runs)
+    touched, clean = _split(docs.select(*names), known)
     return (touched.join(known, "doc_id", "left").select(*names, "_runs").mapInArrow(rewrite, schema)
             .union(clean.withColumn("removed_words", F.lit(0).cast("long"))))
 
