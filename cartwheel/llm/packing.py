@@ -11,7 +11,7 @@ sequence.  No task sees more than its share of the pieces.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,21 +71,30 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, sequence: int = S
     A null or empty text is one piece of the end id alone.  Rows are packed one by
     one, also where they repeat an id; null ids stay null.
     """
+    return fill(spark, pieces(docs, tokenizer, sequence=sequence), plan, STEP, sequence)
+
+
+def fill(spark: SparkSession, cut: DataFrame, plan: Callable[[dict[int, int], int], list[Pattern]], step: int,
+         sequence: int = SEQUENCE) -> DataFrame:
+    """The pieces with their ``sequence_id`` and ``offset``, as ``plan`` shares lengths out.
+
+    ``plan`` gets the number of pieces of each length, in units of ``step`` tokens, and
+    the length of a sequence.
+    """
     checkpoint_root(spark)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cut = (pieces(docs, tokenizer, sequence=sequence)
-           .withColumn("size", F.ceil(F.col("length") / STEP))
+    cut = (cut.withColumn("size", F.ceil(F.col("length") / step))
            .withColumn("salt", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(salts)).cast("int"))
            .checkpoint())
     counts = cut.groupBy("size", "salt").agg(F.count("*").alias("n")).checkpoint()
     demand = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
-    places = _places(plan(demand, -(-sequence // STEP)), sorted(demand))
+    places = _places(plan(demand, -(-sequence // step)), sorted(demand))
 
     # A length can hold a third of all pieces, so they are ranked apart for each salt.
     before = counts.select("size", "salt", (F.sum("n").over(
         Window.partitionBy("size").orderBy("salt")) - F.col("n")).alias("before"))
     in_salt = F.row_number().over(Window.partitionBy("size", "salt").orderBy("doc_id", "start", "ids_crc32")) - 1
-    ranked = (cut.withColumn("in_salt", in_salt).join(F.broadcast(before), ["size", "salt"])  # SEQUENCE / STEP * salts rows
+    ranked = (cut.withColumn("in_salt", in_salt).join(before, ["size", "salt"])
               .select(*PIECES, "size", (F.col("before") + F.col("in_salt")).alias("rank")))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

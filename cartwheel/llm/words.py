@@ -35,6 +35,8 @@ BLANK_SEPARATED = word_table(b"\x00 \t\n\v\f\r", lower=False)
 LETTERS_AND_DIGITS = word_table(
     bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 
+LETTERS = word_table(bytes(b for b in range(128) if not chr(b).isalpha()), lower=True)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (in place)."""
@@ -97,6 +99,17 @@ def hash_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """A hash for each word of all texts, and the offsets of each text's words."""
     data, offsets = text_bytes(texts)
     starts, ends = word_spans(data, offsets, table)
+    return _hash_spans(data, starts, ends, table), np.searchsorted(starts, offsets)
+
+
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A hash for each whole text."""
+    data, offsets = text_bytes(texts)
+    return _hash_spans(data, offsets[:-1], offsets[1:], np.arange(256, dtype=np.uint8))
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """A hash for each stretch of the data; stretches stand in order and don't overlap."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):  # blocks of words keep the 8-byte sums short for one long text
@@ -110,7 +123,7 @@ def hash_words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
         a, b = starts[i:j] - base, ends[i:j] - base
         hashes[i:j] = (sums[b] - sums[a]) * down[a]
         i = j
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
