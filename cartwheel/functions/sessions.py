@@ -11,41 +11,65 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HISTORY_ENTRY = "struct<product_code:string,quantity:string,in_shopping_cart:boolean>"
-SESSION_SCHEMA = (f"struct<session_id:string,customer_number:bigint,city:string,country:string,"
-                  f"credit_limit:decimal(10,2),browse_history:array<{HISTORY_ENTRY}>>")
 REQUIRED_KEYS = ("session_id", "country", "browse_history")
 # An integer quantity: optional blanks, optional sign, ASCII digits, optional blanks.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 COUNT_FIELDS = ("overall_product_quantity", "overall_in_shopping_cart", "total_different_products")
 
 
-def json_text(data: Column) -> Column:
-    """The JSON object text of a record: ``data`` itself when it is a JSON object,
-    else its base64 decoding when that is UTF-8 text of a JSON object, else null."""
+def json_object(data: Column) -> Column:
+    """The JSON object of a record as a variant: ``data`` itself when it is a JSON object,
+    else its base64 decoding when that is UTF-8 text of one, else null.  An object
+    that repeats a name isn't one."""
     unwrapped = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
-    return F.when(_is_object(data), data).when(_is_object(unwrapped), unwrapped)
+    return F.coalesce(_whole_object(data), _whole_object(unwrapped))
 
 
-def _is_object(text: Column) -> Column:
-    """Whether the whole text is one JSON object; text after the object makes it invalid."""
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
+def _whole_object(text: Column) -> Column:
+    """The parsed text if all of it is one object, else null.
 
+    The parser ignores what follows a finished value.  So the text is parsed as the
+    first of two list elements: the second, a hash of the text, is only found there if
+    nothing in the text ends the list early."""
+    mark = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def whole(v: Column) -> Column:
+        first = F.try_variant_get(v, "$[0]", "variant")
+        return F.when((F.try_variant_get(v, "$[1]", "bigint") == mark) & F.startswith(_kind(first), F.lit("OBJECT")), first)
+    return F.get(F.transform(F.array(parsed), whole), 0)  # parsed once
+
+
+def _kind(value: Column) -> Column:
+    return F.schema_of_variant(value)
 
-def parse_session(text: Column) -> Column:
-    """Typed session struct; missing or mistyped fields are null, unknown ones dropped.
-    A non-string quantity keeps its JSON text (3 becomes '3')."""
-    parsed, raw = F.from_json(text, SESSION_SCHEMA), F.try_parse_json(text)
-    kind = lambda name: F.schema_of_variant(F.try_variant_get(raw, f"$.{name}", "variant"))
-    for name in ("session_id", "city", "country"):
-        parsed = parsed.withField(name, F.when(kind(name) == "STRING", parsed[name]))
-    return F.when(text.isNotNull(), parsed.withField("credit_limit", F.when(kind("credit_limit") != "STRING", parsed["credit_limit"])))
 
+def _field(value: Column, name: str, kinds: str, as_type: str) -> Column:
+    """A field of a JSON object as ``as_type``, null when it is missing or of another kind."""
+    field = F.try_variant_get(value, f"$.{name}", "variant")
+    return F.when(_kind(field).rlike(f"^({kinds})"), F.try_variant_get(value, f"$.{name}", as_type)).alias(name)
 
-def missing_required(text: Column) -> Column:
-    keys = F.json_object_keys(text)
-    return ~F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), lambda k: F.array_contains(keys, k))
+
+_NUMBERS = "BIGINT|DECIMAL|DOUBLE"
+
+
+def parse_session(json: Column) -> Column:
+    """Typed session struct; missing or mistyped fields are null, unknown ones dropped.
+    A quantity given as a number becomes its text (3 becomes '3')."""
+    entries = F.try_variant_get(json, "$.browse_history", "array<variant>")
+    history = F.transform(entries, lambda e: F.struct(
+        _field(e, "product_code", "STRING", "string"), _field(e, "quantity", f"STRING|{_NUMBERS}", "string"),
+        _field(e, "in_shopping_cart", "BOOLEAN", "boolean")))
+    return F.when(json.isNotNull(), F.struct(
+        _field(json, "session_id", "STRING", "string"), _field(json, "customer_number", "BIGINT", "bigint"),
+        _field(json, "city", "STRING", "string"), _field(json, "country", "STRING", "string"),
+        _field(json, "credit_limit", _NUMBERS, "decimal(10,2)"), history.alias("browse_history")))
+
+
+def missing_required(json: Column) -> Column:
+    """Whether a required field is absent; one that is null is there."""
+    missing = [F.try_variant_get(json, f"$.{k}", "variant").isNull() for k in REQUIRED_KEYS]
+    return missing[0] | missing[1] | missing[2]
 
 
 def _qty(entry: Column) -> Column:

@@ -26,18 +26,18 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Adds ``text`` (the JSON object text or null), the parsed ``s`` struct and
+    """Adds ``json`` (the JSON object as a variant, or null), the typed ``s`` struct and
     ``reason`` (null for a valid session, else why it is rejected)."""
-    d = records.withColumn("text", fs.json_text(F.col("data")))
-    d = d.withColumn("s", fs.parse_session(F.col("text")))
-    reason = (F.when(F.col("text").isNull(), F.lit("undecodable"))
-              .when(fs.missing_required(F.col("text")), F.lit("missing_field"))
+    d = records.withColumn("json", fs.json_object(F.col("data")))
+    d = d.withColumn("s", fs.parse_session(F.col("json")))
+    reason = (F.when(F.col("json").isNull(), F.lit("undecodable"))
+              .when(fs.missing_required(F.col("json")), F.lit("missing_field"))
               .when(fs.bad_quantity(F.col("s.browse_history")), F.lit("bad_quantity")))
     return d.withColumn("reason", reason)
 
 
 def decoded_sessions(decoded: DataFrame) -> DataFrame:
-    return (decoded.filter(F.col("text").isNotNull())
+    return (decoded.filter(F.col("json").isNotNull())
             .select("shard_id", "sequence_number", "arrival_ts", "s.*")
             .select(*DECODED_COLUMNS))
 
@@ -47,7 +47,7 @@ def enrich(decoded: DataFrame, now=None) -> DataFrame:
     v = decoded.filter(F.col("reason").isNull())
     h = F.col("s.browse_history")
     return v.select(
-        "shard_id", "sequence_number", "arrival_ts", "data", "text", "s.*",
+        "shard_id", "sequence_number", "arrival_ts", "data", "json", "s.*",
         (now if now is not None else F.current_timestamp()).alias("processing_timestamp"),
         fs.total_quantity(h).alias("overall_product_quantity"),
         fs.cart_quantity(h).alias("overall_in_shopping_cart"),
@@ -68,7 +68,7 @@ def publish(enriched: DataFrame, home: str = "USA") -> DataFrame:
     decoded object (unknown fields included, nulls kept) plus the processing
     time as ISO-8601 text and the three counts."""
     added = ["processing_timestamp", *fs.COUNT_FIELDS]
-    original = F.map_filter(F.from_json(F.col("text"), "map<string,variant>"),
+    original = F.map_filter(F.try_variant_get(F.col("json"), "$", "map<string,variant>"),
                             lambda k, v: ~k.isin(*added))
     extra = F.create_map(
         F.lit("processing_timestamp"),

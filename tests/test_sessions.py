@@ -35,7 +35,7 @@ def _text_of(data):
 
 def _qty_text(q):
     if q is None or isinstance(q, bool):
-        return None if q is None else ("true" if q else "false")
+        return None
     return q if isinstance(q, str) else json.dumps(q)
 
 
@@ -176,15 +176,23 @@ def test_stream_job_restart_no_loss_no_duplicates(spark, sf001, tmp_path):
 
 def test_any_text_in_a_record_is_survived(spark):
     # Records made up for the test: bytes that are no UTF-8, plain text, text after an object, wrong types.
-    import base64
-    import json
-    from pyspark.sql import functions as F
-    from cartwheel.functions.sessions import json_text, parse_session
-    good = json.dumps({"session_id": "s", "city": 5, "country": "Peru", "credit_limit": "12", "browse_history": []})
-    data = [good, base64.b64encode(good.encode()).decode(), base64.b64encode(b"\xff\xfe\x00").decode(),
-            "abcd", "hello world", good + " tail", good + good, "[1]", "", None]
-    rows = (spark.createDataFrame([(i, d) for i, d in enumerate(data)], "i int, data string")
-            .select("i", json_text(F.col("data")).alias("text"), parse_session(json_text(F.col("data"))).alias("s")).orderBy("i").collect())
-    assert [r["text"] for r in rows] == [good, good] + [None] * 8
+    from cartwheel.operators.sessions import decode
+    good = json.dumps({"session_id": "s", "city": 5, "country": "Peru", "credit_limit": "12", "customer_number": 1.5,
+                       "browse_history": [{"product_code": 5, "quantity": True, "in_shopping_cart": "true"},
+                                          {"product_code": "p", "quantity": 3, "Quantity": 4}, {"quantity": " 2 "}]})
+    data = [good, base64.b64encode(good.encode()).decode(), base64.b64encode(b"\xff\xfe\x00").decode(), "abcd", "hello world",
+            good + " tail", good + "] tail", good + "," + good, good + good, "[1]", "", None, base64.b64encode(b"[1]").decode()]
+    rows = decode(spark.createDataFrame(list(enumerate(data)), "i int, data string")).orderBy("i").collect()
+    assert [r["reason"] for r in rows] == ["bad_quantity"] * 2 + ["undecodable"] * 11
     for r in rows[:2]:
-        assert (r["s"]["session_id"], r["s"]["city"], r["s"]["country"], r["s"]["credit_limit"]) == ("s", None, "Peru", None)
+        assert tuple(r["s"])[:5] == ("s", None, None, "Peru", None)
+        assert [tuple(e) for e in r["s"]["browse_history"]] == [(None, None, None), ("p", "3", None), (None, " 2 ", None)]
+
+
+def test_null_country_is_not_missing(spark):
+    # Made-up sessions without entries, with an unexpected history, and with a null or missing country.
+    from cartwheel.operators.sessions import decode
+    data = ['{"session_id":"a","country":null,"browse_history":[]}', '{"session_id":"a","browse_history":[]}',
+            '{"session_id":"a","country":"x","browse_history":null}', '{"session_id":"a","country":"x","browse_history":7}']
+    rows = decode(spark.createDataFrame(list(enumerate(data)), "i int, data string")).orderBy("i").collect()
+    assert [r["reason"] for r in rows] == [None, "missing_field", None, None]
