@@ -92,6 +92,17 @@ def cart_quantity(history: Column) -> Column:
     return total_quantity(in_cart)
 
 
+def product_entries(history: Column) -> Column:
+    """What each entry that names a product adds to its demand: product_code, sessions (1 for
+    the session's first entry of that product, else 0), quantity and cart_quantity."""
+    codes = F.transform(history, lambda x: x["product_code"])
+    entries = F.transform(history, lambda x, i: F.struct(
+        x["product_code"].alias("product_code"),
+        F.when(F.array_position(codes, x["product_code"]) == i + 1, 1).otherwise(0).alias("sessions"),
+        _qty(x).alias("quantity"), F.when(x["in_shopping_cart"], _qty(x)).otherwise(0).alias("cart_quantity")))
+    return F.filter(entries, lambda x: x["product_code"].isNotNull())
+
+
 def product_count(history: Column) -> Column:
     """Number of history entries, repeats counted; 0 for an empty or null history."""
     return F.coalesce(F.size(history), F.lit(0)).cast("int")

@@ -396,6 +396,23 @@ def settle_calls(spark, calls_in: DataFrame, base: DataFrame | None, checkpoint)
         status = new
 
 
+def open_call(calls_in: DataFrame) -> DataFrame:
+    """The requests of the call at the very end of the log, which later requests may
+    continue; nothing when the last request has no token."""
+    last = calls_in.agg(F.max_by("call", "seq").alias("call"))
+    return calls_in.join(last, "call", "left_semi")
+
+
+def items_before(folded: DataFrame, call: DataFrame) -> DataFrame:
+    """The items that a last call touches, as they stood before it; ``item`` is null for
+    those that didn't exist."""
+    touched = call.select("target", "item_key").distinct()
+    earlier = (folded.filter(F.col("kind") == "request").join(call.select("seq"), "seq", "left_anti")
+               .join(touched, ["target", "item_key"], "left_semi").groupBy("target", "item_key")
+               .agg(F.max_by(F.struct("item"), "seq").alias("_s")))
+    return touched.join(earlier, ["target", "item_key"], "left").select("target", "item_key", "_s.item")
+
+
 # --- positions in a global order ------------------------------------------------------
 
 

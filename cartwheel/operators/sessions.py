@@ -94,6 +94,17 @@ def pick_history_item(enriched: DataFrame, seed: int = 42) -> DataFrame:
                            picked_product_code(seed).alias("product_code"))
 
 
+DEMAND = ["sessions", "quantity", "cart_quantity"]
+
+
+def product_demand(enriched: DataFrame) -> DataFrame:
+    """Per arrival hour (UTC) and browsed product: sessions that name it, and the
+    quantities browsed and put in the cart."""
+    return (enriched.select(F.date_trunc("hour", "arrival_ts").alias("hour"),
+                            F.explode(fs.product_entries(F.col("browse_history"))).alias("e"))
+            .select("hour", "e.*").groupBy("hour", "product_code").agg(*[F.sum(c).alias(c) for c in DEMAND]))
+
+
 def hourly_delivery(decoded: DataFrame, home: str = "USA") -> DataFrame:
     """Delivered records per destination and arrival hour (UTC); rejects count
     under 'errors'."""

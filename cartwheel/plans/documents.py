@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from cartwheel.functions.documents import typed_row
 from cartwheel.operators import documents as ops
 from cartwheel.session import checkpoint_root, scratch_path
-from cartwheel.sources.documents import append_documents, floats_to_decimal
+from cartwheel.sources.documents import append_documents, floats_to_decimal, typed_documents
 from cartwheel.sources.tables import read_table
 
 
+REQUEST_COLUMNS = ["seq", "token", "target", "action", "item_key", "attrs", "cond"]
+
+
 def _requests(spark: SparkSession, base: str) -> DataFrame:
     return ops.distinct_requests(read_table(spark, base, "doc_requests"))
 
@@ -74,6 +77,11 @@ def _write_items(items: DataFrame, output_dir: str) -> None:
     items.select(*ops.ITEM_COLUMNS).write.mode("overwrite").partitionBy("target").parquet(output_dir)
 
 
+def _read_items(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Items written by ``_write_items``, which may be none."""
+    return spark.read.schema("target string, item_key string, item string").parquet(output_dir).select(*ops.ITEM_COLUMNS)
+
+
 def doc_conditional_update(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
     """Compare-and-set requests in order; each applies only when every condition
     attribute holds its value at that moment.  Writes the updated item tables."""
@@ -154,38 +162,65 @@ def _latest_version(spark: SparkSession, state_dir: str) -> int:
     return best
 
 
-def doc_apply_changes(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
-    """Apply every request not applied before and commit a new state version.
+def apply_requests(spark: SparkSession, requests: DataFrame, state_dir: str) -> DataFrame:
+    """Apply every request not applied before, commit a new state version and return its items.
 
-    ``state_dir/v=N`` holds ``items`` (one folder per target), ``seqs`` (every
-    applied seq) and ``tokens`` (every token a call has used).  A run reads the
-    latest committed version, drops requests whose seq it already holds,
-    treats calls with a known token as replays, and writes version N+1; an
-    interrupted run leaves no marker and is simply repeated.
+    ``state_dir/v=N`` holds ``items`` (one folder per target), ``seqs`` (every applied
+    seq), ``open_call`` and ``before_call`` (see below) and ``tokens`` (every token a call
+    has used).  A run reads the latest committed version, drops requests whose seq it
+    already holds, treats calls with a known token as replays, and writes version N+1;
+    an interrupted run leaves no marker and is simply repeated.  Without new requests
+    nothing is written.  New requests come after the applied ones in seq order.
+
+    The last call of the log may go on in the next run.  It is applied, but its requests
+    are kept as the open call together with the items it touched as they were before.
+    The next run puts those items back and applies the call again as a whole.
     """
-    state_dir = state_dir or scratch_path(spark, "doc_state")
     ckpt = _checkpointer(spark)
     v = _latest_version(spark, state_dir)
-    reqs = _requests(spark, base)
-    prev_items = prev_seqs = prev_tokens = None
+    here, nxt = f"{state_dir}/v={v}", f"{state_dir}/v={v + 1}"
+    reqs = ops.distinct_requests(requests)
+    items = seqs = tokens = None
     if v:
-        here = f"{state_dir}/v={v}"
-        prev_items = spark.read.parquet(f"{here}/items").select(*ops.ITEM_COLUMNS)
-        prev_seqs = spark.read.parquet(f"{here}/seqs")
-        prev_tokens = spark.read.parquet(f"{here}/tokens")
-        reqs = reqs.join(prev_seqs, "seq", "left_anti")
-    calls = ckpt(ops.change_log_input(reqs, prev_tokens))
-    folded, _ = ops.settle_calls(spark, calls, prev_items, ckpt)
-    nxt = f"{state_dir}/v={v + 1}"
+        items = _read_items(spark, f"{here}/items")
+        seqs, tokens = spark.read.parquet(f"{here}/seqs"), spark.read.parquet(f"{here}/tokens")
+        reqs = ckpt(reqs.select(*REQUEST_COLUMNS).join(seqs, "seq", "left_anti"))
+        if reqs.isEmpty():
+            return items
+        reqs = reqs.unionByName(spark.read.parquet(f"{here}/open_call"))
+        before = spark.read.parquet(f"{here}/before_call")
+        items = items.join(before, ["target", "item_key"], "left_anti").unionByName(before.filter("item is not null"))
+    calls = ckpt(ops.change_log_input(reqs, tokens))
+    folded, _ = ops.settle_calls(spark, calls, items, ckpt)
+    last = ckpt(ops.open_call(calls))
+
     _write_items(ops.final_items(folded), f"{nxt}/items")
-    seqs = calls.select("seq")
-    tokens = calls.filter(F.col("token").isNotNull()).select("token")
+    all_seqs = calls.select("seq")
+    used = calls.join(last, "seq", "left_anti").filter(F.col("token").isNotNull()).select("token")
     if v:
-        seqs = seqs.unionByName(prev_seqs)
-        tokens = tokens.unionByName(prev_tokens)
-    seqs.write.mode("overwrite").parquet(f"{nxt}/seqs")
-    tokens.distinct().write.mode("overwrite").parquet(f"{nxt}/tokens")
-    return spark.read.parquet(f"{nxt}/items").select(*ops.ITEM_COLUMNS)
+        all_seqs, used = all_seqs.unionByName(seqs), used.unionByName(tokens)
+    all_seqs.distinct().write.mode("overwrite").parquet(f"{nxt}/seqs")
+    last.select(*REQUEST_COLUMNS).write.mode("overwrite").parquet(f"{nxt}/open_call")
+    ops.items_before(folded, last).write.mode("overwrite").parquet(f"{nxt}/before_call")
+    used.distinct().write.mode("overwrite").parquet(f"{nxt}/tokens")
+    return _read_items(spark, f"{nxt}/items")
+
+
+def doc_apply_changes(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """The items after the whole write log; a rerun with the same ``state_dir`` applies only new requests."""
+    return apply_requests(spark, read_table(spark, base, "doc_requests"), state_dir or scratch_path(spark, "doc_state"))
+
+
+def doc_apply_changes_incremental(spark: SparkSession, base: str, cut: int | None = None,
+                                  state_dir: str | None = None) -> DataFrame:
+    """The same items from two runs that share only the saved state: requests with seq up
+    to ``cut`` (about half of them when not given), then the later ones."""
+    state_dir = state_dir or scratch_path(spark, "doc_state")
+    log = read_table(spark, base, "doc_requests")
+    if cut is None:
+        cut = log.agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
+    apply_requests(spark, log.filter(F.col("seq") <= cut), state_dir)
+    return apply_requests(spark, log.filter(F.col("seq") > cut), state_dir)
 
 
 # --- reads over the final items ------------------------------------------------------------
@@ -357,7 +392,22 @@ def catalog_collection(spark: SparkSession, base: str) -> DataFrame:
 
 def part_exact_prices(spark: SparkSession, base: str) -> DataFrame:
     """Parts with their floating-point price as the exact decimal that its text shows."""
-    return floats_to_decimal(read_table(spark, base, "part").select("p_partkey", "p_name", "p_retailprice"))
+    exact, _ = floats_to_decimal(read_table(spark, base, "part").select("p_partkey", "p_name", "p_retailprice"))
+    return exact
+
+
+def catalog_document_load(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Two product lists with different fields as one collection of typed documents.
+
+    Written below ``output_dir``: ``documents`` (one folder per list) and ``rejected``,
+    the rows of each list that hold NaN or an infinity, which documents can't.
+    """
+    out = output_dir or scratch_path(spark, "catalog_documents")
+    for source, key in (("products", "productCode"), ("part", "p_partkey")):
+        documents, rejected = typed_documents(read_table(spark, base, source), [key])
+        documents.write.mode("overwrite").parquet(f"{out}/documents/source={source}")
+        rejected.write.mode("overwrite").parquet(f"{out}/rejected/{source}")
+    return spark.read.parquet(f"{out}/documents").select("source", "item_key", "item")
 
 
 CATALOG_COLLECTION_SQL = """

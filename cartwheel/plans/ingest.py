@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.session import scratch_path, use_utc
+from cartwheel.session import checkpoint_root, scratch_path, use_utc
 from cartwheel.sources import landing, rest
 from cartwheel.sources.tables import read_table
 
@@ -31,6 +31,7 @@ def album_tracks_snapshot(spark: SparkSession, base: str, output_dir: str | None
     crawl without albums produces no folder.  Returns the snapshot rows.
     """
     use_utc(spark)
+    checkpoint_root(spark)
     responses = read_table(spark, base, "api_responses")
     albums = rest.release_offset_scan(responses).checkpoint()
     tracks = rest.album_tracks_fanout(responses, albums)
@@ -46,6 +47,37 @@ def album_tracks_snapshot(spark: SparkSession, base: str, output_dir: str | None
     return snap
 
 
+def music_catalog_load(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Whole job: all crawls merged into one catalogue; returns its albums.
+
+    Writes the tables ``albums``, ``artists`` and ``tracks``, each id once, and the links
+    ``album_artists`` (in listed order) and ``album_tracks``.  An album is complete when
+    as many tracks were found as its latest listing promises.
+    """
+    out = output_dir or scratch_path(spark, "music_catalog")
+    checkpoint_root(spark)
+    responses = read_table(spark, base, "api_responses")
+    listings = rest.release_listings(responses).checkpoint()
+    tracks = rest.album_tracks_fanout(responses, listings).checkpoint()
+    albums = rest.merged_albums(listings).checkpoint()
+
+    links = tracks.filter("album_id is not null and track_id is not null").select("album_id", "track_id").distinct()
+    counts = links.groupBy("album_id").agg(F.count("*").alias("n"))
+    tables = {
+        "albums": albums.join(counts, "album_id", "left").select(
+            "album_id", *rest.ALBUM_COLUMNS, "artists", "runs", F.coalesce("n", F.lit(0)).alias("tracks"),
+            F.coalesce(F.col("total_tracks") == F.coalesce("n", F.lit(0)), F.lit(False)).alias("complete")),
+        "artists": rest.merged_artists(albums),
+        "tracks": rest.merged_tracks(tracks),
+        "album_artists": (albums.select("album_id", F.posexplode("artists").alias("position", "artist"))
+                          .select("album_id", "position", F.col("artist.id").alias("artist_id")).filter("artist_id is not null")),
+        "album_tracks": links,
+    }
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/albums")
+
+
 def api_mean_success_gap(spark: SparkSession, base: str) -> DataFrame:
     return rest.request_stats(read_table(spark, base, "api_responses"))
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import sessions as ops
+from cartwheel.operators.profiles import profiles
 from cartwheel.session import checkpoint_root, scratch_path, use_utc
 from cartwheel.sources.tables import read_table, table_path
+from cartwheel.streaming import demand
 from cartwheel.streaming import sessions as stream
 
 
@@ -64,6 +66,25 @@ def session_stream_job(spark: SparkSession, base: str, output_dir: str | None =
     return stream.read_delivered(spark, out)
 
 
+def session_product_demand(spark: SparkSession, base: str, output_dir: str | None = None,
+                           checkpoint_dir: str | None = None) -> DataFrame:
+    """Hourly demand for each product, from a stream over everything available.
+
+    Rerunning with the same folders adds only records that are new.
+    """
+    out = output_dir or scratch_path(spark, "product_demand")
+    ckpt = checkpoint_dir or f"{out}/_checkpoints"
+    demand.start_demand_job(spark, table_path(base, "session_records"), out, ckpt).awaitTermination()
+    return demand.read_demand(spark, out)
+
+
+def customer_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One row per customer: orders, ratings and browsing sessions."""
+    return profiles(read_table(spark, base, "shop_customers"), read_table(spark, base, "order_headers"),
+                    read_table(spark, base, "order_lines"), read_table(spark, base, "product_ratings"),
+                    ops.enrich(_decoded(spark, base)))
+
+
 def normalize_payloads(batch: pd.DataFrame) -> pd.DataFrame:
     """Example record function: unwrap base64 payloads so every record is plain
     JSON text; other records pass through unchanged."""

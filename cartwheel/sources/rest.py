@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.chains import follow_links
 
+ARTISTS = "array<struct<id:string,name:string>>"
 ALBUM_ITEM = ("struct<id:string,name:string,album_type:string,release_date:string,"
-              "total_tracks:int>")
+              f"total_tracks:int,artists:{ARTISTS}>")
+ALBUM_COLUMNS = ["album_name", "album_type", "release_date", "total_tracks"]
 RELEASES_BODY = (f"struct<albums:struct<href:string,items:array<{ALBUM_ITEM}>,limit:int,"
                  "next:string,offset:int,previous:string,total:int>>")
 TRACK_ITEM = ("struct<id:string,name:string,track_number:int,disc_number:int,"
@@ -48,17 +50,46 @@ def release_pages(responses: DataFrame) -> DataFrame:
 
 def release_offset_scan(responses: DataFrame) -> DataFrame:
     """Album list of each crawl from offset-paged responses (latest per offset)."""
+    return release_listings(responses).select("run_id", "position", "album_id", *ALBUM_COLUMNS)
+
+
+def release_listings(responses: DataFrame) -> DataFrame:
+    """The album lists with each album's artists and the response that it was listed in."""
     pages = release_pages(responses).withColumn("offset", F.col("albums.offset"))
-    latest = _latest(pages.filter(F.col("offset").isNotNull()), ["run_id", "offset"], ["albums"])
-    items = latest.select("run_id", "offset", F.col("albums.total").alias("total"),
+    latest = _latest(pages.filter(F.col("offset").isNotNull()), ["run_id", "offset"],
+                     ["albums", "requested_at", "response_id"])
+    items = latest.select("run_id", "offset", "requested_at", "response_id", F.col("albums.total").alias("total"),
                           F.posexplode("albums.items").alias("i", "item"))
     return (items.withColumn("position", (F.col("offset") + F.col("i")).cast("int"))
             .filter(F.col("position") < F.col("total"))
             .select("run_id", "position", F.col("item.id").alias("album_id"),
                     F.col("item.name").alias("album_name"), F.col("item.album_type").alias("album_type"),
                     F.col("item.release_date").alias("release_date"),
-                    F.col("item.total_tracks").alias("total_tracks")))
+                    F.col("item.total_tracks").alias("total_tracks"),
+                    F.coalesce("item.artists", F.array().cast(ARTISTS)).alias("artists"), "requested_at", "response_id"))
+
+
+def merged_albums(listings: DataFrame) -> DataFrame:
+    """One row per album over all crawls, as its latest listing describes it, with the
+    number of crawls that list it and the place of that listing (``listed``)."""
+    place = F.struct("requested_at", "response_id", "position")
+    latest = F.max_by(F.struct(*ALBUM_COLUMNS, "artists", place.alias("listed")), place)
+    return (listings.filter(F.col("album_id").isNotNull()).groupBy("album_id", "run_id").agg(latest.alias("a"))
+            .groupBy("album_id").agg(F.max_by("a", "a.listed").alias("a"), F.count("*").alias("runs"))
+            .select("album_id", "a.*", "runs"))
+
+
+def merged_artists(albums: DataFrame) -> DataFrame:
+    """The artists of the albums, each once, named as in the latest listing."""
+    return (albums.select("listed", F.inline("artists")).filter(F.col("id").isNotNull())
+            .groupBy("id").agg(F.max_by("name", "listed").alias("name")))
+
 
+def merged_tracks(tracks: DataFrame) -> DataFrame:
+    """The tracks of all crawls, each once, as the crawl with the highest run_id gives them."""
+    fields = ["track_name", "track_number", "disc_number", "duration_ms", "explicit"]
+    return (tracks.filter(F.col("track_id").isNotNull()).groupBy("track_id")
+            .agg(F.max_by(F.struct(*fields), F.struct("run_id", "album_id", "position")).alias("t")).select("track_id", "t.*"))
 
 def release_cursor_scan(responses: DataFrame) -> DataFrame:
     """Album list of each crawl reached by following ``albums.next`` from offset 0."""

@@ -354,8 +354,8 @@ def _typed_json(d):
     return None if d is None else json.dumps({k: tag(v) for k, v in d.items()})
 
 
-def test_calls_across_items_settle(spark, tmp_path):
-    # Made-up request log: outcomes of multi-item token calls depend on each other.
+def _write_calls(spark, base):
+    """A made-up request log: outcomes of multi-item token calls depend on each other."""
     fa, tt, tu = {"Name": "A"}, {"ForumName": "A", "Subject": "T"}, {"ForumName": "A", "Subject": "U"}
     log = [
         (1, None, "forum", "put", fa, {"Name": "A", "Messages": 0}, None),
@@ -375,10 +375,14 @@ def test_calls_across_items_settle(spark, tmp_path):
     ]
     rows = [(s, None, tok, tgt, act, _typed_json(k), _typed_json(a), _typed_json(c))
             for s, tok, tgt, act, k, a, c in log]
-    base = tmp_path / "data"
     spark.createDataFrame(rows, "seq bigint, batch_id bigint, token string, target string, action string, "
                                 "item_key string, attrs string, cond string").write.parquet(
-        str(base / "doc_requests.parquet"))
+        f"{base}/doc_requests.parquet")
+
+
+def test_calls_across_items_settle(spark, tmp_path):
+    base = tmp_path / "data"
+    _write_calls(spark, base)
     want_items, want_calls = replay_all(load(str(base)))
     assert [c[4] for c in want_calls] == ["applied", "failed", "failed", "applied", "replayed", "applied"]
     same_items(got_items(plan.doc_apply_changes(spark, str(base), str(tmp_path / "state"))), want_items)
@@ -386,6 +390,44 @@ def test_calls_across_items_settle(spark, tmp_path):
     assert got == sorted(want_calls)
 
 
+@pytest.mark.parametrize("cut", [0, 3, 7, 10, 12])
+def test_log_in_two_runs(spark, tmp_path, cut):
+    """The cuts lie before the log, inside calls that apply, fail or end it, and between calls."""
+    base, state = str(tmp_path / "data"), str(tmp_path / "state")
+    _write_calls(spark, base)
+    want, _ = replay_all(load(base))
+    same_items(got_items(plan.doc_apply_changes_incremental(spark, base, cut, state)), want)
+    same_items(got_items(plan.doc_apply_changes_incremental(spark, base, cut, state)), want)  # repeated: nothing changes
+
+
+def test_log_in_one_run_per_request(spark, tmp_path):
+    base, state = str(tmp_path / "data"), str(tmp_path / "state")
+    _write_calls(spark, base)
+    log = spark.read.parquet(f"{base}/doc_requests.parquet").filter("seq <= 8")
+    for seq in range(1, 9):
+        items = plan.apply_requests(spark, log.filter(f"seq <= {seq}"), state)
+    same_items(got_items(items), replay_all([r for r in load(base) if r["seq"] <= 8])[0])
+
+
+def test_log_in_halves(spark, case, tmp_path):
+    base, reqs = case
+    same_items(got_items(plan.doc_apply_changes_incremental(spark, base, None, str(tmp_path / "state"))), replay_all(reqs)[0])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_catalog_documents(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {}
+    for r in plan.catalog_document_load(spark, base).collect():
+        got.setdefault(r["source"], []).append((_obj(r["item_key"]), _obj(r["item"])))
+    for source, key in (("products", "productCode"), ("part", "p_partkey")):
+        rows = [r.asDict() for r in spark.read.parquet(os.path.join(base, f"{source}.parquet")).collect()]
+        plain = lambda v: Decimal(repr(v)) if isinstance(v, float) else Decimal(v) if isinstance(v, int) else v
+        text = lambda d: sorted((k, _hashable(v)) for k, v in d.items())
+        assert sorted(text(item) for _, item in got[source]) == sorted(text({k: plain(v) for k, v in r.items()}) for r in rows)
+        assert all(k == {key: item[key]} for k, item in got[source])
+
+
 @pytest.mark.parametrize("block", [1, 3, 64])
 def test_previous_request_across_seq_ranges(spark, sf001, block):
     from cartwheel.operators import documents as ops

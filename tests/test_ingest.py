@@ -136,3 +136,48 @@ def test_partitions(spark, sf001):
     total = sum(r["objects"] for r in rows)
     live = ingest.landing_prefix_inventory(spark, sf001, "landing/sessions/")
     assert total <= live.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_music_catalog(spark, request, which, tmp_path):
+    base, out = request.getfixturevalue(which), tmp_path / "catalog"
+    albums = {r["album_id"]: r for r in ingest.music_catalog_load(spark, base, str(out)).collect()}
+    listed = ingest.release_offset_scan(spark, base).filter("album_id is not null").toPandas()
+    assert set(albums) == set(listed.album_id)
+    tracks = {}
+    for _, album, _, track, _ in brute_tracks(spark, base):
+        tracks.setdefault(album, set()).add(track)
+    responses = pd.read_parquet(f"{base}/api_responses.parquet")
+    latest = {}
+    for r in responses[(responses.endpoint == "new_releases") & (responses.status == 200)].itertuples():
+        page = (json.loads(r.body) or {}).get("albums") if r.body else None
+        for i, item in enumerate((page or {}).get("items") or []):
+            if page["offset"] + i < page["total"]:
+                latest[item["id"]] = max(latest.get(item["id"], ()), (r.requested_at, r.response_id, page["offset"] + i, json.dumps(item)))
+    for album, r in albums.items():
+        item = json.loads(latest[album][3])
+        assert [r[c] for c in ("album_name", "album_type", "release_date", "total_tracks")] == [
+            item.get(k) for k in ("name", "album_type", "release_date", "total_tracks")]
+        assert [a.asDict() for a in r["artists"]] == (item.get("artists") or [])
+        assert r["runs"] == listed[listed.album_id == album].run_id.nunique()
+        assert r["tracks"] == len(tracks.get(album, set()) - {None})
+        assert r["complete"] == (r["tracks"] == r["total_tracks"])
+    read = lambda name: spark.read.parquet(str(out / name)).toPandas()
+    assert read("artists").id.is_unique and read("tracks").track_id.is_unique
+    assert set(read("album_tracks").track_id) == set(read("tracks").track_id)
+    assert set(read("album_artists").artist_id) == set(read("artists").id)
+
+
+def test_latest_listing_of_an_album_counts(spark):
+    # Two made-up crawls list one album; the later one renames it and gives no artists.
+    from cartwheel.sources.rest import merged_albums, merged_artists, release_listings
+    def page(run, response, name, artists):
+        item = {"id": "a", "name": name, "total_tracks": 1, "artists": artists}
+        return (response, run, f"2025-01-0{run} 00:00:00", "new_releases", "u", None, 200,
+                json.dumps({"albums": {"items": [item, {"id": None}], "offset": 0, "total": 2}}))
+    rows = [page(2, 1, "new", None), page(1, 2, "old", [{"id": "x", "name": "X"}]), page(1, 3, "older", None)]
+    responses = spark.createDataFrame(rows, "response_id long, run_id long, requested_at string, endpoint string, "
+                                            "url string, parent_id string, status int, body string")
+    albums = merged_albums(release_listings(responses))
+    assert [(r["album_id"], r["album_name"], r["artists"], r["runs"]) for r in albums.collect()] == [("a", "new", [], 2)]
+    assert merged_artists(albums).count() == 0

@@ -166,7 +166,8 @@ def _model_by_hand(base):
     """The user model computed with pandas: city mean, else country mean, else the
     global mean, plus a least-squares credit slope on the residuals."""
     cust = pd.read_parquet(os.path.join(base, "shop_customers.parquet"))
-    users, _ = brute_vectors(base, "user_vectors")
+    cust["country"] = cust["country"].str.strip(" ").str.lower()
+    users, _ = brute_vectors(base, "user_model_vectors")
     users = {k: v.astype(np.float64) for k, v in users.items() if np.any(v != 0)}
     credit = cust.creditLimit.dropna().astype(float)
     m, s = credit.mean(), credit.std(ddof=1)
@@ -228,3 +229,48 @@ def test_session_recommendations_stream(spark, sf001, tmp_path):
         assert scores == sorted(scores, reverse=True)
     again = plan.session_recommendations(spark, sf001, out).count()
     assert again == len(rows)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_products_bought_together(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same_rows(plan.products_bought_together(spark, base), base, plan.PRODUCTS_BOUGHT_TOGETHER_SQL)
+
+
+def test_hit_rate(spark, sf001):
+    ratings = pd.read_parquet(os.path.join(sf001, "product_ratings.parquet"))
+    good = ratings[ratings["productRating"] >= 4]
+    liked = good.groupby("customerNumber")["productCode"].agg(set).to_dict()
+    recommended = {}
+    for r in plan.items_for_user(spark, sf001).collect():
+        recommended.setdefault(r["user_id"], []).append((r["rank"], r["item_id"]))
+    judged = [u for u in recommended if u in liked]
+    got = [tuple(r) for r in plan.recommendation_hit_rate(spark, sf001).orderBy("cutoff").collect()]
+    hits = [sum(any(i in liked[u] for rank, i in recommended[u] if rank <= c) for u in judged) for c in range(1, 6)]
+    assert hits[-1] > 0
+    assert got == [(c, len(judged), h, pytest.approx(h / len(judged))) for c, h in enumerate(hits, 1)]
+
+
+def test_hit_rate_without_users(spark):
+    from cartwheel.operators.recommend import hit_rate
+    empty = hit_rate(spark.createDataFrame([], "user_id bigint, rank int, item_id string"),
+                     spark.createDataFrame([(1, "p", 5)], "customerNumber bigint, productCode string, productRating int"))
+    assert [tuple(r) for r in empty.orderBy("cutoff").collect()] == [(c, 0, 0, None) for c in range(1, 6)]
+
+
+def test_user_model_predicts_unseen_customers(spark, sf001, tmp_path):
+    row = plan.embed_users_fit(spark, sf001, str(tmp_path / "held_out")).first()
+    known, _ = brute_vectors(sf001, "user_model_vectors")
+    customers = pd.read_parquet(os.path.join(sf001, "shop_customers.parquet"))["customerNumber"]
+    judged = {c: known[c].astype(float) for c in customers if c in known and known[c].any()}
+    predicted = {r["customerNumber"]: np.array(r["embedding"], dtype=float)
+                 for r in spark.read.parquet(str(tmp_path / "held_out")).collect()}
+    assert set(predicted) == {c for c in customers if c % 5 == 0}
+    cos = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+    fitted = [c for c in judged if c % 5]
+    left_out = [c for c in judged if c % 5 == 0]
+    mean = np.mean([judged[c] for c in fitted], axis=0)
+    assert row["fitted_users"] == len(fitted) and row["held_out_users"] == len(left_out)
+    assert row["mean_cosine"] == pytest.approx(np.mean([cos(judged[c], predicted[c]) for c in left_out]))
+    assert row["baseline_cosine"] == pytest.approx(np.mean([cos(judged[c], mean) for c in left_out]))
+    assert row["mean_cosine"] > max(0.8, row["baseline_cosine"])

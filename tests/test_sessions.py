@@ -196,3 +196,75 @@ def test_null_country_is_not_missing(spark):
             '{"session_id":"a","country":"x","browse_history":null}', '{"session_id":"a","country":"x","browse_history":7}']
     rows = decode(spark.createDataFrame(list(enumerate(data)), "i int, data string")).orderBy("i").collect()
     assert [r["reason"] for r in rows] == [None, "missing_field", None, None]
+
+
+def brute_demand(base):
+    arrival = pd.read_parquet(os.path.join(base, "session_records.parquet")).drop_duplicates(
+        ["shard_id", "sequence_number"]).set_index(["shard_id", "sequence_number"])["arrival_ts"]
+    want = {}
+    for key, (_, hist) in brute_histories(base).items():
+        hour = arrival[key].floor("h").tz_localize(None)
+        for code in {e.get("product_code") for e in hist} - {None}:
+            entries = [e for e in hist if e.get("product_code") == code]
+            row = want.setdefault((hour.to_pydatetime(), code), [0, 0, 0])
+            row[0] += 1
+            row[1] += sum(int(_qty_text(e["quantity"])) for e in entries)
+            row[2] += sum(int(_qty_text(e["quantity"])) for e in entries if e.get("in_shopping_cart"))
+    return want
+
+
+def brute_histories(base):
+    """Customer and history of every valid record."""
+    good, _ = brute(base)
+    df = pd.read_parquet(os.path.join(base, "session_records.parquet")).drop_duplicates(["shard_id", "sequence_number"])
+    out = {}
+    for r in df.itertuples():
+        if (r.shard_id, r.sequence_number) in good:
+            o = _obj(_text_of(r.data))
+            hist = o["browse_history"] if isinstance(o["browse_history"], list) else []
+            out[r.shard_id, r.sequence_number] = o.get("customer_number"), hist
+    return out
+
+
+def test_product_demand_after_a_stop_and_replays(spark, sf001, tmp_path):
+    """Half of the records, then the rest with some of the first half again."""
+    from cartwheel.streaming import demand
+    source, out, ckpt = (str(tmp_path / d) for d in ("in", "out", "ckpt"))
+    records = spark.read.parquet(os.path.join(sf001, "session_records.parquet"))
+    middle = records.selectExpr("percentile_approx(arrival_ts, 0.5)").first()[0]
+    late = (records.arrival_ts < middle) & records.sequence_number.endswith("7")
+    for part in (records.filter((records.arrival_ts < middle) & ~late), records.filter((records.arrival_ts >= middle) | late),
+                 records.filter(late)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        demand.start_demand_job(spark, source, out, ckpt).awaitTermination()
+    got = {(r["hour"].replace(tzinfo=None), r["product_code"]): list(r)[2:] for r in demand.read_demand(spark, out).collect()}
+    assert got == brute_demand(sf001)
+
+
+def test_product_demand_query(spark, odd):
+    got = {(r["hour"].replace(tzinfo=None), r["product_code"]): list(r)[2:] for r in plan.session_product_demand(spark, odd).collect()}
+    assert got == brute_demand(odd)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_customer_profiles(spark, request, which):
+    base = request.getfixturevalue(which)
+    table = lambda name: pd.read_parquet(os.path.join(base, f"{name}.parquet"))
+    orders, lines, ratings = table("order_headers"), table("order_lines"), table("product_ratings").dropna(subset="productRating")
+    amounts, owner = {}, dict(zip(orders.orderNumber, orders.customerNumber))
+    for r in lines.itertuples():
+        c = owner.get(r.orderNumber)
+        amounts[c] = amounts.get(c, 0) + r.quantityOrdered * r.priceEach
+    counts, last = orders.groupby("customerNumber").size(), orders.groupby("customerNumber")["orderDate"].max()
+    rated = ratings.groupby("customerNumber")["productRating"].agg(["size", "mean"])
+    browsed = {}
+    for customer, hist in brute_histories(base).values():
+        n, q = browsed.get(customer, (0, 0))
+        browsed[customer] = n + 1, q + sum(int(_qty_text(e["quantity"])) for e in hist if e.get("in_shopping_cart"))
+    rows = plan.customer_profiles(spark, base).collect()
+    assert sorted(r[0] for r in rows) == sorted(table("shop_customers").customerNumber)
+    for r in rows:
+        c = r["customerNumber"]
+        mean = float(rated["mean"][c]) if c in rated.index else None
+        assert tuple(r)[1:] == (counts.get(c, 0), amounts.get(c, 0), last.get(c), rated["size"].get(c, 0),
+                                None if mean is None else pytest.approx(mean), *browsed.get(c, (0, 0)))

@@ -3,6 +3,7 @@ decimals from floats, partition discovery."""
 
 import decimal
 
+from cartwheel.functions.documents import untag_object
 from cartwheel.sources import documents as docs
 from cartwheel.sources.tables import discover_partitions
 
@@ -34,11 +35,32 @@ def test_append_documents_keeps_duplicates(spark):
 
 def test_floats_to_decimal_by_text(spark):
     df = spark.createDataFrame([(0.1, 1.5, "s"), (None, -2.25, "t")], "x double, y float, z string")
-    out = docs.floats_to_decimal(df, 20, 10)
+    out, rejected = docs.floats_to_decimal(df, 20, 10)
+    assert rejected.count() == 0
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["decimal(20,10)", "decimal(20,10)", "string"]
     assert out.first()["x"] == decimal.Decimal("0.1")
 
 
+def test_numbers_that_fit_no_decimal_are_kept_apart(spark):
+    numbers = [0.25, 1.5e-12, 1.23e29, float("nan"), float("-inf"), None]
+    exact, rejected = docs.floats_to_decimal(spark.createDataFrame([(x,) for x in numbers], "x double"))
+    assert [r["x"] for r in exact.collect()] == [decimal.Decimal("0.25"), None]
+    assert [repr(r["x"]) for r in rejected.collect()] == ["1.5e-12", "1.23e+29", "nan", "-inf"]
+
+
+def test_typed_documents_hold_every_value(spark):
+    rows = [(1, 56.38, 0.1, " a\n"), (2, 2e-3, None, None), (3, 1.23e29, -0.5, ""), (4, 5e-324, 16777216.0, '"'),
+            (5, float("nan"), 1.0, "x"), (6, 1.0, float("inf"), "x")]
+    documents, rejected = docs.typed_documents(spark.createDataFrame(rows, "id long, x double, y float, z string"), ["id"])
+    got = {untag_object(r["item_key"])["id"]: untag_object(r["item"]) for r in documents.collect()}
+    assert sorted(r["id"] for r in rejected.collect()) == [5, 6]
+    for i, x, y, z in rows[:4]:
+        item = got[i]
+        assert (item["id"], float(item["x"]), item["z"]) == (i, x, z)
+        assert (item["y"] is None) if y is None else (float(item["y"]) == y)
+    assert got[1]["x"] == decimal.Decimal("56.38") and got[1]["y"] == decimal.Decimal("0.1")
+
+
 def test_discover_partitions(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
