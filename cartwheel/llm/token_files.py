@@ -44,8 +44,6 @@ def write(docs: DataFrame, path: str, tokenizer: str, end: int = END) -> None:
         for batch in batches:
             for piece in slices(batch, "text", SEGMENT_BYTES):
                 ids, offsets = with_end(*tokens.encode(piece.column("text")), end)
-                if int(ids.max()) >= 1 << 16:
-                    raise ValueError("token ids must be below 65,536")
                 sizes, crcs, data = zip(*range_coder.encode(ids))
                 yield pa.RecordBatch.from_pylist([{
                     "part": part, "segment": n, "doc_ids": piece.column("doc_id").to_pylist(),
