@@ -29,23 +29,45 @@ SALTS = 32  # tasks that share the occurrences of one very common line
 FILTER_WORDS = 1 << 20  # of 64 bits; bounds the broadcast of a document or line filter
 
 
+def _line_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``LINE_WORDS`` words, put together from hashes of 1, 2, 4 ... words."""
+    base = 0x9E3779B97F4A7C15
+    power = lambda n: np.uint64(pow(base, n, 1 << 64))
+    n_lines, part, size = len(words) - LINE_WORDS + 1, words, 1
+    lines, done = np.zeros(n_lines, np.uint64), 0
+    while size <= LINE_WORDS:
+        if LINE_WORDS & size:
+            lines = lines * power(size) + part[done:done + n_lines]
+            done += size
+        part = part[:-size] * power(size) + part[size:]
+        size *= 2
+    return mix(lines)
+
+
+def _least_of_windows(lines: np.ndarray) -> np.ndarray:
+    """The place of the least line of each ``WINDOW`` lines, the first one among equals."""
+    least, at, size = lines, np.arange(len(lines)), 1
+    while size < WINDOW:
+        step = min(size, WINDOW - size)
+        right = least[step:] < least[:-step]
+        least, at = np.minimum(least[step:], least[:-step]), np.where(right, at[step:], at[:-step])
+        size += step
+    return at
+
+
+def _tags(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """24 bits of a hash of each text, which tell rows with the same id apart."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words, dtype=np.uint64)])[bounds]
+    return (mix(np.diff(sums)) >> np.uint64(40)).astype(np.int64)
+
+
 def fingerprints(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of each line, each window within one text, and the place of its least line."""
     if len(words) < MIN_WORDS:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    base = np.uint64(0x9E3779B97F4A7C15)
-    lines = np.zeros(len(words) - LINE_WORDS + 1, np.uint64)
-    for k in range(LINE_WORDS):
-        lines *= base
-        lines += words[k:k + len(lines)]
-    lines = mix(lines)
-    windows = len(lines) - WINDOW + 1
-    least, at = lines[:windows].copy(), np.arange(windows)
-    for k in range(1, WINDOW):
-        other = lines[k:k + windows]
-        smaller = other < least
-        least[smaller] = other[smaller]
-        at[smaller] = np.flatnonzero(smaller) + k
+    lines = _line_hashes(words)
+    at = _least_of_windows(lines)
+    windows = len(at)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     inside = np.flatnonzero(text[:windows] == text[LINE_WORDS + WINDOW - 2:])
     return lines, inside, at[inside]
@@ -72,16 +94,16 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(runs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``length`` of all places of each run but the first."""
+    """``doc_id`` and ``place`` of each run wherever it stands but for the first time."""
     # Dealt once, for the search of first places and for the join with them.
     runs = runs.repartition("run", "salt")
     # A first place goes to each salt that its run has, and to no other.
-    first = (runs.groupBy("run", "salt").agg(F.min(F.struct("doc_id", "start", "length")).alias("first"), F.count("*").alias("n"))
+    first = (runs.groupBy("run", "salt").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
              .groupBy("run").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.expr("bit_or(shiftleft(1L, salt))").alias("salts"))
-             .where("n > 1").select("run", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"),
+             .where("n > 1").select("run", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"),
                                     F.explode(F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)),
                                                        lambda s: F.getbit("salts", s) == 1)).alias("salt")))
-    return runs.join(first, ["run", "salt"]).where("doc_id != first_doc or start != first_start").select("doc_id", "start", "length")
+    return runs.join(first, ["run", "salt"]).where("doc_id != first_doc or place != first_place").select("doc_id", "place")
 
 
 def _bitmap(lines: DataFrame) -> np.ndarray:
@@ -98,11 +120,13 @@ def _has(bits: np.ndarray, lines: np.ndarray) -> np.ndarray:
     return (bits[word] >> (lines & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _cut(text: str, n_words: int, runs: list[int]) -> tuple[str, int]:
+def _cut(text: str, tag: int, n_words: int, places: list[int]) -> tuple[str, int]:
     """The text without its repeated runs, and how many words went.
 
-    A run is one number, 128 times its start plus its length, which is at most 74.
+    A place is one number: the tag of the text (24 bits), the run's first word (31 bits)
+    and its length, which is at most 74 (7 bits).
     """
+    runs = [place & (1 << 38) - 1 for place in places if place >> 38 == tag]
     spans: list[list[int]] = []
     for run in sorted(runs):
         start, stop = run >> 7, (run >> 7) + (run & 127)
@@ -143,8 +167,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     The document with the smallest id keeps a passage; a passage that repeats within
     one document stays once.  A copy of an earlier document loses all its words.  Null
-    and short texts and rows without an id stay as they are.  Rows that share an id
-    count as one document for where a passage stood first.  Columns of ``docs`` named
+    and short texts and rows without an id stay as they are.  Of rows
+    that share an id each loses what it repeats; equal ones keep a first passage alike.  Columns of ``docs`` named
     ``removed_words``, ``_runs``, ``_word`` or ``_bits`` are left out.
     """
     checkpoint_root(spark)
@@ -171,15 +195,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 start = np.concatenate([start, single])
                 doc = np.searchsorted(bounds, start, side="right") - 1
                 start, ids = start - bounds[doc], part.column("doc_id").cast(pa.int64()).to_numpy()[doc]
+                place = _tags(words, bounds)[doc] << 38 | start << 7 | length
                 salt = mix(ids.view(np.uint64) + start.astype(np.uint64)) % np.uint64(SALTS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(start, pa.int32()), pa.array(length, pa.int32()),
-                     pa.array(run.view(np.int64)), pa.array(salt.astype(np.int32))],
-                    ["doc_id", "start", "length", "run", "salt"])
+                    [pa.array(ids), pa.array(place), pa.array(run.view(np.int64)), pa.array(salt.astype(np.int32))],
+                    ["doc_id", "place", "run", "salt"])
 
-    known = (_repeated(texts.mapInArrow(runs, "doc_id long not null, start int not null, length int not null, "
-                                              "run long not null, salt int not null"))
-             .groupBy("doc_id").agg(F.collect_list(F.expr("start * 128L + length")).alias("_runs")).checkpoint())
+    known = (_repeated(texts.mapInArrow(runs, "doc_id long not null, place long not null, run long not null, salt int not null"))
+             .groupBy("doc_id").agg(F.collect_list("place").alias("_runs")).checkpoint())
 
     names = [c for c in docs.columns if c not in ("removed_words", "_runs", "_word", "_bits")]
     schema = docs.select(*names, F.lit(0).cast("long").alias("removed_words")).schema
@@ -190,11 +213,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 texts, removed = part.column("text"), np.zeros(part.num_rows, np.int64)
                 hit = np.flatnonzero(part.column("_runs").is_valid().to_numpy(zero_copy_only=False))
                 if len(hit):
-                    _, bounds = hash_words(texts, BLANK_SEPARATED)
-                    new = texts.to_pylist()
+                    words, bounds = hash_words(texts, BLANK_SEPARATED)
+                    tags, new = _tags(words, bounds).tolist(), texts.to_pylist()
                     for i in hit:
                         if new[i]:
-                            new[i], removed[i] = _cut(new[i], int(bounds[i + 1] - bounds[i]), part.column("_runs")[int(i)].as_py())
+                            new[i], removed[i] = _cut(new[i], tags[i], int(bounds[i + 1] - bounds[i]), part.column("_runs")[int(i)].as_py())
                     texts = pa.array(new, texts.type)
                 yield pa.RecordBatch.from_arrays(
                     [*(texts if c == "text" else part.column(c) for c in names), pa.array(removed)], [*names, "removed_words"])
