@@ -26,6 +26,7 @@ from cartwheel.sources.tables import read_table
 
 SEQUENCE = 2048
 STEP = 16
+SHORT = 128  # shorter pieces are bundled by length, up to twice as many tokens
 END = 1
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
@@ -71,23 +72,37 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, sequence: int = S
     A null or empty text is one piece of the end id alone.  Rows are packed one by
     one, also where they repeat an id; null ids stay null.
     """
-    return fill(spark, pieces(docs, tokenizer, sequence=sequence), plan, STEP, sequence)
+    return fill(spark, pieces(docs, tokenizer, sequence=sequence), plan, STEP, sequence, min(SHORT, sequence // 2))
+
+
+def _bundles(counts: dict[int, int], step: int, short: int) -> tuple[dict[int, int], np.ndarray]:
+    """How many bundles there are of each length, in steps, and for each size of piece
+    the bundle's length, the pieces in one, and the rank of the first."""
+    demand: dict[int, int] = {}
+    of_size = np.ones((3, max(counts, default=0) + 1), np.int64)
+    for size, n in sorted(counts.items()):
+        each = min(n, 2 * short // size) if size <= short else 1
+        length = -(-each * size // step) if size <= short else size - short
+        of_size[:, size] = length, each, demand.get(length, 0)
+        demand[length] = demand.get(length, 0) - (-n // each)
+    return demand, of_size
 
 
 def fill(spark: SparkSession, cut: DataFrame, plan: Callable[[dict[int, int], int], list[Pattern]], step: int,
-         sequence: int = SEQUENCE) -> DataFrame:
+         sequence: int = SEQUENCE, short: int = 0) -> DataFrame:
     """The pieces with their ``sequence_id`` and ``offset``, as ``plan`` shares lengths out.
 
     ``plan`` gets the number of pieces of each length, in units of ``step`` tokens, and
-    the length of a sequence.
+    the length of a sequence.  Pieces of up to ``short`` tokens go in bundles of equal
+    ones, so that rounding their length up to whole steps wastes little.
     """
     checkpoint_root(spark)
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cut = (cut.withColumn("size", F.ceil(F.col("length") / step))
+    cut = (cut.withColumn("size", F.when(F.col("length") <= short, F.col("length")).otherwise(short + F.ceil(F.col("length") / step)))
            .withColumn("salt", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(salts)).cast("int"))
            .checkpoint())
     counts = cut.groupBy("size", "salt").agg(F.count("*").alias("n")).checkpoint()
-    demand = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    demand, of_size = _bundles({r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}, step, short)
     places = _places(plan(demand, -(-sequence // step)), sorted(demand))
 
     # A length can hold a third of all pieces, so they are ranked apart for each salt.
@@ -102,11 +117,14 @@ def fill(spark: SparkSession, cut: DataFrame, plan: Callable[[dict[int, int], in
         keys = places["size"] * span + places["rank"]
         for batch in batches:
             size, rank = (batch.column(c).to_numpy() for c in ("size", "rank"))
-            at = np.searchsorted(keys, size * span + rank, side="right") - 1
-            behind, each = rank - places["rank"][at], places["each"][at]
+            length, pieces, first = of_size[:, size]
+            bundle = first + rank // pieces
+            at = np.searchsorted(keys, length * span + bundle, side="right") - 1
+            behind, each = bundle - places["rank"][at], places["each"][at]
+            slot = (places["slot"][at] + behind % each) * (2 * short + 1) + rank % pieces
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in PIECES), pa.array(places["sequence"][at] + behind // each),
-                 pa.array(places["slot"][at] + behind % each)], [*PIECES, "sequence_id", "slot"])
+                 pa.array(slot)], [*PIECES, "sequence_id", "slot"])
 
     placed = ranked.mapInArrow(assign, ", ".join(f"{c} long" for c in [*PIECES, "sequence_id", "slot"]))
     in_order = Window.partitionBy("sequence_id").orderBy("slot")
