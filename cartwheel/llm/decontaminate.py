@@ -30,24 +30,31 @@ MISS = 1e-9  # chance that no hash of a sketch is in a document with the wanted
 BLOCK_ROWS = 1_000_000
 
 
-def _shingles(text: Column, combine=F.xxhash64) -> Column:
-    return let(plain_words(text), lambda w: word_runs(w, SHINGLE_WORDS, combine))
+def _shingles(text: Column, combine=F.xxhash64, sizes=(SHINGLE_WORDS,)) -> Column:
+    """All runs of as many words as each of ``sizes`` says."""
+    return let(plain_words(text), lambda w: F.concat(*(word_runs(w, n, combine) for n in sizes)))
 
 
 def _joined(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def item_shingles(items: DataFrame) -> DataFrame:
-    """A row for each distinct shingle of each distinct item.
+def _item_shingles(text: Column) -> Column:
+    """The distinct shingles of an item; one of fewer than five words is a shingle as a whole."""
+    return let(plain_words(text), lambda w: F.when(
+        F.size(w).between(1, SHINGLE_WORDS - 1), F.array(F.concat_ws(" ", w))).otherwise(
+        F.sort_array(F.array_distinct(word_runs(w, SHINGLE_WORDS, _joined)))))
 
-    Items with the same shingles are one item under their smallest id.  Items of
-    fewer than five words have no shingle and are never found.
-    """
-    return (items.select("item_id", F.sort_array(F.array_distinct(_shingles(F.col("text"), _joined))).alias("all"))
-            .where(F.size("all") > 0)
-            .groupBy("all").agg(F.min("item_id").alias("item_id"))
-            .select("item_id", F.size("all").alias("item_shingles"), F.explode("all").alias("shingle")))
+
+def equal_items(items: DataFrame) -> DataFrame:
+    """``item_id`` of every item with words, its shingles (``all``), and the smallest id that has the same ones (``first_id``)."""
+    shingled = items.select("item_id", _item_shingles(F.col("text")).alias("all")).where(F.size("all") > 0).distinct()
+    return shingled.join(shingled.groupBy("all").agg(F.min("item_id").alias("first_id")), "all")
+
+
+def item_shingles(equal: DataFrame) -> DataFrame:
+    """A row for each shingle of each item that differs from those with smaller ids."""
+    return (equal.where("item_id = first_id").select("item_id", F.size("all").alias("item_shingles"), F.explode("all").alias("shingle")))
 
 
 def sketches(shingles: DataFrame, containment: float) -> DataFrame:
@@ -56,8 +63,8 @@ def sketches(shingles: DataFrame, containment: float) -> DataFrame:
     by_chance = math.ceil(math.log(MISS) / math.log(missing)) if missing else 1
     size_class = F.floor(F.log2("item_shingles"))
     needed = F.least(F.lit(by_chance), F.floor(missing * F.pow(F.lit(2.0), size_class + 1)) + 1)
-    hashes = F.sort_array(F.collect_set(F.xxhash64(F.split("shingle", " ")[0], *(
-        F.split("shingle", " ")[k] for k in range(1, SHINGLE_WORDS)))))
+    words = F.split("shingle", " ")  # a short item has fewer, and the hash skips nulls
+    hashes = F.sort_array(F.collect_set(F.xxhash64(*(F.get(words, F.lit(k)) for k in range(SHINGLE_WORDS)))))
     return (shingles.groupBy("item_id", "item_shingles").agg(hashes.alias("hashes"))
             .select("item_id", F.explode(F.slice("hashes", F.lit(1), needed.cast("int"))).alias("hash")))
 
@@ -78,22 +85,27 @@ def find_items(spark: SparkSession, docs: DataFrame, items: DataFrame,
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; other columns are ignored, null texts hold nothing, and rows that
-    repeat a ``doc_id`` count as one document.  Returns ``doc_id``, ``item_id``,
+    repeat a ``doc_id`` count as one document.  An item of one to four words is found where
+    they stand together; one without words never is.  Returns ``doc_id``, ``item_id``,
     ``item_shingles`` and ``contained``, the share found.
     """
     checkpoint_root(spark)
-    wanted = item_shingles(items).checkpoint()
+    equal = equal_items(items).checkpoint()
+    wanted = item_shingles(equal).checkpoint()
+    short = wanted.select(F.size(F.split("shingle", " ")).alias("n")).where(F.col("n") < SHINGLE_WORDS).distinct()
+    sizes = (SHINGLE_WORDS, *(r["n"] for r in short.collect()))  # 5, and those of 1 to 4 that items need
     docs = docs.select("doc_id", "text")
-    hashes = docs.select("doc_id", F.explode(_shingles(F.col("text"))).alias("hash"))
+    hashes = docs.select("doc_id", F.explode(_shingles(F.col("text"), sizes=sizes)).alias("hash"))
     candidates = _in_blocks(
         sketches(wanted, containment).checkpoint(),
         lambda sketch: hashes.join(sketch, "hash").select("doc_id", "item_id")).distinct().checkpoint()
     ids = candidates.select(F.col("doc_id").alias("id")).distinct()
     exact = (docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-             .select("doc_id", F.explode(F.array_distinct(_shingles(F.col("text"), _joined))).alias("shingle")))
+             .select("doc_id", F.explode(F.array_distinct(_shingles(F.col("text"), _joined, sizes))).alias("shingle")))
     found = _in_blocks(wanted, lambda block: exact.join(block, "shingle")).distinct()
     return (found.groupBy("doc_id", "item_id", "item_shingles").agg(F.count("*").alias("n"))
             .where(F.col("n") >= containment * F.col("item_shingles"))
+            .withColumnRenamed("item_id", "first_id").join(equal.select("item_id", "first_id"), "first_id")
             .select("doc_id", "item_id", "item_shingles", (F.col("n") / F.col("item_shingles")).alias("contained")))
 
 
