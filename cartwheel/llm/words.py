@@ -23,6 +23,7 @@ _POWERS: dict[str, np.ndarray] = {}
 
 def word_table(separators: bytes, lower: bool) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255  # NUL can stand in a word; no UTF-8 text holds byte 255
     if lower:
         table[ord("A"):ord("Z") + 1] += 32
     table[list(separators)] = 0
@@ -31,7 +32,7 @@ def word_table(separators: bytes, lower: bool) -> np.ndarray:
 
 # Words are runs of anything but blanks (space, tab, line ends), or of letters and
 # digits, where every character beyond ASCII counts as a letter.
-BLANK_SEPARATED = word_table(b"\x00 \t\n\v\f\r", lower=False)
+BLANK_SEPARATED = word_table(b" \t\n\v\f\r", lower=False)
 LETTERS_AND_DIGITS = word_table(
     bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 

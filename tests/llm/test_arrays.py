@@ -13,10 +13,10 @@ from cartwheel.llm.tokens import Encoder, default_tokenizer
 from cartwheel.llm.words import BLANK_SEPARATED, LETTERS_AND_DIGITS, hash_words, shingles
 
 # Texts made up for the tests, odd white space included.
-TEXTS = ["a b a", "", None, "  lead", "x\ty\n\nz ", "Émile, émile!", "one", "a  b", " \n a", "it's\r\n ok", "w " * 3000]
+TEXTS = ["a b a", "", None, "  lead", "x\ty\n\nz ", "Émile, émile!", "one", "a  b", " \n a", "it's\r\n ok", "nul\x00in a\x00", "w " * 3000]
 
 
-@pytest.mark.parametrize("table, pattern", [(BLANK_SEPARATED, r"[^\x20\x09-\x0D\x00]+"),
+@pytest.mark.parametrize("table, pattern", [(BLANK_SEPARATED, r"[^\x20\x09-\x0D]+"),
                                             (LETTERS_AND_DIGITS, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")])
 def test_equal_words_have_equal_hashes(table, pattern):
     hashes, bounds = hash_words(pa.array(TEXTS), table)
@@ -40,7 +40,7 @@ def test_token_ids_equal_the_tokenizer():
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [e.ids for e in want]
 
 
-@pytest.mark.parametrize("ids", [[], [7], [0] * 3000, [65535, 0] * 1500, list(range(2048)), list(np.random.default_rng(3).integers(0, 50257, 5000))])
+@pytest.mark.parametrize("ids", [[], [7], [0] * 3000, [65535, 0] * 1500, [65536, 1 << 23, 3] * 900, list(range(2048)), list(np.random.default_rng(3).integers(0, 50257, 5000))])
 def test_range_coder_round_trip(ids):
     ids = np.array(ids, np.uint32)
     blocks = range_coder.encode(ids)

@@ -53,9 +53,10 @@ def test_repeated_passages(spark, docs, no_docs):
 
 def test_benchmark_items(spark, docs, no_docs):
     items = spark.createDataFrame([(10, PASSAGE), (11, PASSAGE.upper()), (12, "too short"), (13, None),
-                                   (14, "none of these words stands anywhere at all")], "item_id long, text string")
+                                   (14, "none of these words stands anywhere at all"), (15, "Short text!"), (16, "text"), (17, "text short")], "item_id long, text string")
     found = decontaminate.find_items(spark, docs, items).collect()
-    assert sorted((r["doc_id"], r["item_id"], r["contained"]) for r in found) == [(4, 10, 1.0), (5, 10, 1.0)]
+    assert sorted((r["doc_id"], r["item_id"], r["contained"]) for r in found) == [
+        (4, 10, 1.0), (4, 11, 1.0), (5, 10, 1.0), (5, 11, 1.0), (8, 15, 1.0), (8, 16, 1.0)]
     assert decontaminate.find_items(spark, no_docs, items).count() == 0
     assert decontaminate.find_items(spark, docs, items.limit(0)).count() == 0
 
@@ -84,6 +85,24 @@ def test_token_files_and_packing(spark, docs, no_docs):
     assert packing.pack(spark, no_docs, default_tokenizer()).count() == 0
 
 
+def test_short_texts_leave_little_padding(spark):
+    texts = [""] * 3000 + ["a few words"] * 700 + [" ".join(_WORDS[:k]) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack(spark, docs, default_tokenizer()).collect()
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert filled.get(r["sequence_id"], 0) == r["offset"]
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert len(rows) == len(texts) and max(filled.values()) <= 2048
+    assert len(filled) <= sum(filled.values()) / 2048 * 1.1 + 1
+
+
+def test_rows_with_one_id_lose_only_what_they_repeat(spark):
+    docs = spark.createDataFrame([(1, PASSAGE), (2, PASSAGE + " and more"), (2, OTHER), (2, OTHER)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["text"].strip(), r["removed_words"]) for r in line_dedup.deduplicate(spark, docs).collect())
+    assert found == [(1, PASSAGE, 0), (2, "and more", 70), (2, OTHER, 0), (2, OTHER, 0)]
+
+
 def test_classifier_finds_shouted_text(spark, no_docs):
     rows = [(i, " ".join(_RANDOM.choices(_WORDS, k=60))) for i in range(80)]
     rows = [(i, t.upper().replace(" ", "!! ") if i % 4 == 0 else t) for i, t in rows] + [(None, None), (99, "")]
