@@ -23,7 +23,8 @@ from cartwheel.llm.words import slices
 from cartwheel.session import scratch_path
 from cartwheel.sources.tables import read_table
 
-SEGMENT_BYTES = 8_000_000  # of text
+# Of text; the range coder is fastest with many blocks at once.
+SEGMENT_BYTES, SEGMENT_ROWS = 12_000_000, 50_000
 END = 2
 
 SEGMENTS = ("part int, segment int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, "
@@ -42,7 +43,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end: int = END) -> None:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part, n = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for piece in slices(batch, "text", SEGMENT_BYTES):
+            for piece in slices(batch, "text", SEGMENT_BYTES, SEGMENT_ROWS):
                 ids, offsets = with_end(*tokens.encode(piece.column("text")), end)
                 sizes, crcs, data = zip(*range_coder.encode(ids))
                 yield pa.RecordBatch.from_pylist([{

@@ -59,13 +59,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts hold about ``size`` bytes, or one longer text."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with at most ``rows`` texts of about ``size`` bytes together, or one longer text."""
     _, offsets = text_bytes(batch.column(column))
     start = 0
     while start < batch.num_rows:
         stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
-        stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
+        stop = min(max(stop, start + 1), start + rows, batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
 
