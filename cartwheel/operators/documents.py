@@ -8,8 +8,8 @@ equal as typed values, numbers by value, meet in one group.
 Two kinds of work:
 
 * Order-free results are plain aggregations: the state after puts and deletes
-  is the last of them per key (``max_by``), counters are sums, deletes look at
-  the previous put or delete of their key.  Partial aggregation keeps a hot
+  is the last of them per key (``max_by``), patches are the last value of each
+  attribute, counters are sums, deletes look at the previous put or delete of their key.  Partial aggregation keeps a hot
   key from landing whole in one task.
 * Order-dependent changes (conditional sets, list edits, token calls) run as a
   fold over each item's requests in ``seq`` order: Spark shuffles by item key
@@ -145,6 +145,50 @@ def counter_totals(reqs: DataFrame, loaded: DataFrame) -> DataFrame:
                     (start + F.coalesce("total", F.lit(0))).cast("decimal(38,10)").alias("value"), "steps")
 
 
+def _readable(reqs: DataFrame) -> DataFrame:
+    """Requests whose attributes can be read; others fail and change nothing."""
+    return reqs.filter(fd.plain_object(F.col("attrs")).isNotNull())
+
+
+def _attribute_changes(reqs: DataFrame, value) -> DataFrame:
+    """One row per item that ``reqs`` name, with ``changes``: each named attribute and the
+    aggregate ``value`` over its requests (columns ``seq`` and ``plain``)."""
+    named = (reqs.select("seq", "target", "item_key", F.explode_outer(F.from_json("attrs", "map<string,string>")).alias("attribute", "typed"))
+             .withColumn("plain", fd.plain_value(F.col("typed"))))
+    return (named.groupBy("target", "item_key", "attribute").agg(value.alias("value"))
+            .groupBy("target", "item_key").agg(F.collect_list(F.struct("attribute", "value")).alias("changes")))
+
+
+def _with_changes(loaded: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every item that is loaded or named by a change; the other side's column is null."""
+    a = loaded.select("target", "item_key", "item", F.lit(None).cast(changes.schema["changes"].dataType).alias("changes"))
+    b = changes.select("target", "item_key", F.lit(None).cast("string").alias("item"), "changes")
+    return a.unionByName(b).groupBy("target", "item_key").agg(
+        F.max("item").alias("loaded"), F.first("changes", ignorenulls=True).alias("changes"))
+
+
+def patched_items(reqs: DataFrame, loaded: DataFrame, insert: bool) -> DataFrame:
+    """Items after all unconditional sets: ``item`` and whether it is ``changed``.
+
+    The last value of each attribute wins, so no request has to wait for another.  A set
+    on a missing item creates it from its key and the set values if ``insert``, else it
+    does nothing."""
+    sets = _readable(reqs.filter((F.col("action") == "set") & F.col("cond").isNull()))
+    rows = _with_changes(loaded, _attribute_changes(sets, F.max_by("plain", "seq")))
+    if not insert:
+        rows = rows.filter(F.col("loaded").isNotNull())
+    return (rows.withColumn("item", fd.overlaid(F.coalesce("loaded", "item_key"), F.col("changes")))
+            .select(*ITEM_COLUMNS, (~F.col("item").eqNullSafe(F.col("loaded"))).alias("changed")))
+
+
+def counted_items(reqs: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Items after all add requests.  Missing items are created from their key; an
+    attribute that holds no number, and a step that is none, change nothing."""
+    step = F.sum(F.col("plain").try_cast("decimal(38,10)")).cast("string")
+    rows = _with_changes(loaded, _attribute_changes(_readable(reqs.filter(F.col("action") == "add")), step))
+    return rows.select("target", "item_key", fd.stepped(F.coalesce("loaded", "item_key"), F.col("changes")).alias("item"))
+
+
 def delete_reports(reqs: DataFrame) -> DataFrame:
     """Per delete: 1 when the previous put or delete of its item was a put."""
     r = effective_puts_and_deletes(reqs)
@@ -158,13 +202,13 @@ def delete_reports(reqs: DataFrame) -> DataFrame:
 # --- the per-item fold --------------------------------------------------------------
 
 FOLD_INPUT = ["phase", "seq", "target", "item_key", "action", "attrs", "cond", "call",
-              "call_items", "call_ok", "mode"]
+              "call_items", "call_ok"]
 FOLD_SCHEMA = ("kind string, target string, item_key string, item string, seq bigint, call bigint, "
                "applied boolean, failed boolean, existed boolean, changed boolean")
 
 
-def _apply_one(state: dict | None, key: dict, action: str, attrs: dict | None, cond: dict | None,
-               mode: str) -> tuple[dict | None, bool]:
+def _apply_one(state: dict | None, key: dict, action: str, attrs: dict | None,
+               cond: dict | None) -> tuple[dict | None, bool]:
     """One request against one item; returns (new state, failed).  ``state`` is not modified.
 
     Every action but delete needs attributes; without them the request fails."""
@@ -181,8 +225,6 @@ def _apply_one(state: dict | None, key: dict, action: str, attrs: dict | None, c
             for k, v in cond.items():
                 if k not in state or not fd.same(state[k], v):
                     return state, True
-        elif state is None and mode == "existing":
-            return state, False
         new = dict(key) if state is None else dict(state)
         new.update(attrs or {})
         return new, False
@@ -247,7 +289,7 @@ class _ItemReplay:
             try:
                 attrs = fd.untag_object(u["attrs"]) if u["attrs"] is not None else None
                 cond = fd.untag_object(u["cond"]) if u["cond"] is not None else None
-                trial2, failed = _apply_one(trial, self.key, u["action"], attrs, cond, u["mode"])
+                trial2, failed = _apply_one(trial, self.key, u["action"], attrs, cond)
             except (ValueError, TypeError):
                 trial2, failed = trial, True
             fails.append(failed)
@@ -329,11 +371,11 @@ def fold_items(rows: DataFrame) -> DataFrame:
     return r.mapInPandas(_fold_partition, FOLD_SCHEMA)
 
 
-def fold_rows(reqs: DataFrame, phase: int, mode: str = "full") -> DataFrame:
+def fold_rows(reqs: DataFrame, phase: int) -> DataFrame:
     """Requests as fold input for one phase, outside token calls."""
     return reqs.select(F.lit(phase).alias("phase"), "seq", "target", "item_key", "action", "attrs", "cond",
                        F.lit(None).cast("bigint").alias("call"), F.lit(1).alias("call_items"),
-                       F.lit(True).alias("call_ok"), F.lit(mode).alias("mode"))
+                       F.lit(True).alias("call_ok"))
 
 
 def items_as_puts(items: DataFrame, phase: int = 0) -> DataFrame:
@@ -341,7 +383,7 @@ def items_as_puts(items: DataFrame, phase: int = 0) -> DataFrame:
     return items.select(F.lit(phase).alias("phase"), F.lit(-1).cast("bigint").alias("seq"), "target", "item_key",
                         F.lit("put").alias("action"), fd.typed_object(F.col("item")).alias("attrs"),
                         F.lit(None).cast("string").alias("cond"), F.lit(None).cast("bigint").alias("call"),
-                        F.lit(1).alias("call_items"), F.lit(True).alias("call_ok"), F.lit("full").alias("mode"))
+                        F.lit(1).alias("call_items"), F.lit(True).alias("call_ok"))
 
 
 def final_items(folded: DataFrame) -> DataFrame:
@@ -377,7 +419,7 @@ def settle_calls(spark, calls_in: DataFrame, base: DataFrame | None, checkpoint)
     multi = live.filter(F.col("call_items") > 1).select("call").distinct()
     status = checkpoint(multi.withColumn("call_ok", F.lit(True)))
     rows = live.select(F.lit(1).alias("phase"), "seq", "target", "item_key", "action", "attrs", "cond",
-                       "call", "call_items", F.lit("full").alias("mode"))
+                       "call", "call_items")
     passes = 0
     while True:
         passes += 1

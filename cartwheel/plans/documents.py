@@ -3,10 +3,9 @@
 Items of the four tables (catalog, forum, thread, reply) are never stored by
 the source; every query rebuilds what it needs from ``doc_requests``:
 
-* ``doc_load_items`` / ``doc_put_items`` / ``doc_counter_add`` /
-  ``doc_delete_by_key`` / ``doc_typed_decode`` are order-free aggregations.
-* single-kind changes (patches, compare-and-set, list edits) fold each item's
-  requests on top of the loaded items;
+* loads, puts, patches, counters, deletes and ``doc_typed_decode`` are order-free
+  aggregations;
+* compare-and-set and list edits fold each item's requests on top of the loaded items;
 * ``doc_apply_changes`` replays the whole log with token calls and keeps its
   state in a versioned folder, so a rerun applies only requests it has not seen;
 * the read queries filter, rank and page the final items of the whole log.
@@ -17,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.functions.documents import typed_row
+from cartwheel.functions.documents import number_value, text_value, typed_row
 from cartwheel.operators import documents as ops
+from cartwheel.operators import forums
 from cartwheel.session import checkpoint_root, scratch_path
 from cartwheel.sources.documents import append_documents, floats_to_decimal, typed_documents
 from cartwheel.sources.tables import read_table
@@ -48,28 +48,23 @@ def doc_put_items(spark: SparkSession, base: str) -> DataFrame:
     return ops.put_items(_requests(spark, base))
 
 
-def _fold_on_loaded(spark: SparkSession, base: str, which, mode: str = "full") -> DataFrame:
+def _fold_on_loaded(spark: SparkSession, base: str, which) -> DataFrame:
     reqs = _requests(spark, base)
     loaded = ops.loaded_items(reqs)
-    rows = ops.items_as_puts(loaded, 0).unionByName(ops.fold_rows(which(reqs), 1, mode))
+    rows = ops.items_as_puts(loaded, 0).unionByName(ops.fold_rows(which(reqs), 1))
     return _checkpointer(spark)(ops.fold_items(rows))
 
 
-def _items_with_change(folded: DataFrame) -> DataFrame:
-    return (folded.filter((F.col("kind") == "item") & F.col("item").isNotNull())
-            .select("target", "item_key", "item", "changed"))
-
-
 def doc_patch_existing(spark: SparkSession, base: str) -> DataFrame:
     """Unconditional sets on existing items only; ``changed`` compares with the loaded item."""
-    sets = lambda r: r.filter((F.col("action") == "set") & F.col("cond").isNull())
-    return _items_with_change(_fold_on_loaded(spark, base, sets, "existing"))
+    reqs = _requests(spark, base)
+    return ops.patched_items(reqs, ops.loaded_items(reqs), insert=False)
 
 
 def doc_patch_or_insert(spark: SparkSession, base: str) -> DataFrame:
     """Unconditional sets; a set on a missing item creates it from its key and the set values."""
-    sets = lambda r: r.filter((F.col("action") == "set") & F.col("cond").isNull())
-    return _items_with_change(_fold_on_loaded(spark, base, sets, "insert"))
+    reqs = _requests(spark, base)
+    return ops.patched_items(reqs, ops.loaded_items(reqs), insert=True)
 
 
 def _write_items(items: DataFrame, output_dir: str) -> None:
@@ -105,8 +100,7 @@ def doc_counter_add(spark: SparkSession, base: str, output_dir: str | None = Non
     tables, with missing items created, are written to ``output_dir``."""
     reqs = _requests(spark, base)
     loaded = ops.loaded_items(reqs)
-    rows = ops.items_as_puts(loaded, 0).unionByName(ops.fold_rows(reqs.filter(F.col("action") == "add"), 1))
-    _write_items(ops.final_items(ops.fold_items(rows)), output_dir or scratch_path(spark, "doc_counter_items"))
+    _write_items(ops.counted_items(reqs, loaded), output_dir or scratch_path(spark, "doc_counter_items"))
     return ops.counter_totals(reqs, loaded)
 
 
@@ -230,34 +224,30 @@ def _attrs(items: DataFrame, target: str) -> DataFrame:
     return items.filter(F.col("target") == target).select(F.parse_json("item").alias("v"))
 
 
-def _s(name: str):
-    """The text value of attribute ``name``; null when absent or not text."""
-    x = F.try_variant_get("v", f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get("v", f"$.{name}", "string"))
-
-
-def _n(name: str, typ: str):
-    """The numeric value of attribute ``name`` as ``typ``; null when absent or not a number."""
-    x = F.try_variant_get("v", f"$.{name}", "variant")
-    kind = F.schema_of_variant(x)
-    numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    return F.when(numeric, F.try_variant_get("v", f"$.{name}", typ))
-
-
 def _catalog(spark: SparkSession, base: str) -> DataFrame:
     return _attrs(final_items(spark, base), "catalog")
 
 
 def _replies(spark: SparkSession, base: str) -> DataFrame:
     r = _attrs(final_items(spark, base), "reply")
-    return r.select(_s("Id").alias("Id"), _s("ReplyDateTime").alias("ReplyDateTime"),
-                    _s("Message").alias("Message"), _s("PostedBy").alias("PostedBy"))
+    return r.select(text_value("Id").alias("Id"), text_value("ReplyDateTime").alias("ReplyDateTime"),
+                    text_value("Message").alias("Message"), text_value("PostedBy").alias("PostedBy"))
+
+
+def doc_forum_recount(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Stored thread, message and reply counters against the items themselves.
+
+    The forum and thread tables with corrected counters are written to ``output_dir``."""
+    items = _checkpointer(spark)(final_items(spark, base))
+    counters = _checkpointer(spark)(forums.recount(items))
+    _write_items(forums.corrected(items, counters), output_dir or scratch_path(spark, "doc_recounted"))
+    return counters
 
 
 def doc_lookup_by_key(spark: SparkSession, base: str, ids: list[int] | None = None) -> DataFrame:
     """Catalog items for a list of Id numbers (every item when ``ids`` is None)."""
-    c = _catalog(spark, base).select(_n("Id", "bigint").alias("Id"), _s("Title").alias("Title"),
-                                     _n("Price", "decimal(10,2)").alias("Price"))
+    c = _catalog(spark, base).select(number_value("Id", "bigint").alias("Id"), text_value("Title").alias("Title"),
+                                     number_value("Price", "decimal(10,2)").alias("Price"))
     if ids is None:
         return c.filter(F.col("Id").isNotNull())
     keys = spark.createDataFrame([(int(i),) for i in ids], "Id bigint").distinct()
@@ -317,36 +307,36 @@ def doc_keyset_pages(spark: SparkSession, base: str, page_size: int = 100,
 
 def doc_filter_compare(spark: SparkSession, base: str, min_threads: int = 10, min_views: int = 100) -> DataFrame:
     f = _attrs(final_items(spark, base), "forum").select(
-        _s("Name").alias("Name"), _n("Threads", "bigint").alias("Threads"), _n("Views", "bigint").alias("Views"))
+        text_value("Name").alias("Name"), number_value("Threads", "bigint").alias("Threads"), number_value("Views", "bigint").alias("Views"))
     return f.filter((F.col("Threads") >= min_threads) & (F.col("Views") >= min_views))
 
 
 def doc_filter_between(spark: SparkSession, base: str, low: str = "10", high: str = "50") -> DataFrame:
-    c = _catalog(spark, base).select(_n("Id", "bigint").alias("Id"), _s("Title").alias("Title"),
-                                     _n("Price", "decimal(38,10)").alias("_p"))
+    c = _catalog(spark, base).select(number_value("Id", "bigint").alias("Id"), text_value("Title").alias("Title"),
+                                     number_value("Price", "decimal(38,10)").alias("_p"))
     lo, hi = F.lit(low).cast("decimal(38,10)"), F.lit(high).cast("decimal(38,10)")
     return c.filter(F.col("_p").between(lo, hi)).select("Id", "Title", F.col("_p").cast("decimal(10,2)").alias("Price"))
 
 
 def doc_filter_regex(spark: SparkSession, base: str, pattern: str = "bike") -> DataFrame:
     """Unanchored match ignoring case for every Unicode letter ((?iu), not (?i))."""
-    c = _catalog(spark, base).select(_n("Id", "bigint").alias("Id"), _s("Title").alias("Title"))
+    c = _catalog(spark, base).select(number_value("Id", "bigint").alias("Id"), text_value("Title").alias("Title"))
     return c.filter(F.col("Title").rlike("(?iu)" + pattern))
 
 
 def doc_filter_prefix(spark: SparkSession, base: str, prefix: str = "Royal") -> DataFrame:
-    c = _catalog(spark, base).select(_n("Id", "bigint").alias("Id"), _s("Title").alias("Title"))
+    c = _catalog(spark, base).select(number_value("Id", "bigint").alias("Id"), text_value("Title").alias("Title"))
     return c.filter(F.col("Title").startswith(F.lit(prefix)))
 
 
 def doc_filter_contains(spark: SparkSession, base: str, text: str = "display") -> DataFrame:
-    c = _catalog(spark, base).select(_n("Id", "bigint").alias("Id"), _s("Description").alias("Description"))
+    c = _catalog(spark, base).select(number_value("Id", "bigint").alias("Id"), text_value("Description").alias("Description"))
     return c.filter(F.col("Description").contains(F.lit(text)))
 
 
 def doc_filter_equals(spark: SparkSession, base: str, category: str = "Bicycle") -> DataFrame:
-    c = _catalog(spark, base).select(_n("Id", "bigint").alias("Id"), _s("Title").alias("Title"),
-                                     _s("ProductCategory").alias("ProductCategory"))
+    c = _catalog(spark, base).select(number_value("Id", "bigint").alias("Id"), text_value("Title").alias("Title"),
+                                     text_value("ProductCategory").alias("ProductCategory"))
     return c.filter(F.col("ProductCategory") == F.lit(category))
 
 

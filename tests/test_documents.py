@@ -241,6 +241,62 @@ def test_counter_add(spark, case, tmp_path):
     got = {((r["target"], _hashable(_plain(r["item_key"]))), r["attribute"]): (r["value"], r["steps"])
            for r in plan.doc_counter_add(spark, base_dir, str(tmp_path / "c")).collect()}
     assert got == want
+    written = plan._read_items(spark, str(tmp_path / "c"))
+    same_items(got_items(written), _fold_model(reqs, "add")[1])
+
+
+def test_patches_and_counters_of_odd_requests(spark):
+    """Requests made up for the test: empty, unreadable and missing attributes, text that looks like a number."""
+    from cartwheel.operators import documents as ops
+    key = lambda n: json.dumps({"Id": {"N": n}})
+    rows = [(1, "put", key("1"), '{"Id":{"N":"1"},"a":{"S":"7"},"n":{"N":"1.50"}}'), (2, "set", key("1.0"), '{"a":{"N":"7"}}'),
+            (3, "set", key("1"), '{"a":{"X":1},"n":{"N":"9"}}'), (4, "set", key("1"), None), (5, "set", key("2"), "{}"),
+            (6, "set", key("3"), '{"b":{"NULL":true}}'), (7, "add", key("1"), '{"a":{"N":"1"}}'), (8, "add", key("1"), '{"n":{"N":"-0.5"}}'),
+            (9, "add", key("4"), "{}"), (10, "add", key("1"), '{"n":{"N":"2"}}')]
+    reqs = ops.distinct_requests(spark.createDataFrame([(s, "catalog", a, k, x, None) for s, a, k, x in rows],
+                                                       "seq long, target string, action string, item_key string, attrs string, cond string"))
+    loaded = ops.loaded_items(reqs)
+    got = lambda df: sorted(tuple(r)[2:] for r in df.collect())
+    patched = [('{"Id":1,"a":7,"n":1.5}', True)]
+    assert got(ops.patched_items(reqs, loaded, insert=False)) == patched
+    assert got(ops.patched_items(reqs, loaded, insert=True)) == patched + [('{"Id":2}', True), ('{"Id":3,"b":null}', True)]
+    assert got(ops.counted_items(reqs, loaded)) == [('{"Id":1,"a":"7","n":3}',), ('{"Id":4}',)]
+
+
+def test_forum_recount(spark, case, tmp_path):
+    base_dir, _ = case
+    items = _final(case)
+    of = lambda target: {k: v for k, v in items.items() if k[0] == target}
+    replies = [v["Id"] for v in of("reply").values()]
+    threads = {k: (v["ForumName"], replies.count(v["ForumName"] + "#" + v["Subject"])) for k, v in of("thread").items()}
+    want = {(k, "Replies"): n for k, (_, n) in threads.items()}
+    for k, v in of("forum").items():
+        own = [n for name, n in threads.values() if name == v["Name"]]
+        want |= {(k, "Threads"): len(own), (k, "Messages"): sum(own)}
+    rows = plan.doc_forum_recount(spark, base_dir, str(tmp_path / "f")).collect()
+    name = lambda r: (r["target"], _hashable(_plain(r["item_key"])))
+    assert {(name(r), r["attribute"]): r["counted"] for r in rows} == want and len(rows) == len(want)
+    for r in rows:
+        stored = items[name(r)].get(r["attribute"])
+        stored = stored if isinstance(stored, Decimal) else None
+        assert r["stored"] == stored and r["drift"] == r["counted"] - (stored or 0)
+    written = got_items(plan._read_items(spark, str(tmp_path / "f")))
+    assert set(written) == set(of("forum")) | set(of("thread"))
+    assert all(written[k][a] == n for (k, a), n in want.items())
+
+
+def test_recount_compares_whole_ids(spark):
+    """Items made up for the test: names with "#", a thread without its forum, a reply without its thread."""
+    from cartwheel.operators import forums
+    items = [("forum", {"Name": "a"}, {"Threads": "many"}), ("forum", {"Name": "a#b"}, {"Threads": 4}), ("forum", {"Name": "A"}, {}),
+             ("thread", {"ForumName": "a", "Subject": "b#c"}, {}), ("thread", {"ForumName": "a#b", "Subject": "c"}, {"Replies": 1}),
+             ("thread", {"ForumName": "none", "Subject": ""}, {}), ("reply", {"Id": "a#b#c", "ReplyDateTime": "1"}, {}),
+             ("reply", {"Id": "a#b#c", "ReplyDateTime": "2"}, {}), ("reply", {"Id": "x#y", "ReplyDateTime": "1"}, {})]
+    df = spark.createDataFrame([(t, json.dumps(k), json.dumps(k | v)) for t, k, v in items], "target string, item_key string, item string")
+    got = {(*json.loads(r["item_key"]).values(), r["attribute"]): (r["stored"], r["counted"], r["drift"]) for r in forums.recount(df).collect()}
+    assert got == {("a", "Threads"): (None, 1, 1), ("a", "Messages"): (None, 2, 2), ("a#b", "Threads"): (4, 1, -3),
+                   ("a#b", "Messages"): (None, 2, 2), ("A", "Threads"): (None, 0, 0), ("A", "Messages"): (None, 0, 0),
+                   ("a", "b#c", "Replies"): (None, 2, 2), ("a#b", "c", "Replies"): (1, 2, 1), ("none", "", "Replies"): (None, 0, 0)}
 
 
 def test_delete_by_key(spark, case):
