@@ -17,12 +17,21 @@ INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 COUNT_FIELDS = ("overall_product_quantity", "overall_in_shopping_cart", "total_different_products")
 
 
+def json_text(data: Column) -> Column:
+    """The text of a record's JSON object, unwrapped from base64 if need be; null without one."""
+    unwrapped = _unwrapped(data)
+    return F.when(_whole_object(data).isNotNull(), data).when(_whole_object(unwrapped).isNotNull(), unwrapped)
+
+
+def _unwrapped(data: Column) -> Column:
+    return F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
+
+
 def json_object(data: Column) -> Column:
     """The JSON object of a record as a variant: ``data`` itself when it is a JSON object,
     else its base64 decoding when that is UTF-8 text of one, else null.  An object
     that repeats a name isn't one."""
-    unwrapped = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
-    return F.coalesce(_whole_object(data), _whole_object(unwrapped))
+    return F.coalesce(_whole_object(data), _whole_object(_unwrapped(data)))
 
 
 def _whole_object(text: Column) -> Column:
@@ -103,6 +112,13 @@ def product_entries(history: Column) -> Column:
     return F.filter(entries, lambda x: x["product_code"].isNotNull())
 
 
+def products_shown(history: Column) -> Column:
+    """Each product of a history once: product_code, and in_cart if any of its entries is in the cart."""
+    codes = F.array_distinct(F.filter(F.transform(history, lambda x: x["product_code"]), lambda c: c.isNotNull()))
+    carted = F.transform(F.filter(history, lambda x: x["in_shopping_cart"]), lambda x: x["product_code"])
+    return F.transform(codes, lambda c: F.struct(c.alias("product_code"), F.exists(carted, lambda x: F.coalesce(x == c, F.lit(False))).alias("in_cart")))
+
+
 def product_count(history: Column) -> Column:
     """Number of history entries, repeats counted; 0 for an empty or null history."""
     return F.coalesce(F.size(history), F.lit(0)).cast("int")

@@ -54,9 +54,9 @@ def enrich(decoded: DataFrame, now=None) -> DataFrame:
         fs.product_count(h).alias("total_different_products"))
 
 
-def rejects(decoded: DataFrame) -> DataFrame:
+def rejects(decoded: DataFrame, *more: str) -> DataFrame:
     return (decoded.filter(F.col("reason").isNotNull())
-            .select("shard_id", "sequence_number", "reason", "data"))
+            .select("shard_id", "sequence_number", "reason", "data", *more))
 
 
 def with_route(enriched: DataFrame, home: str = "USA") -> DataFrame:

@@ -61,6 +61,17 @@ def fact_orders(orders: DataFrame, lines: DataFrame, products: DataFrame,
                     "buyPrice", "MSRP"))
 
 
+ORDER_COLUMNS = ["customerNumber", "orderDate", "requiredDate", "shippedDate", "status", "comments"]
+
+
+def changed_orders(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order with its ``change`` since the fact was written: new, changed or same."""
+    known = fact.select("orderNumber", F.struct(*ORDER_COLUMNS).alias("_before")).dropDuplicates(["orderNumber"])
+    change = (F.when(F.col("_before").isNull(), "new")
+              .when(F.col("_before").eqNullSafe(F.struct(*ORDER_COLUMNS)), "same").otherwise("changed"))
+    return orders.join(known, "orderNumber", "left").select("orderNumber", change.alias("change"))
+
+
 def _order_totals(lines: DataFrame) -> DataFrame:
     """Sum of line amounts per order (partial aggregation before any shuffle)."""
     return lines.groupBy("orderNumber").agg(F.sum(line_amount()).alias("amount"))

@@ -10,7 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.sessions import json_text
+from cartwheel.operators import json_fields
 from cartwheel.operators import sessions as ops
+from cartwheel.operators.attribution import credited_sessions
 from cartwheel.operators.profiles import profiles
 from cartwheel.session import checkpoint_root, scratch_path, use_utc
 from cartwheel.sources.tables import read_table, table_path
@@ -85,6 +88,25 @@ def customer_profiles(spark: SparkSession, base: str) -> DataFrame:
                     ops.enrich(_decoded(spark, base)))
 
 
+def purchase_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Each purchased product with the session that showed it last before the order."""
+    return credited_sessions(ops.enrich(_decoded(spark, base)), read_table(spark, base, "order_headers"),
+                             read_table(spark, base, "order_lines"))
+
+
+def session_schema_crawl(spark: SparkSession, base: str, table: str = "session_fields", output_dir: str | None = None) -> DataFrame:
+    """Fields and types of the landed records.
+
+    The first crawl registers them as ``table``; later ones log what differs from it."""
+    use_utc(spark)
+    records = ops.distinct_records(read_table(spark, base, "session_records"))
+    found = json_fields.crawl(records.select("arrival_ts", json_text(F.col("data")).alias("text")), "text", "arrival_ts")
+    out = output_dir or scratch_path(spark, "session_fields")
+    found = found.checkpoint()
+    json_fields.register(found, table, out)
+    return found
+
+
 def normalize_payloads(batch: pd.DataFrame) -> pd.DataFrame:
     """Example record function: unwrap base64 payloads so every record is plain
     JSON text; other records pass through unchanged."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import warehouse as wh
-from cartwheel.session import scratch_path
+from cartwheel.session import checkpoint_root, scratch_path
 from cartwheel.sources.tables import read_table
 
 
@@ -113,6 +113,51 @@ def star_schema_job(spark: SparkSession, base: str, database: str = "default",
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _write_fact(fact: DataFrame, path: str, orders_per_folder: int) -> None:
+    """Replace the folders that ``fact`` has rows for.  An order never leaves its folder."""
+    folder = F.floor(F.col("orderNumber") / orders_per_folder)
+    (fact.withColumn("order_block", folder).hint("rebalance", "order_block").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("order_block").parquet(path))
+
+
+def refresh_fact(spark: SparkSession, t: dict[str, DataFrame], path: str, orders_per_folder: int = 100_000) -> None:
+    """Bring the order fact at ``path`` up to date with the order tables ``t``.
+
+    Only orders that are new or whose header changed are joined again, and only the
+    folders that hold them are written; without such orders nothing is.
+    """
+    checkpoint_root(spark)
+    fact = spark.read.parquet(path)
+    stale = wh.changed_orders(fact, t["orders"]).filter("change != 'same'").select("orderNumber").checkpoint()
+    if stale.isEmpty():
+        return
+    folders = stale.select(F.floor(F.col("orderNumber") / orders_per_folder).alias("order_block")).distinct()
+    kept = fact.join(folders, "order_block", "left_semi").join(stale, "orderNumber", "left_anti").drop("order_block")
+    fresh = wh.fact_orders(t["orders"].join(stale, "orderNumber", "left_semi"), t["lines"], t["products"], t["customers"])
+    # Written elsewhere first: these folders are read and replaced.
+    _write_fact(kept.unionByName(fresh).checkpoint(), path, orders_per_folder)
+
+
+def fact_orders_refresh(spark: SparkSession, base: str, cut: str = "2024-12-31", output_dir: str | None = None) -> DataFrame:
+    """Load the order fact as the tables stood at the end of day ``cut``, then refresh it.
+
+    Orders placed later were unknown then, and those shipped later were in process.
+    Returns every order with its change, its rows in the refreshed fact and their total.
+    """
+    t = _inputs(spark, base)
+    shipped_later = F.coalesce(F.col("shippedDate") > F.lit(cut).cast("date"), F.lit(False))
+    earlier = (t["orders"].filter(F.col("orderDate") <= F.lit(cut).cast("date"))
+               .withColumns({"status": F.when(shipped_later, "In Process").otherwise(F.col("status")),
+                             "shippedDate": F.when(~shipped_later, F.col("shippedDate"))}))
+    path = output_dir or scratch_path(spark, "fact_orders")
+    _write_fact(wh.fact_orders(earlier, t["lines"], t["products"], t["customers"]), path, 100_000)
+    changes = wh.changed_orders(spark.read.parquet(path), t["orders"]).checkpoint()
+    refresh_fact(spark, t, path)
+    totals = (spark.read.parquet(path).groupBy("orderNumber")
+              .agg(F.count("*").alias("fact_rows"), F.sum("orderAmount").cast("decimal(31,2)").alias("order_total")))
+    return changes.join(totals, "orderNumber")
+
+
 # --- SQL statements of the same results -------------------------------------------
 
 DIM_CUSTOMERS_SQL = """
@@ -222,3 +267,13 @@ WITH v AS (
 SELECT kind, CAST(ROW_NUMBER() OVER (PARTITION BY kind ORDER BY value) AS INTEGER) AS position, value
 FROM v
 """
+
+FACT_ORDERS_REFRESH_SQL = """
+SELECT o.orderNumber,
+       CASE WHEN o.orderDate > DATE '2024-12-31' THEN 'new' WHEN o.shippedDate > DATE '2024-12-31' THEN 'changed'
+            ELSE 'same' END AS change,
+       GREATEST(COUNT(d.orderNumber), 1) AS fact_rows,
+       CAST(SUM(d.quantityOrdered * d.priceEach) AS DECIMAL(31,2)) AS order_total
+FROM order_headers o LEFT JOIN order_lines d ON o.orderNumber = d.orderNumber
+GROUP BY o.orderNumber, o.orderDate, o.shippedDate
+"""

@@ -4,20 +4,22 @@ read stream (earliest first) -> drop replayed records -> decode -> enrich ->
 route -> JSON files per route and arrival hour; rejects with their raw payload
 go to an ``errors`` folder.
 
-Two file-sink queries share one source definition.  Each keeps its progress
-in its own checkpoint folder and commits files through the sink's metadata
-log, so a stop at any point followed by a restart neither loses nor repeats a
-record.  Replays are removed with ``dropDuplicates`` on (shard_id,
-sequence_number) held in the state store; no watermark is applied, because a
-late record (arrival time before earlier ones) must still be delivered.  The
-state therefore grows with the number of distinct records; the RocksDB state
-store keeps it on local disk of the executors and in the checkpoint.
+One query writes both.  Each micro-batch is decoded once, kept on disk while its
+sessions and rejects are written, and has ``batch_id=N`` folders of its own: a batch
+that is repeated after a failure overwrites them, so a stop at any point followed by a
+restart neither loses nor repeats a record.  Replays are removed with
+``dropDuplicates`` on (shard_id, sequence_number) held in the state store; no watermark
+is applied, because a late record (arrival time before earlier ones) must still be
+delivered.  The state therefore grows with the number of distinct records; the RocksDB
+state store keeps it on local disk of the executors and in the checkpoint.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import sessions as ops
 from cartwheel.session import use_utc
@@ -66,38 +68,39 @@ def by_folder(df: DataFrame, folders: list[str], files_per_folder: int = 2) -> D
 def start_session_job(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                       home: str = "USA", available_now: bool = True,
                       processing_time: str = "60 seconds", max_files_per_trigger: int = 64,
-                      files_per_folder: int = 2):
-    """Start the delivery and reject queries; returns both StreamingQuery handles."""
+                      files_per_folder: int = 2) -> StreamingQuery:
+    """Start the query that delivers sessions and rejects."""
     use_utc(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     decoded = ops.decode(ops.distinct_records(read_records(spark, source_dir, max_files_per_trigger)))
-    good = ops.with_route(ops.enrich(decoded), home)
-    good = _hour_parts(good.select(*ops.ENRICHED_COLUMNS, "route", "arrival_ts")).drop("arrival_ts")
-    bad = _hour_parts(decoded.filter(F.col("reason").isNotNull())
-                      .select("shard_id", "sequence_number", "reason", "data", "arrival_ts")).drop("arrival_ts")
 
-    def sink(df: DataFrame, path: str, ckpt: str, parts: list[str]):
-        w = (by_folder(df, parts, files_per_folder).writeStream.format("json").outputMode("append")
-             .option("path", path).option("checkpointLocation", ckpt)
-             .option("ignoreNullFields", "false").partitionBy(*parts))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-        return w.start()
+    def write(df: DataFrame, path: str, parts: list[str]) -> None:
+        (by_folder(_hour_parts(df).drop("arrival_ts"), parts, files_per_folder).write.mode("overwrite")
+         .option("ignoreNullFields", "false").partitionBy(*parts).json(path))
 
-    q1 = sink(good, f"{output_dir}/sessions", f"{checkpoint_dir}/sessions", ["route", *HOUR_FOLDERS])
-    q2 = sink(bad, f"{output_dir}/errors", f"{checkpoint_dir}/errors", HOUR_FOLDERS)
-    return q1, q2
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            good = ops.with_route(ops.enrich(batch), home)
+            write(good.select(*ops.ENRICHED_COLUMNS, "route", "arrival_ts"), f"{output_dir}/sessions/batch_id={batch_id}",
+                  ["route", *HOUR_FOLDERS])
+            write(ops.rejects(batch, "arrival_ts"), f"{output_dir}/errors/batch_id={batch_id}", HOUR_FOLDERS)
+        finally:
+            batch.unpersist()
+
+    w = decoded.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint_dir)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)).start()
 
 
 def run_until_caught_up(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                         home: str = "USA") -> None:
     """Process everything available now and stop (a restartable batch run)."""
-    for q in start_session_job(spark, source_dir, output_dir, checkpoint_dir, home, available_now=True):
-        q.awaitTermination()
+    start_session_job(spark, source_dir, output_dir, checkpoint_dir, home, available_now=True).awaitTermination()
 
 
 def read_delivered(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Delivered sessions with their route, as committed by the file sink."""
+    """Delivered sessions with their route, all batches together."""
     df = spark.read.schema(DELIVERED_SCHEMA + ", route string").json(f"{output_dir}/sessions")
     return df.select(*ops.ENRICHED_COLUMNS, "route")
 

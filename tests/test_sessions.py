@@ -170,7 +170,14 @@ def test_stream_job_restart_no_loss_no_duplicates(spark, sf001, tmp_path):
     assert len(keys) == len(set(keys))
     good, bad = brute(sf001)
     assert set(keys) == set(good)
+    # A batch whose end was not recorded runs again and replaces its output.
+    last = max((tmp_path / "ckpt" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+    stream.run_until_caught_up(spark, str(feed), out, ckpt)
+    assert stream.read_delivered(spark, out).count() == len(keys)
     rej = stream.read_rejected(spark, out).collect()
+    assert len(rej) == len(bad)
     assert {(r["shard_id"], r["sequence_number"]): r["reason"] for r in rej} == bad
 
 
@@ -268,3 +275,67 @@ def test_customer_profiles(spark, request, which):
         mean = float(rated["mean"][c]) if c in rated.index else None
         assert tuple(r)[1:] == (counts.get(c, 0), amounts.get(c, 0), last.get(c), rated["size"].get(c, 0),
                                 None if mean is None else pytest.approx(mean), *browsed.get(c, (0, 0)))
+
+
+def test_purchase_attribution(spark, case):
+    base, (good, _) = case
+    table = lambda name: pd.read_parquet(os.path.join(base, f"{name}.parquet"))
+    records = table("session_records").drop_duplicates(["shard_id", "sequence_number"])
+    arrival = {(r.shard_id, r.sequence_number): r.arrival_ts for r in records.itertuples()}
+    shown = {}
+    for key, (customer, hist) in brute_histories(base).items():
+        for code in {e.get("product_code") for e in hist} - {None}:
+            carted = any(e.get("in_shopping_cart") is True for e in hist if e.get("product_code") == code)
+            shown.setdefault((customer, code), []).append((arrival[key], key[1], key[0], carted))
+    orders = {r.orderNumber: r for r in table("order_headers").itertuples()}
+    sales, want = {}, {}
+    for r in table("order_lines").itertuples():
+        sales[r.orderNumber, r.productCode] = sales.get((r.orderNumber, r.productCode), 0) + r.quantityOrdered * r.priceEach
+    for (number, code), amount in sales.items():
+        order = orders.get(number)
+        before = [s for s in shown.get((order.customerNumber, code), []) if s[0].date() <= order.orderDate] if order else []
+        if before:
+            at, sequence, shard, carted = max(before)
+            want[number, code] = (shard, sequence, (order.orderDate - at.date()).days, carted, amount)
+    rows = plan.purchase_attribution(spark, base).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in rows} == want and len(rows) == len(want) > 0
+
+
+def _json_fields(value, path=""):
+    kinds = [(str, "string"), (bool, "boolean"), (int, "integer"), (float, "number"), (type(None), "null"), (list, "array"), (dict, "object")]
+    inner = ([(f"{path}.{k}" if path else k, v) for k, v in value.items()] if isinstance(value, dict)
+             else [(path + "[]", v) for v in value] if isinstance(value, list) else [])
+    return {(p, next(name for t, name in kinds if isinstance(v, t))) for p, v in inner}.union(*(_json_fields(v, p) for p, v in inner))
+
+
+def test_schema_crawl(spark, case, tmp_path):
+    base, _ = case
+    want = {}
+    df = pd.read_parquet(os.path.join(base, "session_records.parquet")).drop_duplicates(["shard_id", "sequence_number"])
+    for r in df.itertuples():
+        text = _text_of(r.data)
+        for field in _json_fields(json.loads(text)) if text else ():
+            n, first = want.get(field, (0, r.arrival_ts))
+            want[field] = n + 1, min(first, r.arrival_ts)
+    table = "fields_" + os.path.basename(str(tmp_path)).replace("-", "_")
+    rows = plan.session_schema_crawl(spark, base, table, str(tmp_path / "fields")).collect()
+    assert {(r["path"], r["type"]): r["records"] for r in rows} == {f: n for f, (n, _) in want.items()} and len(rows) == len(want)
+    assert {r["first_seen"] for r in rows} == {t.tz_convert(None).to_pydatetime() if t.tzinfo else t.to_pydatetime() for _, t in want.values()}
+
+
+def test_schema_changes_are_logged(spark, tmp_path):
+    # Records made up for the test: all kinds of values, then a crawl with a new field and a missing one.
+    from cartwheel.operators import json_fields
+    table = "fields_" + os.path.basename(str(tmp_path)).replace("-", "_")
+    def crawl(*texts):
+        rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+        found = json_fields.crawl(rows, "text", "i").checkpoint()
+        return found, json_fields.register(found, table, str(tmp_path / "out"))
+    found, changes = crawl('{"a b":1,"A b":1.0,"c":[1,[2e3],{}],"d":{"e":[]}}', '{"a b":' + "9" * 5000 + ',"c":null}', "{}", None)
+    assert sorted(map(tuple, found.collect())) == [
+        ("A b", "number", 1, 0), ("a b", "integer", 2, 0), ("c", "array", 1, 0), ("c", "null", 1, 1), ("c[]", "array", 1, 0),
+        ("c[]", "integer", 1, 0), ("c[]", "object", 1, 0), ("c[][]", "number", 1, 0), ("d", "object", 1, 0), ("d.e", "array", 1, 0)]
+    assert changes.isEmpty()
+    _, changes = crawl('{"a b":1,"A b":1.5,"c":[1,[2.5],{}],"d":{"e":[true]}}')
+    assert sorted(tuple(r)[:3] for r in changes.collect()) == [("c", "null", "gone"), ("d.e[]", "boolean", "new")]
+    assert spark.table(table).count() == 10

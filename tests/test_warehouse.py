@@ -18,6 +18,7 @@ CASES = [
     (plan.top_products_in_range, plan.TOP_PRODUCTS_IN_RANGE_SQL),
     (plan.report_date_bounds, plan.REPORT_DATE_BOUNDS_SQL),
     (plan.report_filter_values, plan.REPORT_FILTER_VALUES_SQL),
+    (plan.fact_orders_refresh, plan.FACT_ORDERS_REFRESH_SQL),
 ]
 
 
@@ -54,3 +55,14 @@ def test_star_schema_job_rerun(spark, sf0001, tmp_path):
     assert m1 == m2
     assert m1["fact_orders"] == plan.fact_orders(spark, sf0001).count()
     assert m1["dim_customers"] == plan.dim_customers(spark, sf0001).count()
+
+
+def test_refreshed_fact_equals_a_new_one(spark, sf001, tmp_path):
+    out = str(tmp_path / "fact")
+    plan.fact_orders_refresh(spark, sf001, "2023-06-30", out)
+    columns = [f.name for f in plan.fact_orders(spark, sf001).schema]
+    fact = spark.read.parquet(out).select(*columns)
+    assert_same_rows(fact, sf001, plan.FACT_ORDERS_SQL)
+    files = sorted(p.name for p in (tmp_path / "fact").rglob("*.parquet"))
+    plan.refresh_fact(spark, plan._inputs(spark, sf001), out)
+    assert files == sorted(p.name for p in (tmp_path / "fact").rglob("*.parquet"))
