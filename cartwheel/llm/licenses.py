@@ -1,6 +1,7 @@
 """License statements in documents, found by ordered signature rules.
 
-A rule is a regular expression over a text's lower-case words with a label, a
+The rules know the names of licenses, in several forms of statement, and sentences that
+only their notices have.  A rule is a regular expression over a text's lower-case words with a label, a
 priority and a keyword that is part of whatever the expression matches.  A fast search for the keywords decides which texts the
 rules see at all, and a text's own keywords decide which rules run on it.  Where
 detections overlap, one that lies inside another of the same or a higher
@@ -9,6 +10,7 @@ priority is dropped: "gnu lesser general public license" is not also the GPL.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from collections.abc import Iterator
@@ -90,6 +92,31 @@ STATEMENTS = [
 ]
 
 
+# Sentences that only the notice of a license has: {label: {keyword: pattern}}
+NOTICES = {
+    "mit": {"free of charge to any person obtaining": r"permission is hereby granted free of charge to any person obtaining a copy"},
+    "boost": {"person or organization obtaining": r"permission is hereby granted free of charge to any person or organization obtaining a copy"},
+    "bsd": {"source and binary forms": r"redistribution and use in source and binary forms( with or without modification)?( are permitted)?"},
+    "bsd-3-clause": {"endorse or promote products": r"neither the names? of (\w+ ){1,40}endorse or promote products"},
+    "bsd-4-clause": {"advertising materials mentioning": r"all advertising materials mentioning features or use of this software"},
+    "isc": {"modify and or distribute this software": r"permission to use copy modify and or distribute this software for any purpose"},
+    "hpnd": {"software and its documentation for any purpose": r"permission to use copy modify( and)?( sell)?( and)? distribute( and sell)? this software and its documentation for any purpose"},
+    "postgresql": {"without a written agreement": r"without fee and without a written agreement is hereby granted"},
+    "unlicense": {"free and unencumbered software": r"this is free and unencumbered software released into the public domain"},
+    "zlib": {"altered source versions": r"altered source versions must be plainly marked as such"},
+    "wtfpl": {"changing it is allowed": r"changing it is allowed as long as the name is changed"},
+    "beerware": {"you can do whatever you want with this stuff": r"as long as you retain this notice you can do whatever you want with this stuff"},
+    "json": {"used for good not evil": r"the software shall be used for good not evil"},
+    "artistic": {"under which a package may be copied": r"the intent of this document is to state the conditions under which a package may be copied"},
+    "openssl": {"developed by the openssl project": r"this product includes software developed by the openssl project"},
+    "apache-1.1": {"developed by the apache software foundation": r"this product includes software developed by the apache software foundation"},
+    "apache-2.0": {"except in compliance with the license": r"you may not use this file except in compliance with the license"},
+    "gpl": {"either version": r"gnu general public license as published by the free software foundation either version \d( \d)? of the license"},
+    "cc0": {"associated a work with this deed": r"the person who associated a work with this deed has dedicated the work to the public domain"},
+    "proprietary": {"unauthorized copying": r"unauthorized copying of this (file|software|program)( via any medium)? is strictly prohibited"},
+}
+
+
 class Rule(NamedTuple):
     label: str
     keyword: str
@@ -100,9 +127,11 @@ class Rule(NamedTuple):
 
 @functools.cache
 def rules() -> list[Rule]:
-    """Every license in every form of statement; a lower number is a higher priority."""
+    """Every license in every form of statement, and the notices; a lower number is a higher priority."""
     found = [Rule(label, keyword, re.compile(r"(?<= )" + form.format(name=name) + r"(?= )"), rank, certainty)
              for rank, (form, certainty) in enumerate(STATEMENTS) for label, names in NAMES.items() for keyword, name in names.items()]
+    found += [Rule(label, keyword, re.compile(rf"(?<= )(?P<name>{text})(?= )"), 1, 0.95)
+              for label, notices in NOTICES.items() for keyword, text in notices.items()]
     # A tag can join several names: "(Apache-2.0 OR MIT)".
     names = "|".join([*TAGGED.values(), *(name for names in NAMES.values() for name in names.values())])
     joined = rf"(?<= ){_TAG} (({names})( with (\w+ ){{1,3}}exception( \d \d)?)? (or|and) )*"
@@ -111,7 +140,7 @@ def rules() -> list[Rule]:
 
 # What a text must hold, in any case, for a phrase or a rule to match in it.
 KEYWORDS = "(?i)" + "|".join(sorted({keyword.replace(" ", "[^0-9a-z]+") for keyword in
-                                     [_TAG, *PHRASES, *(k for names in NAMES.values() for k in names)]}))
+                                     [_TAG, *PHRASES, *(k for names in [*NAMES.values(), *NOTICES.values()] for k in names)]}))
 
 
 def detections(words: str, every_rule: list[Rule]) -> list[tuple[int, int, Rule]]:
@@ -122,9 +151,15 @@ def detections(words: str, every_rule: list[Rule]) -> list[tuple[int, int, Rule]
     found = [(m.start("name"), m.end("name"), rule) for rule in every_rule if rule.keyword in words for m in rule.pattern.finditer(words)]
     found.sort(key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label))
     kept: list[tuple[int, int, Rule]] = []
+    # The widest places kept, none inside another: in order of their starts and so of their ends.
+    starts, ends = [], []
     for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
+        before = bisect.bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        kept.append((start, end, rule))
+        first, last = bisect.bisect_left(starts, start), bisect.bisect_right(ends, end)
+        starts[first:last], ends[first:last] = [start], [end]
     return kept
 
 

@@ -1,6 +1,7 @@
 """License names: every way to write one is found in a text that holds nothing else."""
 
 import itertools
+import random
 import re
 
 from cartwheel.llm import licenses
@@ -49,3 +50,29 @@ def test_short_and_long_names(spark):
     found = _labels(spark, list(wanted))
     assert [labels for labels, _ in found] == list(wanted.values())
     assert all(score == 1.0 for text, (_, score) in zip(wanted, found) if text.startswith("SPDX"))
+
+
+def test_notices_without_a_name(spark):
+    wanted = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": {"mit"},
+        "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": {"bsd"},
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": {"bsd-3-clause"},
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": {"isc"},
+        "This is free and unencumbered software released into the public domain.": {"unlicense"},
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose": {"hpnd"},
+        "permission is granted to any person": {""}, "source and binary forms": {""},
+    }
+    assert [labels for labels, _ in _labels(spark, list(wanted))] == list(wanted.values())
+
+
+def test_overlaps_equal_a_comparison_of_all_pairs():
+    rng = random.Random(5)
+    words = ["gnu", "lesser", "general", "public", "license", "version", "3", "see", "the", "licensed", "under", "apache", "2", "mit"]
+    for size in [0, 1, 40, 2000]:
+        text = " " + " ".join(rng.choices(words, k=size) + ["gnu lesser general public license version 3"] * (size // 40)) + " "
+        found = [(m.start("name"), m.end("name"), r) for r in licenses.rules() for m in r.pattern.finditer(text)]
+        kept = []
+        for start, end, rule in sorted(found, key=lambda d: (d[2].priority, d[0] - d[1], d[0], d[2].label)):
+            if not any(a <= start and end <= b for a, b, _ in kept):
+                kept.append((start, end, rule))
+        assert licenses.detections(text, licenses.rules()) == kept
