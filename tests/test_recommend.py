@@ -274,3 +274,37 @@ def test_user_model_predicts_unseen_customers(spark, sf001, tmp_path):
     assert row["mean_cosine"] == pytest.approx(np.mean([cos(judged[c], predicted[c]) for c in left_out]))
     assert row["baseline_cosine"] == pytest.approx(np.mean([cos(judged[c], mean) for c in left_out]))
     assert row["mean_cosine"] > max(0.8, row["baseline_cosine"])
+
+
+def test_rating_model_on_new_customers(spark, sf001, tmp_path):
+    import numpy as np
+    import pandas as pd
+    out = tmp_path / "recommender"
+    row = plan.recommender_fit(spark, sf001, str(out)).first()
+    ratings = plan._training(spark, sf001).filter("productRating is not null").select("customerNumber", "productCode", "productRating").toPandas()
+    held = ratings[ratings.customerNumber % 5 == 0]
+    assert (row["fitted_ratings"], row["held_out_ratings"]) == (len(ratings) - len(held), len(held))
+    # The written vectors alone give the same error.
+    users, items = (pd.read_parquet(out / n).set_index(k)[v] for n, k, v in
+                    [("customers", "customerNumber", "customer_vector"), ("products", "productCode", "product_vector")])
+    predicted = [np.dot(users[c], items[p]) for c, p in zip(held.customerNumber, held.productCode)]
+    assert {len(v) for v in [*users, *items]} == {32}
+    assert row["rmse"] == pytest.approx(np.sqrt(np.mean((held.productRating - predicted) ** 2)))
+    fitted_mean = ratings[ratings.customerNumber % 5 != 0].productRating.mean()
+    assert row["baseline_rmse"] == pytest.approx(np.sqrt(np.mean((held.productRating - fitted_mean) ** 2)))
+    assert row["rmse"] <= 1.05 * row["baseline_rmse"]
+
+
+def test_rating_model_learns_lines_and_survives_little(spark, tmp_path):
+    # Ratings made up for the test: they depend on the line alone; customers without country, city or credit limit.
+    from cartwheel.operators import rating_model
+    from cartwheel.operators.recommend import held_out
+    rows = [(c, None if c % 7 == 0 else "Peru", None if c % 3 == 0 else f"city{c % 4}", None if c % 2 else float(c), f"p{p}",
+             None if p % 5 == 4 else f"line{p % 5}", 1 + p % 5) for c in range(60) for p in range(c % 3, 60, 3)]
+    schema = "customerNumber long, country string, city string, creditLimit double, productCode string, productLine string, productRating int"
+    ratings = spark.createDataFrame(rows, schema)
+    result = rating_model.judge(rating_model.fit(ratings.filter(~held_out()), str(tmp_path / "a")), ratings).first()
+    assert result["rmse"] < result["baseline_rmse"] / 2
+    for name, some in [("b", ratings.filter(held_out())), ("c", ratings.filter(~held_out())), ("d", ratings.limit(0))]:
+        result = rating_model.judge(rating_model.fit(some.filter(~held_out()), str(tmp_path / name)), some).first()
+        assert sum(result[:2]) == some.count() and result[2:] == (None, None)
