@@ -40,6 +40,11 @@ def test_similar_texts(spark, docs, no_docs):
     assert similar_texts.classes(spark, no_docs).count() == 0
 
 
+def test_similar_texts_broadcast_nothing_that_grows(spark, docs):
+    plan = similar_texts.classes(spark, docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages(spark, docs, no_docs):
     out = line_dedup.deduplicate(spark, docs)
     rows = {r["doc_id"]: r for r in out.collect()}
