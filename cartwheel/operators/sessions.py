@@ -27,9 +27,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def decode(records: DataFrame) -> DataFrame:
     """Adds ``json`` (the JSON object as a variant, or null), the typed ``s`` struct and
-    ``reason`` (null for a valid session, else why it is rejected)."""
-    d = records.withColumn("json", fs.json_object(F.col("data")))
-    d = d.withColumn("s", fs.parse_session(F.col("json")))
+    ``reason`` (null for a valid session, else why it is rejected).
+
+    Each record is parsed once: a later filter is never merged into an exploded column,
+    while it would repeat the parsing in place of each mention of a plain one."""
+    d = records.select("*", F.explode(F.array(fs.json_object(F.col("data")))).alias("json"))
+    d = d.select("*", F.explode(F.array(fs.parse_session(F.col("json")))).alias("s"))
     reason = (F.when(F.col("json").isNull(), F.lit("undecodable"))
               .when(fs.missing_required(F.col("json")), F.lit("missing_field"))
               .when(fs.bad_quantity(F.col("s.browse_history")), F.lit("bad_quantity")))
