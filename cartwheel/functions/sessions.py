@@ -39,40 +39,46 @@ def _whole_object(text: Column) -> Column:
 
     The parser ignores what follows a finished value.  So the text is parsed as the
     first of two list elements: the second, a hash of the text, is only found there if
-    nothing in the text ends the list early."""
+    nothing in the text ends the list early.  Text that doesn't open an object isn't parsed."""
     mark = F.xxhash64(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    opened = F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
+    return _once(F.when(opened, parsed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "bigint") == mark, F.try_variant_get(v, "$[0]", "variant")))
 
-    def whole(v: Column) -> Column:
-        first = F.try_variant_get(v, "$[0]", "variant")
-        return F.when((F.try_variant_get(v, "$[1]", "bigint") == mark) & F.startswith(_kind(first), F.lit("OBJECT")), first)
-    return F.get(F.transform(F.array(parsed), whole), 0)  # parsed once
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def _kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
 
-
-def _field(value: Column, name: str, kinds: str, as_type: str) -> Column:
-    """A field of a JSON object as ``as_type``, null when it is missing or of another kind."""
-    field = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.when(_kind(field).rlike(f"^({kinds})"), F.try_variant_get(value, f"$.{name}", as_type)).alias(name)
+def _as(value: Column, kinds: str, as_type: str) -> Column:
+    """A JSON value as ``as_type``, null when it is missing or of another kind."""
+    return F.when(F.schema_of_variant(value).rlike(f"^({kinds})"), F.try_variant_get(value, "$", as_type))
 
 
 _NUMBERS = "BIGINT|DECIMAL|DOUBLE"
+_ENTRY = "struct<product_code:variant,quantity:variant,in_shopping_cart:variant>"
+_SESSION = ("struct<session_id:variant,customer_number:variant,city:variant,country:variant,credit_limit:variant,"
+            f"browse_history:array<{_ENTRY}>>")
 
 
 def parse_session(json: Column) -> Column:
     """Typed session struct; missing or mistyped fields are null, unknown ones dropped.
     A quantity given as a number becomes its text (3 becomes '3')."""
-    entries = F.try_variant_get(json, "$.browse_history", "array<variant>")
-    history = F.transform(entries, lambda e: F.struct(
-        _field(e, "product_code", "STRING", "string"), _field(e, "quantity", f"STRING|{_NUMBERS}", "string"),
-        _field(e, "in_shopping_cart", "BOOLEAN", "boolean")))
-    return F.when(json.isNotNull(), F.struct(
-        _field(json, "session_id", "STRING", "string"), _field(json, "customer_number", "BIGINT", "bigint"),
-        _field(json, "city", "STRING", "string"), _field(json, "country", "STRING", "string"),
-        _field(json, "credit_limit", _NUMBERS, "decimal(10,2)"), history.alias("browse_history")))
+    def entry(e: Column) -> Column:
+        return F.struct(_as(e["product_code"], "STRING", "string").alias("product_code"),
+                        _as(e["quantity"], f"STRING|{_NUMBERS}", "string").alias("quantity"),
+                        _as(e["in_shopping_cart"], "BOOLEAN", "boolean").alias("in_shopping_cart"))
+
+    def session(s: Column) -> Column:
+        return F.when(s.isNotNull(), F.struct(
+            _as(s["session_id"], "STRING", "string").alias("session_id"),
+            _as(s["customer_number"], "BIGINT", "bigint").alias("customer_number"),
+            _as(s["city"], "STRING", "string").alias("city"), _as(s["country"], "STRING", "string").alias("country"),
+            _as(s["credit_limit"], _NUMBERS, "decimal(10,2)").alias("credit_limit"),
+            F.transform(s["browse_history"], entry).alias("browse_history")))
+    return _once(F.try_variant_get(json, "$", _SESSION), session)
 
 
 def missing_required(json: Column) -> Column:
