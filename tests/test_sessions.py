@@ -339,3 +339,9 @@ def test_schema_changes_are_logged(spark, tmp_path):
     _, changes = crawl('{"a b":1,"A b":1.5,"c":[1,[2.5],{}],"d":{"e":[true]}}')
     assert sorted(tuple(r)[:3] for r in changes.collect()) == [("c", "null", "gone"), ("d.e[]", "boolean", "new")]
     assert spark.table(table).count() == 10
+
+
+def test_records_are_parsed_once(spark, sf001):
+    for query in (plan.session_enrich, plan.session_route, plan.session_rejects):
+        text = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert text.count("xxhash64(data") <= 6, query.__name__
