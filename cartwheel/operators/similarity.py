@@ -2,12 +2,13 @@
 
 Both sides are cut into blocks of at most about ``block_rows`` vectors, and Spark
 brings each pair of blocks together in one group.  A task scores one pair of blocks
-with NumPy and keeps k candidates per query; a final top k merges the blocks.  Memory
-per task depends on the block size alone, no pair of vectors becomes a row, and no
+with matrix products and keeps k candidates per query; a final top k merges the blocks.
+Memory per task depends on the block size alone, no pair of vectors becomes a row, and no
 vector passes through the driver.
 
-Scores are computed in double from the stored float values.  Ties are broken by
-catalog id ascending (each block is sorted by id, and selection is stable).
+A matrix product rounds, so it only tells which pairs can be among the best.  Their
+scores are then computed in double from the stored float values.  Ties are broken by
+catalog id ascending.
 """
 
 from __future__ import annotations
@@ -20,64 +21,86 @@ from pyspark.sql import functions as F
 from cartwheel.operators.joins import top_k_per_group
 
 BLOCK_ROWS = 2048
-# Elements of the (queries x catalog x dim) difference block kept in memory at once.
-_BLOCK_ELEMENTS = 8_000_000
-
-
-def _select_top(scores: np.ndarray, k: int, higher_better: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row-wise top-k column indices, stable in column order for equal scores."""
-    s = -scores if higher_better else scores
-    s = np.where(np.isnan(s), np.inf, s)
-    n = s.shape[1]
-    kk = min(k, n)
-    if kk == 0:
-        return np.empty((s.shape[0], 0), dtype=np.int64), s[:, :0]
-    if n <= 4 * kk:
-        idx = np.argsort(s, axis=1, kind="stable")[:, :kk]
-        return idx, np.take_along_axis(s, idx, axis=1)
-    # k-th best value per row, then an exact stable sort of the (few) rows at or
-    # above it, so equal scores at the cut are still taken in id order.
-    part = np.argpartition(s, kk - 1, axis=1)[:, :kk]
-    thr = np.take_along_axis(s, part, axis=1).max(axis=1)
-    idx = np.empty((s.shape[0], kk), dtype=np.int64)
-    for r in range(s.shape[0]):
-        cand = np.nonzero(s[r] <= thr[r])[0]
-        idx[r] = cand[np.argsort(s[r, cand], kind="stable")[:kk]]
-    return idx, np.take_along_axis(s, idx, axis=1)
-
-
-def _score_block(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
-    if metric == "cosine":
-        return np.einsum("ij,kj->ik", q, c)
-    out = np.empty((q.shape[0], c.shape[0]))
-    step = max(1, _BLOCK_ELEMENTS // max(1, c.shape[0] * c.shape[1]))
-    for a in range(0, q.shape[0], step):
-        d = q[a:a + step, None, :] - c[None, :, :]
-        out[a:a + step] = np.sqrt(np.einsum("ijk,ijk->ij", d, d))
-    return out
+# Pairs whose rounded scores are kept in memory at once, and pairs scored exactly at once.
+_ROUGH_PAIRS = 4_000_000
+_EXACT_PAIRS = 100_000
 
 
 def _matrix(vectors: pd.Series, metric: str) -> np.ndarray:
-    m = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
-    return m / np.linalg.norm(m, axis=1, keepdims=True) if metric == "cosine" else m
+    m = np.array(vectors.tolist(), dtype=np.float64)
+    if metric == "cosine":
+        with np.errstate(invalid="ignore"):
+            return m / np.linalg.norm(m, axis=1, keepdims=True)
+    return m
+
+
+def _exact(q: np.ndarray, c: np.ndarray, row: np.ndarray, column: np.ndarray, metric: str) -> np.ndarray:
+    """The scores of single pairs."""
+    out = np.empty(len(row))
+    for a in range(0, len(row), _EXACT_PAIRS):
+        x, y = q[row[a:a + _EXACT_PAIRS]], c[column[a:a + _EXACT_PAIRS]]
+        if metric == "euclidean":
+            x = y = x - y
+        out[a:a + _EXACT_PAIRS] = np.einsum("ij,ij->i", x, y)
+    return np.sqrt(out) if metric == "euclidean" else out
+
+
+def _rough(q: np.ndarray, c: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray, float]:
+    """Two matrices whose product is higher for better pairs, and more than twice its error."""
+    if metric == "cosine":
+        return q.astype(np.float32), c.astype(np.float32).T, 1e-5
+    longest = np.linalg.norm(q, axis=1).max() + np.linalg.norm(c, axis=1).max()
+    half = np.einsum("ij,ij->i", c, c) / 2
+    return np.column_stack([q, np.ones(len(q))]), np.column_stack([c, -half]).T, 1e-13 * longest ** 2
+
+
+def _candidates(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of every score that can be among the k best of its row.
+
+    Columns are taken in runs.  The k-th best of the runs' maxima is reached by k scores at
+    least, so only runs that reach it are looked at one by one."""
+    n = scores.shape[1]
+    width = max(1, min(256, n // (4 * k)))
+    best = np.maximum.reduceat(scores, np.arange(0, n, width), axis=1)
+    least = np.full(len(scores), -np.inf)
+    if best.shape[1] >= k:
+        least = np.partition(best, best.shape[1] - k, axis=1)[:, best.shape[1] - k] - error
+    row, run = np.nonzero(best >= least[:, None])
+    column = run[:, None] * width + np.arange(width)
+    found = scores[row[:, None], np.minimum(column, n - 1)]
+    at, place = np.nonzero((column < n) & (found >= least[row, None]) & (found > -np.inf))
+    return row[at], column[at, place]
 
 
 def _best_of_block(k: int, metric: str, exclude_same_id: bool):
     """The k best catalog vectors of one block for each query of another."""
-    worst = -np.inf if metric == "cosine" else np.inf
-
     def best(queries: pd.DataFrame, catalog: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or catalog.empty:
-            return pd.DataFrame({"qid": queries["qid"][:0], "cid": catalog["cid"][:0], "value": np.zeros(0)})
+        nothing = pd.DataFrame({"qid": queries["qid"][:0], "cid": catalog["cid"][:0], "value": np.zeros(0)})
+        if queries.empty or catalog.empty or k < 1:
+            return nothing
         catalog = catalog.sort_values("cid", kind="stable")
-        scores = _score_block(_matrix(queries["vec"], metric), _matrix(catalog["vec"], metric), metric)
+        q, c = _matrix(queries["vec"], metric), _matrix(catalog["vec"], metric)
+        # A vector with a number that isn't finite has no score with any other.
+        whole_q, whole_c = np.isfinite(q).all(axis=1), np.isfinite(c).all(axis=1)
+        q, c, qid, cid = q[whole_q], c[whole_c], queries["qid"].to_numpy()[whole_q], catalog["cid"].to_numpy()[whole_c]
+        if not len(q) or not len(c):
+            return nothing
+        left, right, error = _rough(q, c, metric)
         if exclude_same_id:
-            scores[queries["qid"].to_numpy()[:, None] == catalog["cid"].to_numpy()[None, :]] = worst
-        at, _ = _select_top(scores, k, metric == "cosine")
-        values = np.take_along_axis(scores, at, axis=1)
-        row, rank = np.nonzero(np.isfinite(values))
-        return pd.DataFrame({"qid": queries["qid"].to_numpy()[row], "cid": catalog["cid"].to_numpy()[at[row, rank]],
-                             "value": values[row, rank]})
+            own = np.searchsorted(cid, qid, "left"), np.searchsorted(cid, qid, "right")
+        parts, step = [], max(1, _ROUGH_PAIRS // len(c))
+        for a in range(0, len(q), step):
+            scores = left[a:a + step] @ right
+            if exclude_same_id:
+                for i in np.flatnonzero(own[0][a:a + step] < own[1][a:a + step]):
+                    scores[i, own[0][a + i]:own[1][a + i]] = -np.inf
+            row, column = _candidates(scores, k, error)
+            value = _exact(q, c, row + a, column, metric)
+            order = np.lexsort((column, -value if metric == "cosine" else value, row))
+            row, column, value = row[order], column[order], value[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+            parts.append((qid[a + row[kept]], cid[column[kept]], value[kept]))
+        return pd.DataFrame(dict(zip(("qid", "cid", "value"), map(np.concatenate, zip(*parts)))))
     return best
 
 

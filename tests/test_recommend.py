@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.plans import recommend as plan
 from tests.conftest import assert_same_rows
@@ -129,6 +130,18 @@ def test_topk_in_blocks_equals_single(spark, sf001):
     assert one == many
 
 
+def test_topk_orders_ties_by_id_and_skips_infinite_vectors(spark):
+    from cartwheel.operators.similarity import top_k_vectors
+    rows = [(f"i{n:04}", [1.0, 2.0, float(n % 3)]) for n in range(3000)] + [("a", [float("inf"), 1.0, 1.0])]
+    c = spark.createDataFrame(rows, "cid string, vec array<float>")
+    q = spark.createDataFrame([("i0003", [1.0, 2.0, 0.0]), ("a", [1.0, 2.0, 1.0])], "qid string, vec array<float>")
+    for metric in ("cosine", "euclidean"):
+        found = {}
+        for r in sorted(top_k_vectors(q, c, 3, metric, True, block_rows=1100).collect()):
+            found.setdefault(r["qid"], []).append(r["cid"])
+        assert found == {"i0003": ["i0000", "i0006", "i0009"], "a": ["i0001", "i0004", "i0007"]}
+
+
 def test_customer_features(spark, sf001):
     df = pd.read_parquet(os.path.join(sf001, "shop_customers.parquet"))
     key = lambda s: s.encode("utf-8")
