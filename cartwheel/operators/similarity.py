@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import top_k_per_group
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 100_000
 # Pairs whose rounded scores are kept in memory at once, and pairs scored exactly at once.
 _ROUGH_PAIRS = 4_000_000
 _EXACT_PAIRS = 100_000
@@ -117,7 +117,7 @@ def top_k_vectors(queries: DataFrame, catalog: DataFrame, k: int = 5, metric: st
     n_queries, n_catalog = queries.count(), catalog.count()
     catalog_blocks = 1 + n_catalog // block_rows
     # Small query sides are still dealt over all tasks.
-    query_blocks = max(1 + n_queries // block_rows, min(tasks, 1 + n_queries // 64))
+    query_blocks = max(1 + n_queries // block_rows, min(tasks, 1 + n_queries // 1024))
 
     def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
         return (df.select(key, "vec", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias(own),

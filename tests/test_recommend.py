@@ -142,6 +142,14 @@ def test_topk_orders_ties_by_id_and_skips_infinite_vectors(spark):
         assert found == {"i0003": ["i0000", "i0006", "i0009"], "a": ["i0001", "i0004", "i0007"]}
 
 
+def test_large_catalog_takes_one_block(spark):
+    from cartwheel.operators.similarity import top_k_vectors
+    c = spark.range(30_000).select(F.col("id").alias("cid"), F.array(F.lit(1.0), F.col("id").cast("double")).alias("vec"))
+    q = c.filter("cid < 10").withColumnRenamed("cid", "qid")
+    top = top_k_vectors(q, c, 2)
+    assert top.count() == 20 and "sequence(0, 0" in top._jdf.queryExecution().analyzed().toString()
+
+
 def test_customer_features(spark, sf001):
     df = pd.read_parquet(os.path.join(sf001, "shop_customers.parquet"))
     key = lambda s: s.encode("utf-8")
