@@ -150,6 +150,16 @@ def test_large_catalog_takes_one_block(spark):
     assert top.count() == 20 and "sequence(0, 0" in top._jdf.queryExecution().analyzed().toString()
 
 
+def test_long_order_is_dealt_over_tasks(spark, monkeypatch):
+    from cartwheel.operators import recommend as ops
+    monkeypatch.setattr(ops, "PAIRS_PER_TASK", 50)
+    lines = spark.createDataFrame([(1, f"p{i:02}") for i in range(40)] + [(2, "p00"), (2, "p07"), (2, "p07")], "orderNumber long, productCode string")
+    found = ops.bought_together(lines, lines.select("orderNumber").distinct(), lines.select("productCode").distinct(), 2)
+    rows = {(r["productCode"], r["rank"]): (r["other_code"], r["together"], r["share"]) for r in found.collect()}
+    assert len(rows) == 80 and rows["p00", 1] == ("p07", 2, 1.0) and rows["p07", 2] == ("p01", 1, 0.5)
+    assert "hashpartitioning(orderNumber" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_customer_features(spark, sf001):
     df = pd.read_parquet(os.path.join(sf001, "shop_customers.parquet"))
     key = lambda s: s.encode("utf-8")
