@@ -270,10 +270,11 @@ class _ItemReplay:
     exist).  Requests of one token call are applied together or not at all: a
     call on this item only is decided here; a call spanning items commits only
     when ``call_ok`` (its assumed outcome) holds and none of its requests fails
-    on this item.
+    on this item.  Without ``report`` only 'item' rows are made.
     """
 
-    def __init__(self, first: dict):
+    def __init__(self, first: dict, report: bool = True):
+        self.report = report
         self.target, self.item_key = first["target"], first["item_key"]
         self.key = fd.loads(self.item_key) or {}
         self.state = self.base = None
@@ -302,6 +303,8 @@ class _ItemReplay:
             commit = ok and not any(fails)
         if commit:
             self.state = trial
+        if not self.report:
+            return []
         after = None if self.state is None else fd.dumps(self.state)
         return [("request", self.target, self.item_key, after, u["seq"], call,
                  bool(commit and not f), bool(f), bool(b), None)
@@ -342,7 +345,7 @@ def _records(batch: pd.DataFrame) -> list[dict]:
     return [dict(zip(FOLD_INPUT, vals)) for vals in zip(*(cols[c] for c in FOLD_INPUT))]
 
 
-def _fold_partition(batches):
+def _fold_partition(batches, report: bool = True):
     """Walk a partition sorted by (target, item_key, phase, seq) and replay each
     item in turn; an item cut by an Arrow batch boundary simply continues."""
     current = None
@@ -353,7 +356,7 @@ def _fold_partition(batches):
                 out.extend(current.finish())
                 current = None
             if current is None:
-                current = _ItemReplay(r)
+                current = _ItemReplay(r, report)
             out.extend(current.feed(r))
         if out:
             yield pd.DataFrame(out, columns=_FOLD_OUT)
@@ -361,14 +364,15 @@ def _fold_partition(batches):
         yield pd.DataFrame(current.finish(), columns=_FOLD_OUT)
 
 
-def fold_items(rows: DataFrame) -> DataFrame:
+def fold_items(rows: DataFrame, report: bool = True) -> DataFrame:
     """Shuffle by item and replay every item's requests (columns ``FOLD_INPUT``).
 
     One hash shuffle on the item key; each task sorts its rows by item, phase
-    and seq and replays the items one after another."""
+    and seq and replays the items one after another.  ``report`` adds a row for each
+    request with the whole item after it, which costs far more than the final items."""
     r = (rows.select(*FOLD_INPUT).repartition("target", "item_key")
          .sortWithinPartitions("target", "item_key", "phase", "seq"))
-    return r.mapInPandas(_fold_partition, FOLD_SCHEMA)
+    return r.mapInPandas(lambda batches: _fold_partition(batches, report), FOLD_SCHEMA)
 
 
 def fold_rows(reqs: DataFrame, phase: int) -> DataFrame:

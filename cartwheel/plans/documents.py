@@ -48,11 +48,11 @@ def doc_put_items(spark: SparkSession, base: str) -> DataFrame:
     return ops.put_items(_requests(spark, base))
 
 
-def _fold_on_loaded(spark: SparkSession, base: str, which) -> DataFrame:
+def _fold_on_loaded(spark: SparkSession, base: str, which, report: bool = False) -> DataFrame:
     reqs = _requests(spark, base)
     loaded = ops.loaded_items(reqs)
     rows = ops.items_as_puts(loaded, 0).unionByName(ops.fold_rows(which(reqs), 1))
-    return _checkpointer(spark)(ops.fold_items(rows))
+    return _checkpointer(spark)(ops.fold_items(rows, report))
 
 
 def doc_patch_existing(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +81,7 @@ def doc_conditional_update(spark: SparkSession, base: str, output_dir: str | Non
     """Compare-and-set requests in order; each applies only when every condition
     attribute holds its value at that moment.  Writes the updated item tables."""
     cas = lambda r: r.filter((F.col("action") == "set") & F.col("cond").isNotNull())
-    folded = _fold_on_loaded(spark, base, cas)
+    folded = _fold_on_loaded(spark, base, cas, report=True)
     _write_items(ops.final_items(folded), output_dir or scratch_path(spark, "doc_cas_items"))
     return (folded.filter((F.col("kind") == "request") & (F.col("seq") >= 0))
             .select("seq", "target", "item_key", "applied", F.col("item").alias("value_after")))

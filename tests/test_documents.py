@@ -517,3 +517,8 @@ def test_typed_documents_hold_the_table(spark, request, which):
     got = sorted(key(_obj(r["attrs"])) for r in plan.product_typed_documents(spark, base).collect())
     rows = spark.read.parquet(os.path.join(base, "products.parquet")).collect()
     assert got == sorted(key(r.asDict()) for r in rows)
+
+
+def test_list_edits_make_no_row_for_each_request(spark, sf0001):
+    appends = lambda r: r.filter("action = 'append'")
+    assert [r["kind"] for r in plan._fold_on_loaded(spark, sf0001, appends).select("kind").distinct().collect()] == ["item"]
