@@ -42,6 +42,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
             .withColumn("item_key", fd.plain_object(F.col("item_key"))))
 
 
+def _computed_once(df: DataFrame, name: str, value) -> DataFrame:
+    """Adds the column ``name``, computed once for each row.
+
+    A later filter on a plain column would compute it again in a Python worker of its own;
+    a filter is never merged into an exploded column."""
+    return df.withColumn("_value", value).select(*df.columns, F.explode(F.array("_value")).alias(name))
+
+
 def _previous_in_seq_order(df: DataFrame, carry: list[str], block: int = SEQ_BLOCK) -> DataFrame:
     """Adds ``prev_<c>`` for each carried column: the values of the request just
     before in seq order.
@@ -93,8 +101,8 @@ def effective_puts_and_deletes(reqs: DataFrame, actions=("put", "delete")) -> Da
     """Puts and deletes that take effect, with ``item`` (plain JSON, null for a
     delete).  A put without a readable item (null or malformed attrs) is a
     failed request and is left out."""
-    r = reqs.filter(F.col("action").isin(*actions)).withColumn(
-        "item", F.when(F.col("action") == "put", fd.plain_object(F.col("attrs"))))
+    attrs = F.when(F.col("action") == "put", F.col("attrs"))
+    r = _computed_once(reqs.filter(F.col("action").isin(*actions)), "item", fd.plain_object(attrs))
     return r.filter((F.col("action") == "delete") | F.col("item").isNotNull())
 
 

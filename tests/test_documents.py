@@ -522,3 +522,11 @@ def test_typed_documents_hold_the_table(spark, request, which):
 def test_list_edits_make_no_row_for_each_request(spark, sf0001):
     appends = lambda r: r.filter("action = 'append'")
     assert [r["kind"] for r in plan._fold_on_loaded(spark, sf0001, appends).select("kind").distinct().collect()] == ["item"]
+
+
+def _python_steps(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+
+
+def test_load_decodes_requests_in_one_python_step(spark, sf001):
+    assert _python_steps(plan.doc_load_items(spark, sf001)) == 1
