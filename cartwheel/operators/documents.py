@@ -139,9 +139,9 @@ def typed_decode(reqs: DataFrame) -> DataFrame:
 
 def counter_totals(reqs: DataFrame, loaded: DataFrame) -> DataFrame:
     """Loaded numeric value (0 when missing) plus the sum of every add step."""
-    steps = (typed_attributes(reqs, "add")
-             .select("target", "item_key", "attribute",
-                     fd.plain_value(F.col("typed")).try_cast("decimal(38,10)").alias("step")))
+    added = _computed_once(reqs.filter(F.col("action") == "add"), "named", fd.plain_attributes(F.col("attrs")))
+    steps = (added.select("target", "item_key", F.inline("named").alias("attribute", "plain"))
+             .withColumn("step", F.col("plain").try_cast("decimal(38,10)")))
     sums = steps.groupBy("target", "item_key", "attribute").agg(
         F.sum("step").alias("total"), F.count(F.lit(1)).alias("steps"))
     cur = loaded.select("target", "item_key", F.from_json("item", "map<string,string>").alias("_m"),
@@ -153,16 +153,14 @@ def counter_totals(reqs: DataFrame, loaded: DataFrame) -> DataFrame:
                     (start + F.coalesce("total", F.lit(0))).cast("decimal(38,10)").alias("value"), "steps")
 
 
-def _readable(reqs: DataFrame) -> DataFrame:
-    """Requests whose attributes can be read; others fail and change nothing."""
-    return reqs.filter(fd.plain_object(F.col("attrs")).isNotNull())
-
-
 def _attribute_changes(reqs: DataFrame, value) -> DataFrame:
     """One row per item that ``reqs`` name, with ``changes``: each named attribute and the
-    aggregate ``value`` over its requests (columns ``seq`` and ``plain``)."""
-    named = (reqs.select("seq", "target", "item_key", F.explode_outer(F.from_json("attrs", "map<string,string>")).alias("attribute", "typed"))
-             .withColumn("plain", fd.plain_value(F.col("typed"))))
+    aggregate ``value`` over its requests (columns ``seq`` and ``plain``).
+
+    Requests whose attributes can't all be read fail and change nothing."""
+    read = _computed_once(reqs, "named", fd.plain_attributes(F.col("attrs")))
+    named = (read.filter(F.forall("named", lambda x: x["value"].isNotNull()))
+             .select("seq", "target", "item_key", F.inline_outer("named").alias("attribute", "plain")))
     return (named.groupBy("target", "item_key", "attribute").agg(value.alias("value"))
             .groupBy("target", "item_key").agg(F.collect_list(F.struct("attribute", "value")).alias("changes")))
 
@@ -181,7 +179,7 @@ def patched_items(reqs: DataFrame, loaded: DataFrame, insert: bool) -> DataFrame
     The last value of each attribute wins, so no request has to wait for another.  A set
     on a missing item creates it from its key and the set values if ``insert``, else it
     does nothing."""
-    sets = _readable(reqs.filter((F.col("action") == "set") & F.col("cond").isNull()))
+    sets = reqs.filter((F.col("action") == "set") & F.col("cond").isNull())
     rows = _with_changes(loaded, _attribute_changes(sets, F.max_by("plain", "seq")))
     if not insert:
         rows = rows.filter(F.col("loaded").isNotNull())
@@ -193,7 +191,7 @@ def counted_items(reqs: DataFrame, loaded: DataFrame) -> DataFrame:
     """Items after all add requests.  Missing items are created from their key; an
     attribute that holds no number, and a step that is none, change nothing."""
     step = F.sum(F.col("plain").try_cast("decimal(38,10)")).cast("string")
-    rows = _with_changes(loaded, _attribute_changes(_readable(reqs.filter(F.col("action") == "add")), step))
+    rows = _with_changes(loaded, _attribute_changes(reqs.filter(F.col("action") == "add"), step))
     return rows.select("target", "item_key", fd.stepped(F.coalesce("loaded", "item_key"), F.col("changes")).alias("item"))
 
 

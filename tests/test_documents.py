@@ -530,3 +530,8 @@ def _python_steps(df):
 
 def test_load_decodes_requests_in_one_python_step(spark, sf001):
     assert _python_steps(plan.doc_load_items(spark, sf001)) == 1
+
+
+def test_patches_read_their_attributes_in_one_python_step(spark, sf001):
+    """One step for the load, one for the sets, one for the changed items."""
+    assert _python_steps(plan.doc_patch_existing(spark, sf001)) == 3
