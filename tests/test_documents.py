@@ -535,3 +535,7 @@ def test_load_decodes_requests_in_one_python_step(spark, sf001):
 def test_patches_read_their_attributes_in_one_python_step(spark, sf001):
     """One step for the load, one for the sets, one for the changed items."""
     assert _python_steps(plan.doc_patch_existing(spark, sf001)) == 3
+
+
+def test_inserting_patches_read_their_attributes_in_one_python_step(spark, sf001):
+    assert _python_steps(plan.doc_patch_or_insert(spark, sf001)) == 3
