@@ -144,11 +144,12 @@ def counter_totals(reqs: DataFrame, loaded: DataFrame) -> DataFrame:
              .withColumn("step", F.col("plain").try_cast("decimal(38,10)")))
     sums = steps.groupBy("target", "item_key", "attribute").agg(
         F.sum("step").alias("total"), F.count(F.lit(1)).alias("steps"))
-    cur = loaded.select("target", "item_key", F.from_json("item", "map<string,string>").alias("_m"),
+    cur = loaded.select(F.col("target").alias("_target"), F.col("item_key").alias("_key"), F.from_json("item", "map<string,string>").alias("_m"),
                         F.from_json("item", "map<string,variant>").alias("_typed"))
-    j = sums.join(cur, ["target", "item_key"], "left")
+    # A plain equality would filter null keys first, and decode every key once more for that.
+    j = sums.join(cur, (F.col("target") == F.col("_target")) & F.col("item_key").eqNullSafe(F.col("_key")), "left")
     is_text = F.schema_of_variant(F.col("_typed")[F.col("attribute")]) == "STRING"
-    start = F.coalesce(F.when(~is_text, F.col("_m")[F.col("attribute")].try_cast("decimal(38,10)")), F.lit(0).cast("decimal(38,10)"))
+    start = F.coalesce(F.when(~is_text & F.col("item_key").isNotNull(), F.col("_m")[F.col("attribute")].try_cast("decimal(38,10)")), F.lit(0).cast("decimal(38,10)"))
     return j.select("target", "item_key", "attribute",
                     (start + F.coalesce("total", F.lit(0))).cast("decimal(38,10)").alias("value"), "steps")
 

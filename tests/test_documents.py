@@ -539,3 +539,8 @@ def test_patches_read_their_attributes_in_one_python_step(spark, sf001):
 
 def test_inserting_patches_read_their_attributes_in_one_python_step(spark, sf001):
     assert _python_steps(plan.doc_patch_or_insert(spark, sf001)) == 3
+
+
+def test_counters_read_keys_and_steps_in_one_python_step(spark, sf001):
+    """One step for the load and one for the add requests."""
+    assert _python_steps(plan.doc_counter_add(spark, sf001)) == 2
