@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 DEPTH = 3
-OTHER = 0xFF  # never a byte of UTF-8 text: stands for all rarer third bytes
+OTHER = 0xFF  # never a byte of UTF-8 text: as third byte it marks counts of contexts that are kept elsewhere
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -32,6 +32,11 @@ def _estimates(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (ones + 0.5) / (both + 1), log_p
 
 
+def log_p(counts: np.ndarray) -> np.ndarray:
+    """For each context's counts of next bytes: log P of the training choices at its 255 nodes."""
+    return _estimates(counts)[1]
+
+
 def _counts(contexts: np.ndarray, row: np.ndarray, byte: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.bincount(row * 256 + byte, weights=n, minlength=len(contexts) * 256).reshape(-1, 256)
 
@@ -40,14 +45,17 @@ class ContextTree:
     """log10 P(byte | three bytes before) of a trained tree, as tables.
 
     ``grams``: four neighbouring bytes as one number, the predicted one lowest;
-    ``n``: how often each occurs.
+    ``n``: how often each occurs.  Three-byte contexts kept elsewhere take part by their counts
+    with ``OTHER`` as first byte, and by the sums of their ``log_p``: ``sums`` for each two-byte
+    context in ``below_of``.  ``corrections`` gives their rows.
     """
 
-    def __init__(self, grams: np.ndarray, n: np.ndarray):
+    def __init__(self, grams: np.ndarray, n: np.ndarray, below_of: np.ndarray = (), sums: np.ndarray = ()):
         byte, before = grams & 255, grams >> 8
+        here = before >> 16 != OTHER
         self.contexts, of = [], []
         for depth in range(DEPTH + 1):
-            found, row = np.unique(before & ((1 << 8 * depth) - 1), return_inverse=True)
+            found, row = np.unique((before[here] if depth == DEPTH else before) & ((1 << 8 * depth) - 1), return_inverse=True)
             self.contexts.append(found)
             of.append(row)
         if not len(grams):
@@ -56,6 +64,7 @@ class ContextTree:
         known = [_estimates(_counts(self.contexts[d], of[d], byte, n)) for d in range(DEPTH)]
 
         # The deepest contexts are many: handle them in blocks, twice.
+        byte, n = byte[here], n[here]
         order = np.argsort(of[DEPTH], kind="stable")
         edges = np.searchsorted(of[DEPTH][order], np.arange(0, len(self.contexts[DEPTH]) + 2048, 2048))
 
@@ -68,6 +77,8 @@ class ContextTree:
         below = np.zeros((len(self.contexts[DEPTH - 1]), 256))
         for rows, (_, log_p) in deepest():
             np.add.at(below, parent[DEPTH][rows], log_p)
+        if len(below_of):
+            below[np.searchsorted(self.contexts[DEPTH - 1], below_of)] += sums
         share = [None] * DEPTH  # of a context's own estimate in the mixture
         for d in range(DEPTH - 1, -1, -1):
             weighted = np.logaddexp(known[d][1], below) - np.log(2)
@@ -83,6 +94,14 @@ class ContextTree:
                 one = share[d][rows] * known[d][0][rows] + (1 - share[d][rows]) * one
             return self._bytes(one)
 
+        # P(1) of a three-byte context is offset + weight * its own estimate.
+        rows, self.offset, self.weight = np.arange(len(self.contexts[DEPTH - 1])), 0.0, 1.0
+        for d in range(DEPTH - 1, -1, -1):
+            own = share[d][rows]
+            self.offset = own * known[d][0][rows] + (1 - own) * self.offset
+            self.weight = self.weight * (1 - own)
+            rows = parent[d][rows] if d else rows
+
         # Rows for unseen contexts follow those of the deepest: they stop at a depth seen.
         sizes = [len(c) for c in self.contexts]
         self.first = np.cumsum([0, *sizes[::-1]])[::-1][1:]  # first row of each depth
@@ -110,7 +129,11 @@ class ContextTree:
         one, two, three = self.contexts[1:]
         view[:, :, one] = self.first[1] + np.arange(len(one))
         view[:, two >> 8, two & 255] = self.first[2] + np.arange(len(two))
-        pooled = three[three >> 16 == OTHER]
-        view[:, pooled >> 8 & 255, pooled & 255] = np.searchsorted(three, pooled)
         code[three] = np.arange(len(three))
         return code
+
+    def corrections(self, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What to add to the table's log10 P of each byte, from the row of the last two bytes,
+        for three-byte contexts kept elsewhere with these ``counts`` of next bytes."""
+        at = np.searchsorted(self.contexts[DEPTH - 1], contexts & 0xFFFF)
+        return self._bytes(self.offset[at] + self.weight[at] * _estimates(counts)[0]) - self.table[self.first[DEPTH - 1] + at]

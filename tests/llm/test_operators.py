@@ -126,6 +126,17 @@ def test_language_model(spark, docs, no_docs):
     assert language_model.likelihood(spark, no_docs, F.lit(True)).count() == 0
 
 
+def test_likelihood_uses_every_context(spark):
+    """Scores don't depend on how many contexts are sent to the executors."""
+    words = ["red", "green", "blue", "grün", "синий", "青い", "cart", "wheel"]
+    texts = [" ".join(words[(i * k + k // 3) % 8] for k in range(40)) for i in range(1, 20)] + ["unseen: zebra", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    every, few = ({r["doc_id"]: r["score"] for r in language_model.likelihood(spark, docs, F.col("doc_id") < 15, n).collect()}
+                  for n in (24_000, 9))
+    assert len(every) == len(few) == 22
+    assert all(few[i] == pytest.approx(every[i], rel=1e-5) for i in every)
+
+
 def test_licenses(spark):
     texts = ["Licensed under CC BY-NC 4.0.", "GNU Lesser General Public License, all rights\nreserved", "released under the MIT License", None, "mit"]
     rows = {r["doc_id"]: r for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
