@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.words import BLANK_SEPARATED, hash_words, mix, slices, text_bytes, word_spans
@@ -55,10 +55,9 @@ def _least_of_windows(lines: np.ndarray) -> np.ndarray:
     return at
 
 
-def _tags(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """24 bits of a hash of each text, which tell rows with the same id apart."""
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(words, dtype=np.uint64)])[bounds]
-    return (mix(np.diff(sums)) >> np.uint64(40)).astype(np.int64)
+def _tag(text: Column) -> Column:
+    """24 bits of a hash of a text, which tell rows with the same id apart."""
+    return F.shiftrightunsigned(F.xxhash64(text), 40)
 
 
 def fingerprints(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,17 +119,18 @@ def _has(bits: np.ndarray, lines: np.ndarray) -> np.ndarray:
     return (bits[word] >> (lines & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _cut(text: str, tag: int, n_words: int, places: list[int]) -> tuple[str, int]:
+def _cut(text: str, places: list[int]) -> tuple[str, int]:
     """The text without its repeated runs, and how many words went.
 
     A place is one number: the tag of the text (24 bits), the run's first word (31 bits)
     and its length, which is at most 74 (7 bits).
     """
-    runs = [place & (1 << 38) - 1 for place in places if place >> 38 == tag]
+    data = text.encode()
+    starts, ends = word_spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]), BLANK_SEPARATED)
     spans: list[list[int]] = []
-    for run in sorted(runs):
+    for run in sorted(place & (1 << 38) - 1 for place in places):
         start, stop = run >> 7, (run >> 7) + (run & 127)
-        if stop - start < MIN_WORDS or stop > n_words:
+        if stop - start < MIN_WORDS or stop > len(starts):
             continue
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], stop)
@@ -138,8 +138,6 @@ def _cut(text: str, tag: int, n_words: int, places: list[int]) -> tuple[str, int
             spans.append([start, stop])
     if not spans:
         return text, 0
-    data = text.encode()
-    starts, ends = word_spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]), BLANK_SEPARATED)
     kept, at = [], 0
     for start, stop in spans:
         kept.append(data[at:starts[start]])
@@ -195,14 +193,15 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 start = np.concatenate([start, single])
                 doc = np.searchsorted(bounds, start, side="right") - 1
                 start, ids = start - bounds[doc], part.column("doc_id").cast(pa.int64()).to_numpy()[doc]
-                place = _tags(words, bounds)[doc] << 38 | start << 7 | length
+                place = part.column("tag").to_numpy()[doc] << 38 | start << 7 | length
                 salt = mix(ids.view(np.uint64) + start.astype(np.uint64)) % np.uint64(SALTS)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array(place), pa.array(run.view(np.int64)), pa.array(salt.astype(np.int32))],
                     ["doc_id", "place", "run", "salt"])
 
-    known = (_repeated(texts.mapInArrow(runs, "doc_id long not null, place long not null, run long not null, salt int not null"))
-             .groupBy("doc_id").agg(F.collect_list("place").alias("_runs")).checkpoint())
+    known = (_repeated(texts.withColumn("tag", _tag(F.col("text")))
+                       .mapInArrow(runs, "doc_id long not null, place long not null, run long not null, salt int not null"))
+             .groupBy("doc_id", F.shiftrightunsigned("place", 38).alias("tag")).agg(F.collect_list("place").alias("_runs")).checkpoint())
 
     names = [c for c in docs.columns if c not in ("removed_words", "_runs", "_word", "_bits")]
     schema = docs.select(*names, F.lit(0).cast("long").alias("removed_words")).schema
@@ -213,18 +212,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 texts, removed = part.column("text"), np.zeros(part.num_rows, np.int64)
                 hit = np.flatnonzero(part.column("_runs").is_valid().to_numpy(zero_copy_only=False))
                 if len(hit):
-                    words, bounds = hash_words(texts, BLANK_SEPARATED)
-                    tags, new = _tags(words, bounds).tolist(), texts.to_pylist()
+                    new = texts.to_pylist()
                     for i in hit:
                         if new[i]:
-                            new[i], removed[i] = _cut(new[i], tags[i], int(bounds[i + 1] - bounds[i]), part.column("_runs")[int(i)].as_py())
+                            new[i], removed[i] = _cut(new[i], part.column("_runs")[int(i)].as_py())
                     texts = pa.array(new, texts.type)
                 yield pa.RecordBatch.from_arrays(
                     [*(texts if c == "text" else part.column(c) for c in names), pa.array(removed)], [*names, "removed_words"])
 
     # Only documents that may have repeated runs take their texts through a shuffle.
     touched, clean = _split(docs.select(*names), known)
-    return (touched.join(known, "doc_id", "left").select(*names, "_runs").mapInArrow(rewrite, schema)
+    own = (touched["doc_id"] == known["doc_id"]) & (_tag(touched["text"]) == known["tag"])
+    return (touched.join(known, own, "left").select(*[touched[c] for c in names], "_runs").mapInArrow(rewrite, schema)
             .union(clean.withColumn("removed_words", F.lit(0).cast("long"))))
 
 
