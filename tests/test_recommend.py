@@ -31,6 +31,27 @@ def test_training_table_written(spark, sf001, tmp_path):
     assert any(p.name.startswith("customerNumber=") for p in (tmp_path / "train").iterdir())
 
 
+def test_training_folders_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plan, "ROWS_PER_FILE", 20)
+    ratings = [(c, f"P{i}", 3) for c in range(30) for i in range(100 if c == 7 else 2)]
+    tables = {
+        "product_ratings": (ratings, "customerNumber long, productCode string, productRating short"),
+        "shop_customers": ([(c, "Oslo", None, None, "Norway", None) for c in range(30)],
+                           "customerNumber long, city string, state string, postalCode string, country string, creditLimit decimal(10,2)"),
+        "products": ([(f"P{i}", "Ships", "1:10", 5, None, None) for i in range(100)],
+                     "productCode string, productLine string, productScale string, quantityInStock short, "
+                     "buyPrice decimal(10,2), MSRP decimal(10,2)")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = tmp_path / "train"
+    df = plan.ratings_training_set(spark, str(tmp_path), "training_tasks", "rec_test", str(out))
+    assert sorted((r["customerNumber"], r["productCode"], r["productRating"]) for r in df.collect()) == sorted(ratings)
+    tasks = {folder.name: {f.name.split("-")[1] for f in folder.glob("part-*")} for folder in out.glob("customerNumber=*")}
+    assert len(set().union(*tasks.values())) >= 4
+    assert len(tasks.pop("customerNumber=7")) > 1
+    assert len(tasks) == 29 and all(len(t) == 1 for t in tasks.values())
+
+
 def brute_vectors(base, name):
     df = pd.read_parquet(os.path.join(base, f"{name}.parquet"))
     counts = df["id"].value_counts()
