@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 REQUIRED_KEYS = ("session_id", "country", "browse_history")
 # An integer quantity: optional blanks, optional sign, ASCII digits, optional blanks.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# One without blanks that surely fits a bigint, as nearly all are.
+SHORT_INTEGER_TEXT = r"^[+-]?[0-9]{1,18}\z"
 COUNT_FIELDS = ("overall_product_quantity", "overall_in_shopping_cart", "total_different_products")
 
 
@@ -91,10 +93,16 @@ def _qty(entry: Column) -> Column:
     return F.trim(entry["quantity"]).try_cast("bigint")
 
 
+def quantities(json: Column) -> Column:
+    """The browse history with nothing but each entry's quantity, whatever its kind, as text."""
+    return F.try_variant_get(json, "$.browse_history", "array<struct<quantity:string>>")
+
+
 def bad_quantity(history: Column) -> Column:
     """True when some entry's quantity is not an integer."""
     return F.coalesce(F.exists(history, lambda x: ~F.coalesce(
-        x["quantity"].rlike(INTEGER_TEXT) & _qty(x).isNotNull(), F.lit(False))), F.lit(False))
+        x["quantity"].rlike(SHORT_INTEGER_TEXT) | (x["quantity"].rlike(INTEGER_TEXT) & _qty(x).isNotNull()),
+        F.lit(False))), F.lit(False))
 
 
 def total_quantity(history: Column) -> Column:

@@ -25,18 +25,22 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Adds ``json`` (the JSON object as a variant, or null), the typed ``s`` struct and
-    ``reason`` (null for a valid session, else why it is rejected).
+def judge(records: DataFrame) -> DataFrame:
+    """Adds ``json`` (the JSON object as a variant, or null) and ``reason`` (null for a
+    valid session, else why it is rejected).
 
     Each record is parsed once: a later filter is never merged into an exploded column,
     while it would repeat the parsing in place of each mention of a plain one."""
     d = records.select("*", F.explode(F.array(fs.json_object(F.col("data")))).alias("json"))
-    d = d.select("*", F.explode(F.array(fs.parse_session(F.col("json")))).alias("s"))
     reason = (F.when(F.col("json").isNull(), F.lit("undecodable"))
               .when(fs.missing_required(F.col("json")), F.lit("missing_field"))
-              .when(fs.bad_quantity(F.col("s.browse_history")), F.lit("bad_quantity")))
-    return d.withColumn("reason", reason)
+              .when(fs.bad_quantity(fs.quantities(F.col("json"))), F.lit("bad_quantity")))
+    return d.select("*", F.explode(F.array(reason)).alias("reason"))
+
+
+def decode(records: DataFrame) -> DataFrame:
+    """Judged records with the typed ``s`` struct, also computed once."""
+    return judge(records).select("*", F.explode(F.array(fs.parse_session(F.col("json")))).alias("s"))
 
 
 def decoded_sessions(decoded: DataFrame) -> DataFrame:
@@ -62,6 +66,15 @@ def rejects(decoded: DataFrame, *more: str) -> DataFrame:
             .select("shard_id", "sequence_number", "reason", "data", *more))
 
 
+def distinct_rejects(records: DataFrame) -> DataFrame:
+    """The rejects among raw records, replays once.
+
+    Records are judged before replays are dropped, so only rejected payloads are shuffled."""
+    d = judge(records)
+    data = F.when(F.col("reason").isNotNull(), F.col("data")).alias("data")
+    return rejects(distinct_records(d.select(*RECORD_KEY, "reason", data)))
+
+
 def with_route(enriched: DataFrame, home: str = "USA") -> DataFrame:
     return enriched.withColumn("route", fs.route(F.col("country"), home))
 

@@ -40,7 +40,8 @@ def session_route(spark: SparkSession, base: str, home: str = "USA") -> DataFram
 
 
 def session_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return ops.rejects(_decoded(spark, base))
+    use_utc(spark)
+    return ops.distinct_rejects(read_table(spark, base, "session_records"))
 
 
 def session_hourly_delivery(spark: SparkSession, base: str, home: str = "USA") -> DataFrame:

@@ -345,3 +345,14 @@ def test_records_are_parsed_once(spark, sf001):
     for query in (plan.session_enrich, plan.session_route, plan.session_rejects):
         text = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert text.count("xxhash64(data") <= 6, query.__name__
+
+
+def test_rejects_shuffle_no_valid_payload(spark, tmp_path):
+    # Records made up for the test: long valid sessions, one of them replayed, and a short reject that comes twice.
+    valid = '{"session_id":"s","country":"USA","browse_history":[],"note":"' + "".join(map(chr, range(97, 123))) * 400 + '"}'
+    rows = [("a", str(i % 50), valid) for i in range(51)] + [("b", "1", "no session"), ("b", "1", "no session")]
+    spark.createDataFrame(rows, "shard_id string, sequence_number string, data string").write.parquet(str(tmp_path / "session_records.parquet"))
+    got = plan.session_rejects(spark, str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [("b", "1", "undecodable", "no session")]
+    text = got._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Aggregate") < text.index("Generate"), "replays are dropped after records are judged"
