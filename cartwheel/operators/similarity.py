@@ -54,7 +54,7 @@ def _rough(q: np.ndarray, c: np.ndarray, metric: str) -> tuple[np.ndarray, np.nd
     return np.column_stack([q, np.ones(len(q))]), np.column_stack([c, -half]).T, 1e-13 * longest ** 2
 
 
-def _candidates(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(scores: np.ndarray, k: int, error: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of every score that can be among the k best of its row.
 
     Columns are taken in runs.  The k-th best of the runs' maxima is reached by k scores at
@@ -72,6 +72,31 @@ def _candidates(scores: np.ndarray, k: int, error: float) -> tuple[np.ndarray, n
     return row[at], column[at, place]
 
 
+def _tiles(q: np.ndarray, c: np.ndarray, near: np.ndarray | None, k: int):
+    """Pieces to score together: first and last query, and the catalog vectors that can be
+    among their k best.
+
+    The queries of a group, which follow one another, lie in one ball.  A vector can only be
+    among the k best of any of them if its cosine with the centre is less than the ball's
+    diameter below the k-th best, so only centres are compared with all vectors."""
+    if near is None:
+        step = max(1, _ROUGH_PAIRS // len(c))
+        yield from ((a, a + step, slice(None)) for a in range(0, len(q), step))
+        return
+    start = np.flatnonzero(np.r_[True, near[1:] != near[:-1]])
+    end = np.r_[start[1:], len(q)]
+    low, high = np.minimum.reduceat(q, start), np.maximum.reduceat(q, start)
+    centre, diameter = ((low + high) / 2).astype(np.float32), np.linalg.norm(high - low, axis=1) + 1e-5
+    right, step = c.astype(np.float32).T, max(1, _ROUGH_PAIRS // len(c))
+    for g in range(0, len(start), step):
+        row, column = _candidates(centre[g:g + step] @ right, k, diameter[g:g + step])
+        cuts = np.searchsorted(row, np.arange(len(start[g:g + step]) + 1))
+        for i, (a, b) in enumerate(zip(start[g:g + step], end[g:g + step])):
+            columns = column[cuts[i]:cuts[i + 1]]
+            rows = max(1, _ROUGH_PAIRS // len(columns))
+            yield from ((x, min(x + rows, b), columns) for x in range(a, b, rows))
+
+
 def _best_of_block(k: int, metric: str, exclude_same_id: bool):
     """The k best catalog vectors of one block for each query of another."""
     def best(queries: pd.DataFrame, catalog: pd.DataFrame) -> pd.DataFrame:
@@ -79,22 +104,27 @@ def _best_of_block(k: int, metric: str, exclude_same_id: bool):
         if queries.empty or catalog.empty or k < 1:
             return nothing
         catalog = catalog.sort_values("cid", kind="stable")
+        if "near" in queries:
+            queries = queries.sort_values("near", kind="stable")
         q, c = _matrix(queries["vec"], metric), _matrix(catalog["vec"], metric)
         # A vector with a number that isn't finite has no score with any other.
         whole_q, whole_c = np.isfinite(q).all(axis=1), np.isfinite(c).all(axis=1)
         q, c, qid, cid = q[whole_q], c[whole_c], queries["qid"].to_numpy()[whole_q], catalog["cid"].to_numpy()[whole_c]
         if not len(q) or not len(c):
             return nothing
+        near = queries["near"].to_numpy()[whole_q] if "near" in queries else None
         left, right, error = _rough(q, c, metric)
         if exclude_same_id:
             own = np.searchsorted(cid, qid, "left"), np.searchsorted(cid, qid, "right")
-        parts, step = [], max(1, _ROUGH_PAIRS // len(c))
-        for a in range(0, len(q), step):
-            scores = left[a:a + step] @ right
+        parts = []
+        for a, b, columns in _tiles(q, c, near, k):
+            scores = left[a:b] @ right[:, columns]
             if exclude_same_id:
-                for i in np.flatnonzero(own[0][a:a + step] < own[1][a:a + step]):
+                for i in np.flatnonzero(own[0][a:b] < own[1][a:b]):
                     scores[i, own[0][a + i]:own[1][a + i]] = -np.inf
             row, column = _candidates(scores, k, error)
+            if near is not None:
+                column = columns[column]
             value = _exact(q, c, row + a, column, metric)
             order = np.lexsort((column, -value if metric == "cosine" else value, row))
             row, column, value = row[order], column[order], value[order]
@@ -111,7 +141,14 @@ def top_k_vectors(queries: DataFrame, catalog: DataFrame, k: int = 5, metric: st
     metric 'cosine' ranks by highest similarity; 'euclidean' by smallest distance.
     With ``exclude_same_id`` a catalog entry whose id equals the query id is skipped.
     Query ids must be distinct.
+
+    Queries may have a column ``near`` (not null) that is equal for vectors of about the same
+    direction.  They are then searched together, which is faster and gives the same result.
+    That is for 'cosine' without ``exclude_same_id``.
     """
+    near = [c for c in queries.columns if c == "near"]
+    if near and (metric != "cosine" or exclude_same_id):
+        raise ValueError("near needs metric 'cosine' without exclude_same_id")
     spark = queries.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_queries, n_catalog = queries.count(), catalog.count()
@@ -119,13 +156,13 @@ def top_k_vectors(queries: DataFrame, catalog: DataFrame, k: int = 5, metric: st
     # Small query sides are still dealt over all tasks.
     query_blocks = max(1 + n_queries // block_rows, min(tasks, 1 + n_queries // 1024))
 
-    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (df.select(key, "vec", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias(own),
+    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int, more=()) -> DataFrame:
+        return (df.select(key, "vec", *more, F.pmod(F.xxhash64(*(more or [key])), F.lit(blocks)).cast("int").alias(own),
                           F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
                 .repartition(tasks, "q_block", "c_block").groupBy("q_block", "c_block"))
 
     ids = [f"{name} {df.schema[name].dataType.simpleString()}" for df, name in ((queries, "qid"), (catalog, "cid"))]
-    found = (dealt(queries, "qid", "q_block", query_blocks, "c_block", catalog_blocks)
+    found = (dealt(queries, "qid", "q_block", query_blocks, "c_block", catalog_blocks, near)
              .cogroup(dealt(catalog, "cid", "c_block", catalog_blocks, "q_block", query_blocks))
              .applyInPandas(_best_of_block(k, metric, exclude_same_id), f"{ids[0]}, {ids[1]}, value double"))
     order = [F.col("value").desc() if metric == "cosine" else F.col("value").asc(), F.col("cid").asc()]

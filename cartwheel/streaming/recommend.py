@@ -14,6 +14,7 @@ neither loses nor repeats records.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +42,15 @@ def start_recommendation_job(spark: SparkSession, source: str, output_dir: str,
     enriched = enriched.select(*ops.ENRICHED_COLUMNS, "arrival_ts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = rec.recommend_sessions(batch, model, items, similar_lists, k, seed)
-        out = by_folder(_hour_parts(out).drop("arrival_ts"), HOUR_FOLDERS)
-        (out.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(*HOUR_FOLDERS)
-         .json(f"{output_dir}/recommendations/batch_id={batch_id}"))
+        # Kept on disk: otherwise each use would decode the records and drop replays again.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            out = rec.recommend_sessions(batch, model, items, similar_lists, k, seed)
+            out = by_folder(_hour_parts(out).drop("arrival_ts"), HOUR_FOLDERS)
+            (out.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(*HOUR_FOLDERS)
+             .json(f"{output_dir}/recommendations/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
 
     w = (enriched.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint_dir))

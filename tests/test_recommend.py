@@ -360,3 +360,21 @@ def test_rating_model_learns_lines_and_survives_little(spark, tmp_path):
     for name, some in [("b", ratings.filter(held_out())), ("c", ratings.filter(~held_out())), ("d", ratings.limit(0))]:
         result = rating_model.judge(rating_model.fit(some.filter(~held_out()), str(tmp_path / name)), some).first()
         assert sum(result[:2]) == some.count() and result[2:] == (None, None)
+
+
+def test_search_by_groups_equals_search_of_all(spark):
+    from cartwheel.operators.similarity import top_k_vectors
+    rng = np.random.default_rng(5)
+    items = [(f"i{i:04d}", v.tolist()) for i, v in enumerate(rng.normal(size=(3000, 8)))]
+    items += [(f"copy{i}", items[i][1]) for i in range(20)] + [("nan", [float("nan")] * 8)]
+    centres = rng.normal(size=(12, 8))
+    # Group 0 is as wide as the whole space, the others are narrow; norms differ.
+    users = [(f"g{i % 12}", i, ((rng.normal(size=8) if i % 12 == 0 else centres[i % 12] + rng.normal(size=8) / 50) * (1 + i)).tolist())
+             for i in range(240)] + [("g1", 240, [float("inf")] * 8)]
+    q = spark.createDataFrame(users, "near string, qid int, vec array<float>")
+    c = spark.createDataFrame(items, "cid string, vec array<float>")
+    want = sorted(map(tuple, top_k_vectors(q.select("qid", "vec"), c, 5).collect()))
+    assert len(want) == 1200
+    for block_rows in (100_000, 700):
+        assert sorted(map(tuple, top_k_vectors(q, c, 5, block_rows=block_rows).collect())) == want
+    assert top_k_vectors(q, c.limit(0)).count() == top_k_vectors(q.limit(0), c).count() == 0
